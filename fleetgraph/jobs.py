@@ -231,6 +231,10 @@ def run_audit(spark: SparkSession, base: str) -> DataFrame:
     return evaluation.run_audit(_runs(spark, base))
 
 
+def score_agent_runs(spark: SparkSession, base: str) -> DataFrame:
+    return evaluation.agent_totals(_runs(spark, base))
+
+
 def scenario_fingerprints(spark: SparkSession, base: str) -> DataFrame:
     return evaluation.scenario_fingerprints(_runs(spark, base))
 
