@@ -15,7 +15,17 @@ from fleetgraph.plans import competency, evaluation, questions
 from fleetgraph.sources.tables import Fleet
 from fleetgraph.streaming import duty as duty_jobs
 from fleetgraph.streaming import monitor, state, telemetry
-from fleetgraph.streaming.envelopes import DUTY, FAULT, GEOFENCE, LOAD_STATUS, TELEMETRY, typed_events
+from fleetgraph.functions.columns import utc_instant
+from fleetgraph.streaming.envelopes import (
+    DUTY,
+    EVENT_TYPES,
+    FAULT,
+    GEOFENCE,
+    LOAD_STATUS,
+    TELEMETRY,
+    typed_events,
+)
+from fleetgraph.streaming.ingest import FleetIngest
 
 # Two cities joined by lanes in both directions, used when no pair is given.
 DEFAULT_CITY_A = "Tastoville"
@@ -243,14 +253,47 @@ def scenario_lock_check(spark: SparkSession, base: str) -> DataFrame:
     return evaluation.scenario_lock_check(_runs(spark, base))
 
 
-# Events.
+# Events.  Jobs marked "from the stream" first bring the restartable ingest up to date (a
+# resumed ingest with nothing new finishes at once) and then read its exactly-once tables.
+
+def _ingest(spark: SparkSession, base: str) -> FleetIngest:
+    return FleetIngest.for_source(spark, f"{base.rstrip('/')}/fleet_events.parquet").run()
+
+
+def ingest_fleet_events(spark: SparkSession, base: str) -> DataFrame:
+    """From the stream: distinct event ids per type and outcome."""
+    return _ingest(spark, base).outcomes()
+
+
+def decode_telemetry(spark: SparkSession, base: str) -> DataFrame:
+    """From the stream: typed telemetry."""
+    return _ingest(spark, base).typed(TELEMETRY).drop("source")
+
+
+def decode_engine_faults(spark: SparkSession, base: str) -> DataFrame:
+    return _ingest(spark, base).typed(FAULT).drop("source", "enqueued_at")
+
+
+def decode_geofence_events(spark: SparkSession, base: str) -> DataFrame:
+    return _ingest(spark, base).typed(GEOFENCE).drop("source", "enqueued_at")
+
+
+def decode_duty_changes(spark: SparkSession, base: str) -> DataFrame:
+    return _ingest(spark, base).typed(DUTY).drop("source", "enqueued_at")
+
+
+def decode_load_status_events(spark: SparkSession, base: str) -> DataFrame:
+    return _ingest(spark, base).typed(LOAD_STATUS).drop("source", "enqueued_at")
+
 
 def event_range_violations(spark: SparkSession, base: str) -> DataFrame:
-    return monitor.event_range_violations(_fleet(spark, base).fleet_events)
+    """From the stream: values outside their declared range or enumeration."""
+    ingest = _ingest(spark, base)
+    return monitor.violations_of_typed({et: ingest.typed(et) for et in EVENT_TYPES})
 
 
 def telemetry_windows(spark: SparkSession, base: str) -> DataFrame:
-    return telemetry.telemetry_windows(_events(spark, base, TELEMETRY))
+    return telemetry.telemetry_windows(_ingest(spark, base).typed(TELEMETRY))
 
 
 def trip_fuel(spark: SparkSession, base: str) -> DataFrame:
@@ -259,55 +302,33 @@ def trip_fuel(spark: SparkSession, base: str) -> DataFrame:
 
 
 def active_faults(spark: SparkSession, base: str) -> DataFrame:
-    return state.active_faults(_events(spark, base, FAULT))
+    """From the stream: the current-faults table the ingest keeps."""
+    return _ingest(spark, base).active_faults()
 
 
 def geofence_crossings(spark: SparkSession, base: str) -> DataFrame:
-    g = _fleet(spark, base)
-    return telemetry.geofence_crossings(typed_events(g.fleet_events, TELEMETRY), g.terminals)
+    readings = _ingest(spark, base).typed(TELEMETRY)
+    return telemetry.geofence_crossings(readings, _fleet(spark, base).terminals)
 
 
 def duty_intervals(spark: SparkSession, base: str) -> DataFrame:
-    return duty_jobs.duty_intervals(_events(spark, base, DUTY))
+    return duty_jobs.duty_intervals(_ingest(spark, base).typed(DUTY))
 
 
 def hos_clocks(spark: SparkSession, base: str) -> DataFrame:
-    from fleetgraph.functions.columns import utc_instant
     intervals = duty_jobs.duty_intervals(_events(spark, base, DUTY))
     return duty_jobs.hos_clocks(intervals, utc_instant(questions.DEFAULT_AS_OF))
 
 
 def load_status(spark: SparkSession, base: str) -> DataFrame:
-    return state.load_status(_events(spark, base, LOAD_STATUS))
+    """From the stream: the current-status table the ingest keeps."""
+    return _ingest(spark, base).load_status()
 
 
 def late_arrival_report(spark: SparkSession, base: str) -> DataFrame:
-    return monitor.late_arrival_report(_fleet(spark, base).fleet_events)
+    """From the stream: the ingest's ledger of first arrivals and its redelivery counts."""
+    return monitor.delivery_report(_ingest(spark, base).first_arrivals())
 
 
 def trucks_reporting_per_hour_approx(spark: SparkSession, base: str) -> DataFrame:
-    return telemetry.trucks_reporting_per_hour(_events(spark, base, TELEMETRY))
-
-
-def decode_telemetry(spark: SparkSession, base: str) -> DataFrame:
-    return _events(spark, base, TELEMETRY).drop("source")
-
-
-def decode_engine_faults(spark: SparkSession, base: str) -> DataFrame:
-    return _events(spark, base, FAULT).drop("source", "enqueued_at")
-
-
-def decode_geofence_events(spark: SparkSession, base: str) -> DataFrame:
-    return _events(spark, base, GEOFENCE).drop("source", "enqueued_at")
-
-
-def decode_duty_changes(spark: SparkSession, base: str) -> DataFrame:
-    return _events(spark, base, DUTY).drop("source", "enqueued_at")
-
-
-def decode_load_status_events(spark: SparkSession, base: str) -> DataFrame:
-    return _events(spark, base, LOAD_STATUS).drop("source", "enqueued_at")
-
-
-def ingest_fleet_events(spark: SparkSession, base: str) -> DataFrame:
-    return monitor.ingest_outcomes(_fleet(spark, base).fleet_events)
+    return telemetry.trucks_reporting_per_hour(_ingest(spark, base).typed(TELEMETRY))

@@ -34,12 +34,50 @@ def active_faults(faults: DataFrame) -> DataFrame:
 
 def load_status(load_events: DataFrame) -> DataFrame:
     """Current status, its time, the latest arrival estimate and event count per load."""
-    ev = load_events.select("load_id", "event_id", "event_time", "new_status", "estimated_arrival")
+    return load_status_from_state(load_state(load_events))
+
+
+# Mergeable state: the latest row per key, kept with its ordering columns, so the state after
+# two batches is the later of the two batch states, whatever order the events arrived in.
+
+def merge_latest(previous: DataFrame, delta: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Merge two latest-per-key states into one."""
+    return latest_per_key(previous.unionByName(delta), keys, order)
+
+
+def merge_fault_state(previous: DataFrame, delta: DataFrame) -> DataFrame:
+    return merge_latest(previous, delta, FAULT_KEY, ["event_time", "event_id"])
+
+
+def active_from_state(fault_latest: DataFrame) -> DataFrame:
+    """Current faults from the latest-per-key state; clears remove their key."""
+    return (fault_latest.where(enum_value("action") == "set")
+            .select(*FAULT_KEY, "fault_description", "severity", "occurrence_count",
+                    F.col("event_time").alias("set_at")))
+
+
+def load_state(load_events: DataFrame) -> DataFrame:
+    """Per load: latest status event, latest event carrying an arrival estimate, event count."""
     order = F.struct("event_time", "event_id")
-    return (ev.groupBy("load_id")
-            .agg(F.max_by(F.struct("new_status", "event_time"), order).alias("cur"),
-                 F.max_by(F.col("estimated_arrival"),
-                          F.when(F.col("estimated_arrival").isNotNull(), order)).alias("latest_eta"),
-                 F.count_distinct("event_id").alias("events"))
-            .select("load_id", F.col("cur.new_status").alias("current_status"),
-                    F.col("cur.event_time").alias("status_since"), "latest_eta", "events"))
+    eta_order = F.when(F.col("estimated_arrival").isNotNull(), order)
+    return (load_events.groupBy("load_id")
+            .agg(F.max_by(F.struct("new_status", "event_time", "event_id"), order).alias("cur"),
+                 F.max_by(F.struct("estimated_arrival", "event_time", "event_id"), eta_order).alias("eta"),
+                 F.count_distinct("event_id").alias("events")))
+
+
+def merge_load_state(previous: DataFrame, delta: DataFrame) -> DataFrame:
+    both = previous.unionByName(delta)
+    cur_order = F.struct(F.col("cur.event_time"), F.col("cur.event_id"))
+    eta_order = F.when(F.col("eta.estimated_arrival").isNotNull(),
+                       F.struct(F.col("eta.event_time"), F.col("eta.event_id")))
+    return (both.groupBy("load_id")
+            .agg(F.max_by("cur", cur_order).alias("cur"), F.max_by("eta", eta_order).alias("eta"),
+                 F.sum("events").alias("events")))
+
+
+def load_status_from_state(state: DataFrame) -> DataFrame:
+    return state.select("load_id", F.col("cur.new_status").alias("current_status"),
+                        F.col("cur.event_time").alias("status_since"),
+                        F.col("eta.estimated_arrival").alias("latest_eta"),
+                        F.col("events").cast("bigint").alias("events"))
