@@ -17,7 +17,7 @@ def json_string(c: Column) -> Column:
     chars = F.regexp_extract_all(c, F.lit("(?s)."), 0)
 
     def esc(ch: Column) -> Column:
-        unicode_escape = F.regexp_replace(F.lower(F.hex(F.encode(ch, "UTF-16BE"))), "(.{4})", r"\\\\u$1")
+        unicode_escape = F.regexp_replace(F.lower(F.hex(F.encode(ch, "UTF-16BE"))), "(.{4})", r"\\u$1")
         return (F.when(ch == '"', F.lit('\\"'))
                 .when(ch == "\\", F.lit("\\\\"))
                 .when(ch == "\n", F.lit("\\n"))

@@ -34,6 +34,33 @@ SCENARIO_FIELDS = ("scenario_id", "domain", "user_question", "required_scope_tab
                    "gold_numeric_value", "gold_numeric_tolerance_pct", "gold_numeric_description")
 
 
+SCENARIO_SCHEMA = ("struct<scenario_id: string, domain: string, user_question: string, "
+                   "required_scope_tables: array<string>, gold_label: string, explanation: string, "
+                   "action_policy: string, ambiguity_expected: boolean, "
+                   "required_relationships: array<string>, expected_join_hops: int, "
+                   "naked_agent_trap: string, ontology_signals: array<string>, "
+                   "gold_numeric_value: double, gold_numeric_tolerance_pct: double, "
+                   "gold_numeric_description: string>")
+
+QUESTION_SCHEMA = ("struct<scenario_id: string, domain: string, question: string, expected_answer: string, "
+                   "ontology_signals: array<string>, "
+                   + ", ".join(f"actual_answer_{a}: string, evaluation_judgement_{a}: boolean, "
+                               f"evaluation_result_{a}: string, evaluation_status_{a}: string" for a in AGENTS)
+                   + ">")
+
+# One saved comparison run: its bank and one entry per question with each agent's answer.
+RUN_SCHEMA = (f"run_id string, run_at timestamp, stage string, scoring_method string, "
+              f"scenarios_sha256 string, scenarios array<{SCENARIO_SCHEMA}>, "
+              f"per_question array<{QUESTION_SCHEMA}>")
+
+
+def read_runs(spark, path: str, fmt: str = "parquet") -> DataFrame:
+    """Saved runs from Parquet, or from JSON run files (one run per file or per line)."""
+    if fmt == "json":
+        return spark.read.schema(RUN_SCHEMA).option("multiLine", "true").json(path)
+    return spark.read.parquet(path)
+
+
 def normalize_text(c: Column) -> Column:
     """Lower-case, fold separator runs to one space, trim."""
     return F.trim(F.regexp_replace(F.lower(c), SEPARATORS, " "))
