@@ -8,10 +8,15 @@ Parameters take their documented defaults; call the functions in ``fleetgraph.pl
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetgraph.ontology import ENTITY_KEYS
 from fleetgraph.operators import graph
-from fleetgraph.plans import competency, evaluation, questions
+from fleetgraph.plans import competency, evaluation, questions, reports
+from fleetgraph.session import work_path
+from fleetgraph.sources import ingest
 from fleetgraph.sources.tables import Fleet
 from fleetgraph.streaming import duty as duty_jobs
 from fleetgraph.streaming import monitor, state, telemetry
@@ -170,6 +175,21 @@ def driver_duty_state_as_of(spark: SparkSession, base: str) -> DataFrame:
     return questions.driver_duty_state_as_of(_fleet(spark, base))
 
 
+# Loading and views.
+
+def load_fleet_tables(spark: SparkSession, base: str) -> DataFrame:
+    """Drop, recreate and fill every typed entity table in the ``fleet`` database."""
+    g = _fleet(spark, base)
+    tables = {name: g.table(name) for name in ENTITY_KEYS}
+    return ingest.load_fleet_tables(spark, tables, "fleet", work_path(spark, "warehouse", "fleet.db"))
+
+
+def register_fleet_views(spark: SparkSession, base: str) -> DataFrame:
+    """Open every entity table to ad hoc SQL under its own name."""
+    g = _fleet(spark, base)
+    return ingest.register_views(spark, {name: ingest.typed_entity(g.table(name), name) for name in ENTITY_KEYS})
+
+
 # Graph projection.
 
 def graph_nodes(spark: SparkSession, base: str) -> DataFrame:
@@ -192,6 +212,17 @@ def check_graph(spark: SparkSession, base: str) -> DataFrame:
     return graph.check_graph(_fleet(spark, base))
 
 
+def snapshot_graph(spark: SparkSession, base: str) -> DataFrame:
+    """Materialise nodes and edges; a new snapshot of the same tables replaces the last one."""
+    digest = hashlib.sha1(base.encode()).hexdigest()[:16]
+    return graph.snapshot_graph(_fleet(spark, base), work_path(spark, "graph-snapshot", digest))
+
+
+def competency_report(spark: SparkSession, base: str) -> DataFrame:
+    """Run the eleven competency queries and report each one's status, rows and columns."""
+    return reports.competency_report(_fleet(spark, base), work_path(spark, "competency-reports"))
+
+
 def truck_telemetry_series(spark: SparkSession, base: str) -> DataFrame:
     g = _fleet(spark, base)
     readings = typed_events(g.fleet_events, TELEMETRY)
@@ -242,7 +273,8 @@ def run_audit(spark: SparkSession, base: str) -> DataFrame:
 
 
 def score_agent_runs(spark: SparkSession, base: str) -> DataFrame:
-    return evaluation.agent_totals(_runs(spark, base))
+    """Audit, fingerprint and score every run; store scores, comparisons and totals."""
+    return evaluation.score_agent_runs(_runs(spark, base), work_path(spark, "scoring"))
 
 
 def scenario_fingerprints(spark: SparkSession, base: str) -> DataFrame:

@@ -362,3 +362,32 @@ def agent_totals(runs: DataFrame, scores: DataFrame | None = None) -> DataFrame:
     return r.select("run_id", "agent_type",
                     F.when(rejected, F.lit("rejected")).otherwise(F.lit("scored")).alias("status"),
                     points.alias("points"), max_points.alias("max_points"), percent.alias("percent"))
+
+
+def score_agent_runs(runs: DataFrame, output: str) -> DataFrame:
+    """Audit, fingerprint and score every run, store the results, and return the totals.
+
+    Writes under ``output``: ``audit``, ``locks`` (stored versus recomputed bank hash),
+    ``scores`` partitioned by run, ``comparison`` and ``totals`` stamped with the scoring time.
+    Partitions are overwritten per run, so rescoring a run replaces only its own results.
+    Runs with a fatal audit finding are rejected and get no figures; other runs still score.
+    """
+    scored_at = F.current_timestamp()
+    audit = run_audit(runs)
+    scores = response_scores(runs).persist()
+    try:
+        writes = {
+            "audit": audit,
+            "locks": scenario_lock_check(runs),
+            "scores": scores,
+            "comparison": agent_comparison(runs, scores),
+            "totals": agent_totals(runs, scores).withColumn("scored_at", scored_at),
+        }
+        for name, df in writes.items():
+            (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("run_id").parquet(f"{output}/{name}"))
+    finally:
+        scores.unpersist()
+    run_ids = runs.select("run_id")
+    totals = runs.sparkSession.read.parquet(f"{output}/totals").join(run_ids, "run_id", "left_semi")
+    return totals.select("run_id", "agent_type", "status", "points", "max_points", "percent")
