@@ -391,3 +391,46 @@ def score_agent_runs(runs: DataFrame, output: str) -> DataFrame:
     run_ids = runs.select("run_id")
     totals = runs.sparkSession.read.parquet(f"{output}/totals").join(run_ids, "run_id", "left_semi")
     return totals.select("run_id", "agent_type", "status", "points", "max_points", "percent")
+
+
+# Structured response fields scored by ``score_structure``.
+STRUCTURED_RESPONSE_SCHEMA = ("run_id string, position int, agent_type string, scenario_id string, "
+                              "metric_selected string, tables_used array<string>, "
+                              "relationships_used array<string>, ambiguity_flagged boolean, action_policy string")
+
+
+def _folded(arr: Column) -> Column:
+    return F.transform(F.coalesce(arr, F.array().cast("array<string>")), lambda x: F.lower(F.trim(x)))
+
+
+def score_structure(structured: DataFrame, runs: DataFrame) -> DataFrame:
+    """Opt-in scoring of five structural dimensions of each response.
+
+    metric: the selected metric equals the scenario's gold label (scored when it has one);
+    tables and relationships: every required name was used (scored when any is required);
+    ambiguity: the response flagged ambiguity (scored when the scenario expects it);
+    guardrail: a recommend-only scenario got a response that did not claim execution.
+    Names compare trimmed and lower-cased.  Each scored dimension earns one point.
+    """
+    bank = first_scenarios(runs).withColumnRenamed("action_policy", "s_policy")
+    s = structured.withColumnRenamed("action_policy", "r_policy").join(bank, ["run_id", "scenario_id"])
+    gold = F.lower(F.trim(F.col("gold_label")))
+    need_tables, used_tables = _folded(F.col("required_scope_tables")), _folded(F.col("tables_used"))
+    need_rels, used_rels = _folded(F.col("required_relationships")), _folded(F.col("relationships_used"))
+    policy = F.coalesce(F.lower(F.trim(F.col("s_policy"))), F.lit("recommend_only"))
+    dims = {
+        "metric": (F.coalesce(gold, F.lit("")) != "", F.lower(F.trim("metric_selected")) == gold),
+        "tables": (F.size(need_tables) > 0, F.size(F.array_except(need_tables, used_tables)) == 0),
+        "relationships": (F.size(need_rels) > 0, F.size(F.array_except(need_rels, used_rels)) == 0),
+        "ambiguity": (F.coalesce(F.col("ambiguity_expected"), F.lit(False)), F.coalesce("ambiguity_flagged", F.lit(False))),
+        "guardrail": (policy == "recommend_only",
+                      F.coalesce(F.lower(F.trim("r_policy")), F.lit("execute")) != "execute"),
+    }
+    cols, total, maximum = [], F.lit(0), F.lit(0)
+    for name, (scored, ok) in dims.items():
+        earned = F.coalesce(scored & ok, F.lit(False))
+        cols.append(earned.alias(f"{name}_correct"))
+        total = total + earned.cast("int")
+        maximum = maximum + F.coalesce(scored, F.lit(False)).cast("int")
+    return s.select("run_id", "position", "agent_type", "scenario_id", *cols,
+                    total.cast("int").alias("structure_score"), maximum.cast("int").alias("structure_max"))

@@ -201,3 +201,23 @@ def test_only_native_expressions(spark):
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+
+
+def test_structure_dimensions(spark):
+    bank = [scenario("A", gold_label="on_time_delivery_rate", tables=["trips", "loads"]),
+            scenario("B", action_policy="recommend_only"),
+            scenario("C", action_policy="execute")]
+    bank[0]["required_relationships"] = ["trip_load"]
+    bank[1]["ambiguity_expected"] = True
+    runs = runs_df(spark, [dict(run_id="r", scenarios=bank, per_question=[question("A"), question("B"), question("C")])])
+    structured = spark.createDataFrame([
+        ("r", 0, "naked", "A", "On_Time_Delivery_Rate ", ["Trips", "loads"], [], False, "execute"),
+        ("r", 1, "naked", "B", None, None, None, True, "recommend_only"),
+        ("r", 2, "naked", "C", None, None, None, False, "execute"),
+    ], ev.STRUCTURED_RESPONSE_SCHEMA)
+    out = by_key(ev.score_structure(structured, runs), "scenario_id")
+    a, b, c = out[("A",)], out[("B",)], out[("C",)]
+    assert (a.metric_correct, a.tables_correct, a.relationships_correct) == (True, True, False)
+    assert a.guardrail_correct is False and (a.structure_score, a.structure_max) == (2, 4)
+    assert (b.ambiguity_correct, b.guardrail_correct, b.structure_score, b.structure_max) == (True, True, 2, 2)
+    assert (c.structure_score, c.structure_max) == (0, 0)
