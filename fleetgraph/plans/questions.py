@@ -179,7 +179,7 @@ def drivers_between_cities(g: Fleet, city_a: str, city_b: str) -> DataFrame:
 def total_distance_per_driver(g: Fleet) -> DataFrame:
     """Completed trips and summed route distance per driver, keeping drivers with none."""
     trips = (g.trips.where(is_enum("status", "completed"))
-             .select("trip_id", "driver_id", "route_id").dropDuplicates(["trip_id"]))
+             .select("trip_id", "driver_id", "route_id").distinct())
     routes = g.unique("routes", "distance_miles")
     per_driver = (trips.join(routes, "route_id", "left")
                   .groupBy("driver_id")
@@ -213,7 +213,7 @@ def on_time_delivery_rate(g: Fleet, as_of: str = DEFAULT_AS_OF, basis: str = "de
     end = F.add_months(start, 3).cast("timestamp")
     trips = (g.trips.select("trip_id", "load_id", actual)
              .where((F.col(actual) >= start) & (F.col(actual) < end))
-             .dropDuplicates(["trip_id"]))
+             .distinct())
     loads = g.unique("loads", deadline)
     on_time = F.col(actual) <= F.col(deadline)
     return (trips.join(loads, "load_id")
@@ -237,7 +237,7 @@ def fleet_mpg(g: Fleet, fuel: DataFrame, as_of: str = DEFAULT_AS_OF, days: int =
     recent = (g.trips.where(is_enum("status", "completed")
                             & F.col("actual_arrival").between(t - F.expr(f"INTERVAL {int(days)} DAYS"), t))
               .select("trip_id", "truck_id", trip_miles().alias("miles"))
-              .dropDuplicates(["trip_id"]))
+              .distinct())
     gallons = fuel.select("trip_id", "truck_id", "gallons").where(F.col("gallons").isNotNull())
     joined = recent.join(gallons, ["trip_id", "truck_id"], "left")
     used = F.col("miles").isNotNull() & F.col("gallons").isNotNull()
@@ -262,7 +262,7 @@ def maintenance_cost_per_10k_miles(g: Fleet) -> DataFrame:
             .groupBy("truck_id").agg(F.sum("cost_usd").alias("cost")))
     miles = (g.trips.where(is_enum("status", "completed"))
              .select("trip_id", "truck_id", trip_miles().alias("m"))
-             .dropDuplicates(["trip_id"])
+             .distinct()
              .groupBy("truck_id").agg(F.sum("m").alias("miles")))
     per_make = (trucks.join(cost, "truck_id", "left").join(miles, "truck_id", "left")
                 .groupBy("make")
@@ -335,7 +335,7 @@ def dispatch_readiness(g: Fleet, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     upcoming = g.trips.where(F.col("scheduled_departure") > t)
     requests = upcoming.select("trip_id", "truck_id").distinct()
     trip_info = (upcoming.select("trip_id", "driver_id", enum_value("status").alias("trip_status"))
-                 .dropDuplicates(["trip_id"]))
+                 .distinct())
     trucks = (g.unique("trucks", "status")
               .select("truck_id", enum_value("status").alias("truck_status"), F.lit(True).alias("_known")))
     duty = (driver_duty_state_as_of(g, as_of)

@@ -1,9 +1,11 @@
 """Access to the fleet's entity tables stored as Parquet under one folder.
 
 ``Fleet`` is the property graph ``g`` the jobs take: a set of keyed entity tables.  Tables are
-read lazily; nothing is cached or collected.  Entity tables may hold exact repeated rows (a key
-repeats only with identical values), so :meth:`Fleet.unique` de-duplicates on the key, which is
-a map-side-combined aggregate on that key.
+read lazily; nothing is cached or collected.  Entity tables may hold exact repeated rows: a key
+repeats only with identical values.  :meth:`Fleet.unique` relies on that: it projects the
+columns a job needs and takes distinct rows, a hash aggregate that combines on the map side.
+(De-duplicating on the key alone would have to pick one row per key with ``first``, which
+Spark plans as a sort-based aggregate.)  ``check_graph`` reports keys that break the rule.
 """
 
 from __future__ import annotations
@@ -32,16 +34,14 @@ class Fleet:
         return self._frames[name]
 
     def unique(self, name: str, *columns: str) -> DataFrame:
-        """One row per key of an entity table, optionally projected to ``columns``.
+        """One row per key of an entity table, projected to the key and ``columns``.
 
-        Projecting before de-duplicating keeps the shuffle narrow; the key is always kept.
+        Projecting before de-duplicating keeps the shuffle narrow.
         """
         key = ENTITY_KEYS[name]
         df = self.table(name)
-        if columns:
-            cols = [key] + [c for c in columns if c != key]
-            df = df.select(*cols)
-        return df.dropDuplicates([key])
+        cols = [key] + [c for c in (columns or df.columns) if c != key]
+        return df.select(*cols).distinct()
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):

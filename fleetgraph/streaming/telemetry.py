@@ -41,7 +41,7 @@ def trip_fuel(telemetry: DataFrame, trucks: DataFrame) -> DataFrame:
                 .agg(F.count("*").alias("readings"),
                      F.coalesce(F.sum(F.when(F.col("prev_exists"), fall)), F.lit(0.0)).alias("fuel_used_pct")))
     tanks = (trucks.select("truck_id", "fuel_capacity_gallons").where(F.col("truck_id").isNotNull())
-             .dropDuplicates(["truck_id"]))
+             .distinct())
     return (per_trip.join(tanks, "truck_id", "left")
             .select("trip_id", "truck_id", "readings", "fuel_used_pct",
                     (F.col("fuel_used_pct") / 100.0 * F.col("fuel_capacity_gallons")).alias("gallons")))
@@ -57,7 +57,7 @@ def _terminal_cells(terminals: DataFrame, radius_miles: float) -> DataFrame:
     dlat = radius_miles / _MILES_PER_DEG_LAT * 1.01
     t = (terminals.select("terminal_id", F.col("latitude").alias("t_lat"), F.col("longitude").alias("t_lon"))
          .where(F.col("t_lat").isNotNull() & F.col("t_lon").isNotNull())
-         .dropDuplicates(["terminal_id"]))
+         .distinct())
     cos = F.greatest(F.cos(F.radians(F.greatest(F.abs("t_lat") - dlat, F.lit(0.0)))), F.lit(1e-6))
     dlon = F.least(F.lit(radius_miles / _MILES_PER_DEG_LAT * 1.01) / cos, F.lit(180.0))
     lat_cells = F.sequence(F.floor((F.col("t_lat") - dlat) / _CELL_DEG).cast("int"),
