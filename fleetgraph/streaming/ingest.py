@@ -42,6 +42,10 @@ from fleetgraph.streaming.envelopes import (
 
 STATE_TABLES = ("fault_state", "load_state")
 
+# Part of each ingest folder's name: a change to the tables' layout starts a new folder
+# instead of resuming over tables written in the old layout.
+LAYOUT_VERSION = "1"
+
 
 def envelope_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Envelopes as a stream from a landing folder, or from one Parquet file of envelopes."""
@@ -72,7 +76,7 @@ class FleetIngest:
     @classmethod
     def for_source(cls, spark: SparkSession, source: str, **kwargs) -> "FleetIngest":
         """An ingest whose tables live in the session's shared folder, one per source path."""
-        digest = hashlib.sha1(source.encode()).hexdigest()[:16]
+        digest = hashlib.sha1(f"{LAYOUT_VERSION}:{source}".encode()).hexdigest()[:16]
         return cls(spark, source, work_path(spark, "fleet-ingest", digest), **kwargs)
 
     def path(self, *parts: str) -> str:
