@@ -8,7 +8,8 @@ arrow may be written ``→``, ``->``, ``-->`` or ``=>`` and the marks ignore cas
 
 Documents are split into lines with their position; a window over each document assigns
 every line to the entity heading above it.  A document's lines stay in one task, which is the
-unit that must be read in order; the corpus itself spreads over the cluster.
+unit that must be read in order; the corpus itself spreads over the cluster.  Parse a corpus
+once with :func:`parse_documents` and derive entities and fields from the result.
 """
 
 from __future__ import annotations
@@ -80,94 +81,78 @@ def _cells(line: Column) -> Column:
     return F.transform(F.split(inner, r"\|"), lambda x: F.trim(x))
 
 
-def _lines(docs: DataFrame) -> DataFrame:
+def parse_documents(docs: DataFrame) -> DataFrame:
+    """One row per entity section of each document, with its description and field rows.
+
+    One window pass over each document's lines assigns every line to the entity heading above
+    it and numbers runs of table rows; one aggregate per section gathers its lines; the first
+    table of the section is then read with array functions inside the row.
+    """
     lines = docs.select("doc_id", F.posexplode(F.split(F.col("text"), r"\r?\n")).alias("pos", "line"))
     w = Window.partitionBy("doc_id").orderBy("pos")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy("doc_id")
     head = F.regexp_extract("line", ENTITY_HEADING, 1)
     is_row = F.col("line").rlike(TABLE_ROW)
+    title = F.when((F.col("pos") < 20) & F.col("line").rlike(TITLE), F.struct("pos", F.regexp_extract("line", TITLE, 1).alias("t")))
     lines = (lines.withColumn("head", F.when(head != "", head))
              .withColumn("is_row", is_row)
+             .withColumn("title", F.min(title).over(whole)["t"])
              .withColumn("section", F.last(F.when(F.col("head").isNotNull(), F.col("pos")), ignorenulls=True).over(upto))
-             .withColumn("entity", F.last("head", ignorenulls=True).over(upto)))
-    # Runs of consecutive table rows; a heading line breaks a run.
-    prev_row = F.lag("is_row").over(w)
-    lines = lines.withColumn("run", F.sum(F.when(F.col("is_row") & ~F.coalesce(prev_row, F.lit(False)), 1)
-                                          .otherwise(0)).over(upto))
-    return lines.where(F.col("section").isNotNull())
-
-
-def _titles(docs: DataFrame) -> DataFrame:
-    lines = docs.select("doc_id", F.posexplode(F.split(F.col("text"), r"\r?\n")).alias("pos", "line"))
-    t = F.regexp_extract("line", TITLE, 1)
-    return (lines.where((F.col("pos") < 20) & F.col("line").rlike(TITLE))
-            .groupBy("doc_id").agg(F.min_by(t, F.col("pos")).alias("title")))
-
+             .withColumn("run", F.sum(F.when(F.col("is_row") & ~F.coalesce(F.lag("is_row").over(w), F.lit(False)), 1)
+                                      .otherwise(0)).over(upto)))
+    sections = (lines.where(F.col("section").isNotNull())
+                .groupBy("doc_id", "section")
+                .agg(F.first("title").alias("title"),
+                     F.first(F.when(F.col("pos") == F.col("section"), F.col("head")), ignorenulls=True).alias("entity"),
+                     F.array_sort(F.collect_list(F.when(F.col("pos") > F.col("section"),
+                                                        F.struct("pos", "line", "is_row", "run")))).alias("body")))
+    rows = F.filter("body", lambda x: x["is_row"])
+    first_row = F.get(rows, 0)
+    table_pos = first_row["pos"]
+    desc = F.filter("body", lambda x: (table_pos.isNull() | (x["pos"] < table_pos))
+                    & (F.trim(x["line"]) != "") & ~F.trim(x["line"]).startswith("#")
+                    & ~F.trim(x["line"]).startswith("---"))
+    table = F.filter(rows, lambda x: (x["run"] == first_row["run"]) & (x["pos"] > table_pos)
+                     & ~((x["pos"] == table_pos + 1) & x["line"].rlike(SEPARATOR_ROW)))
+    header = _cells(first_row["line"])
+
+    def cell(cells: Column, name: str) -> Column:
+        i = F.array_position(header, name)
+        return F.when((i > 0) & (i <= F.size(cells)), F.element_at(cells, i.cast("int"))).otherwise(F.lit(""))
 
-def _sections(lines: DataFrame) -> DataFrame:
-    """Per entity section: its name, order, description and the run of its first table."""
-    in_body = F.col("pos") > F.col("section")
-    first_row = F.min(F.when(in_body & F.col("is_row"), F.col("pos")))
-    return (lines.groupBy("doc_id", "section")
-            .agg(F.first(F.when(F.col("pos") == F.col("section"), F.col("entity")), ignorenulls=True).alias("entity"),
-                 first_row.alias("table_pos"),
-                 F.collect_list(F.when(in_body, F.struct("pos", "line", "is_row"))).alias("body"))
-            .select("doc_id", "section", "entity", "table_pos", "body"))
+    def field(x: Column) -> Column:
+        cells = _cells(x["line"])
+        raw_type = cell(cells, "Type")
+        core = F.trim(F.split(raw_type, r"\(", 2).getItem(0))
+        return F.struct(cell(cells, "Field").alias("name"),
+                        F.when(core != "", core).otherwise(raw_type).alias("raw_type"),
+                        cell(cells, "Description").alias("description"),
+                        raw_type.rlike(PRIMARY_KEY).alias("is_key"),
+                        F.nullif(F.regexp_extract(raw_type, FOREIGN_KEY, 1), F.lit("")).alias("fk_target"))
+
+    fields = F.filter(F.transform(table, field), lambda f: f["name"] != "")
+    order = Window.partitionBy("doc_id").orderBy("section")
+    return sections.select(
+        "doc_id", F.coalesce("title", F.lit("")).alias("title"),
+        F.row_number().over(order).alias("entity_position"), "entity",
+        F.trim(F.array_join(F.transform(desc, lambda x: F.trim(x["line"])), " ")).alias("description"),
+        F.when(first_row.isNotNull(), fields).otherwise(F.array().cast(
+            "array<struct<name:string,raw_type:string,description:string,is_key:boolean,fk_target:string>>"))
+        .alias("fields"))
+
+
+def spec_entities(parsed: DataFrame) -> DataFrame:
+    """One row per declared entity: document, title, order, name and description."""
+    return parsed.select("doc_id", "title", "entity_position", "entity", "description")
 
 
-def spec_entities(docs: DataFrame) -> DataFrame:
-    """One row per declared entity: document, title, order, name and description."""
-    lines = _lines(docs)
-    sections = _sections(lines)
-    desc_lines = F.filter(F.array_sort("body"), lambda s: (
-        (F.col("table_pos").isNull() | (s["pos"] < F.col("table_pos")))
-        & (F.trim(s["line"]) != "") & ~F.trim(s["line"]).startswith("#") & ~F.trim(s["line"]).startswith("---")))
-    w = Window.partitionBy("doc_id").orderBy("section")
-    return (sections.join(_titles(docs), "doc_id", "left")
-            .select("doc_id", F.coalesce("title", F.lit("")).alias("title"),
-                    F.row_number().over(w).alias("entity_position"), "entity",
-                    F.trim(F.array_join(F.transform(desc_lines, lambda s: F.trim(s["line"])), " ")).alias("description")))
-
-
-def extract_spec_fields(docs: DataFrame) -> DataFrame:
+def extract_spec_fields(parsed: DataFrame) -> DataFrame:
     """One row per declared field: entity, position, name, type, description, key and FK marks."""
-    lines = _lines(docs)
-    sections = _sections(lines).select("doc_id", "section", "table_pos")
-    table_run = (lines.join(sections, ["doc_id", "section"])
-                 .where(F.col("pos") == F.col("table_pos"))
-                 .select("doc_id", "section", F.col("run").alias("table_run"),
-                         _cells(F.col("line")).alias("header")))
-    rows = (lines.join(table_run, ["doc_id", "section"])
-            .where(F.col("is_row") & (F.col("run") == F.col("table_run")) & (F.col("pos") > F.col("section")))
-            .join(sections, ["doc_id", "section"]))
-    # The row right after the header may be a separator; the header itself is not a field.
-    rows = rows.where((F.col("pos") > F.col("table_pos"))
-                      & ~((F.col("pos") == F.col("table_pos") + 1) & F.col("line").rlike(SEPARATOR_ROW)))
-    cells = _cells(F.col("line"))
-
-    def cell(header: str) -> Column:
-        i = F.array_position(F.col("header"), header)
-        return F.when((i > 0) & (i <= F.size(cells)), F.element_at(cells, i.cast("int"))).otherwise(F.lit(""))
-
-    raw_type = cell("Type")
-    core = F.trim(F.split(raw_type, r"\(", 2).getItem(0))
-    fields = rows.select(
-        "doc_id", "section", "entity", "pos",
-        cell("Field").alias("name"),
-        F.when(core != "", core).otherwise(raw_type).alias("raw_type"),
-        cell("Description").alias("description"),
-        raw_type.rlike(PRIMARY_KEY).alias("is_key"),
-        F.nullif(F.regexp_extract(raw_type, FOREIGN_KEY, 1), F.lit("")).alias("fk_target"),
-    ).where(F.col("name") != "")
-    w = Window.partitionBy("doc_id", "section").orderBy("pos")
-    ents = spec_entities(docs).select("doc_id", "entity_position", "entity", "title")
-    ent_pos = (lines.where(F.col("pos") == F.col("section")).select("doc_id", "section")
-               .withColumn("entity_position", F.row_number().over(Window.partitionBy("doc_id").orderBy("section"))))
-    return (fields.withColumn("position", F.row_number().over(w))
-            .join(ent_pos, ["doc_id", "section"])
-            .join(ents.drop("entity"), ["doc_id", "entity_position"])
-            .select("doc_id", "title", "entity_position", "entity", "position", "name", "raw_type",
-                    "description", "is_key", "fk_target"))
+    return (parsed.select("doc_id", "title", "entity_position", "entity",
+                          F.posexplode("fields").alias("position", "f"))
+            .select("doc_id", "title", "entity_position", "entity", (F.col("position") + 1).alias("position"),
+                    "f.name", "f.raw_type", "f.description", "f.is_key", "f.fk_target"))
 
 
 def normalize_types(fields: DataFrame) -> DataFrame:

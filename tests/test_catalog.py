@@ -59,8 +59,9 @@ No table and no key.
 @pytest.fixture(scope="module")
 def parsed(spark):
     docs = spark.createDataFrame([("d1", DOC), ("d2", "# Empty\\nnothing here")], "doc_id string, text string")
-    entities = catalog.spec_entities(docs)
-    fields = catalog.extract_spec_fields(docs)
+    parsed_docs = catalog.parse_documents(docs)
+    entities = catalog.spec_entities(parsed_docs)
+    fields = catalog.extract_spec_fields(parsed_docs)
     return docs, entities, fields
 
 
