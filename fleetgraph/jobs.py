@@ -348,7 +348,8 @@ def duty_intervals(spark: SparkSession, base: str) -> DataFrame:
 
 
 def hos_clocks(spark: SparkSession, base: str) -> DataFrame:
-    intervals = duty_jobs.duty_intervals(_events(spark, base, DUTY))
+    """From the stream: hours-of-service clocks at the default instant."""
+    intervals = duty_jobs.duty_intervals(_ingest(spark, base).typed(DUTY))
     return duty_jobs.hos_clocks(intervals, utc_instant(questions.DEFAULT_AS_OF))
 
 

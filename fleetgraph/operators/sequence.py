@@ -51,3 +51,24 @@ def with_neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str], val
     added = [F.coalesce(F.col("_n.exists"), F.lit(False)).alias(f"{prefix}exists")]
     added += [F.col(f"_n.{v}").alias(f"{prefix}{v}") for v in values]
     return out.select(*df.columns, *added)
+
+
+def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str,
+                  bucket: Column | None = None) -> DataFrame:
+    """Add ``name``: the cumulative sum of ``value`` per key in ``order`` (current row included).
+
+    A running sum within each (key, day) plus the total of all earlier days of the key, which
+    comes from a per-day aggregate and a window over the small per-day summary.  NULL adds 0.
+    """
+    keys, order = list(keys), list(order)
+    b = bucket if bucket is not None else day_bucket(order[0])
+    d = df.withColumn("_bucket", b).withColumn("_v", F.coalesce(value, F.lit(0)))
+    w = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding,
+                                                                         Window.currentRow)
+    d = d.withColumn("_in", F.sum("_v").over(w))
+    days = d.groupBy(*keys, "_bucket").agg(F.sum("_v").alias("_t"))
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("_off", F.coalesce(F.sum("_t").over(earlier), F.lit(0))).select(*keys, "_bucket", "_off")
+    return (d.join(days, [*keys, "_bucket"], "left")
+            .withColumn(name, F.col("_in") + F.col("_off"))
+            .select(*df.columns, name))

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgraph.operators.sequence import with_neighbour
+from fleetgraph.operators.sequence import running_total, with_neighbour
+from fleetgraph.session import checkpoint_root
 
 REST = ("off_duty", "sleeper_berth")
 ON_DUTY = ("driving", "on_duty_not_driving")
@@ -38,61 +39,64 @@ def _hours(a: Column, b: Column) -> Column:
 def hos_clocks(intervals: DataFrame, as_of: Column) -> DataFrame:
     """Hours used and left per driver at ``as_of`` under the five hours-of-service rules.
 
-    Periods are clipped to ``as_of`` (the open one ends there).  Adjacent rest periods are
-    merged; a rest of 10 hours starts a new shift and one of 34 hours restarts the cycle.
-    Within the current shift: driving hours (11 allowed), elapsed window since the shift began
-    (14 allowed) and driving since the last 30-minute non-driving pause (8 allowed).  The
-    cycle counts on-duty hours since the later of the last restart and ``as_of`` minus 8 days,
-    clipping periods that cross that edge (70 allowed).
+    Only the trailing 8 days matter: periods are clipped to ``[as_of - 8 days, as_of]`` (the
+    open one ends at ``as_of``).  Adjacent rest periods (off duty, sleeper berth) merge into
+    one rest; a rest of 10 hours starts a new shift and one of 34 hours restarts the cycle.
+    Within the current shift: driving hours (11 allowed), elapsed time since the shift began
+    (14 allowed) and driving since the last pause of 30 minutes or more (8 allowed).  The cycle
+    counts on-duty hours since the last restart within the 8 days (70 allowed).  A rest still
+    running at ``as_of`` ends the shift (10 hours) or the cycle (34 hours).  A shift that began
+    more than 8 days ago is reported from the window edge.
 
-    Shifts are numbered with running sums over each driver's periods; a driver's periods are
-    few per day, so the per-driver window stays small.
+    Rest runs are numbered with the day-bucketed neighbour operator and a running total
+    partitioned by driver and day; everything else is per-driver aggregates (the end of the
+    last 10-hour rest, the last 34-hour rest, the last pause) joined back to the periods.  A
+    driver with a large share of all periods still spreads over many tasks.
     """
-    p = (intervals.where(F.col("start_time") <= as_of)
-         .select("driver_id", "event_id", "duty_status", "start_time",
-                 F.least(F.coalesce("end_time", as_of), as_of).alias("end_time")))
+    edge = as_of - F.expr(f"INTERVAL {CYCLE_DAYS} DAYS")
+    start = F.greatest(F.col("start_time"), edge)
+    end = F.least(F.coalesce(F.col("end_time"), as_of), as_of)
     status = F.lower(F.trim("duty_status"))
-    p = p.withColumn("rest", status.isin(*REST)).withColumn("driving", status == "driving")
-    w = Window.partitionBy("driver_id").orderBy("start_time", "event_id")
-    # Merge runs of rest periods: a run starts where rest follows non-rest.
-    p = p.withColumn("_run", F.sum(F.when(F.col("rest") != F.coalesce(F.lag("rest").over(w), F.lit(False)), 1)
-                                   .otherwise(0)).over(w))
-    run_w = Window.partitionBy("driver_id", "_run")
-    p = p.withColumn("_run_hours", F.sum(_hours(F.col("start_time"), F.col("end_time"))).over(run_w))
-    p = p.withColumn("_run_start", F.min("start_time").over(run_w))
-    long_rest = F.col("rest") & (F.col("_run_hours") >= SHIFT_RESET_REST_H)
-    restart = F.col("rest") & (F.col("_run_hours") >= CYCLE_RESET_REST_H)
-    nonrest_after = ~F.col("rest")
-    # A shift starts at the first non-rest period after a long rest.
-    prev_long = F.lag(long_rest).over(w)
-    p = p.withColumn("_shift_start_flag", nonrest_after & F.coalesce(prev_long, F.lit(True)))
-    p = p.withColumn("_shift", F.sum(F.col("_shift_start_flag").cast("int")).over(w))
-    prev_restart = F.lag(restart).over(w)
-    p = p.withColumn("_cycle_start_flag", nonrest_after & F.coalesce(prev_restart, F.lit(True)))
-    p = p.withColumn("_cycle", F.sum(F.col("_cycle_start_flag").cast("int")).over(w))
-    last = Window.partitionBy("driver_id")
-    p = p.withColumn("_cur_shift", F.max("_shift").over(last)).withColumn("_cur_cycle", F.max("_cycle").over(last))
-    dur = _hours(F.col("start_time"), F.col("end_time"))
-    in_shift = (F.col("_shift") == F.col("_cur_shift")) & (F.col("_cur_shift") > 0)
-    cycle_edge = as_of - F.expr(f"INTERVAL {CYCLE_DAYS} DAYS")
-    clipped = _hours(F.greatest(F.col("start_time"), cycle_edge), F.col("end_time"))
-    in_cycle = (F.col("_cycle") == F.col("_cur_cycle")) & (F.col("end_time") > cycle_edge)
-    # Driving since the last pause of at least 30 minutes (any non-driving period counts).
-    pause = (~F.col("driving")) & (dur >= BREAK_MIN_H)
-    p = p.withColumn("_since_pause", F.sum(pause.cast("int")).over(w))
-    p = p.withColumn("_cur_pause", F.max("_since_pause").over(last))
-    agg = p.groupBy("driver_id").agg(
-        F.sum(F.when(in_shift & F.col("driving"), dur).otherwise(0.0)).alias("driving_hours_used"),
+    p = (intervals.where((F.col("start_time") <= as_of) & (F.coalesce(F.col("end_time"), as_of) > edge))
+         .select("driver_id", "event_id", "duty_status", start.alias("start_time"), end.alias("end_time"))
+         .withColumn("rest", F.coalesce(status.isin(*REST), F.lit(False)))
+         .withColumn("driving", F.coalesce(status == "driving", F.lit(False)))
+         .withColumn("dur", _hours(F.col("start_time"), F.col("end_time"))))
+    keys, order = ["driver_id"], ["start_time", "event_id"]
+
+    # Runs of rest and of work: a run starts where the rest flag changes.
+    p = with_neighbour(p, keys, order, ["rest"])
+    p = running_total(p, keys, order, F.when(~F.col("prev_exists") | (F.col("rest") != F.col("prev_rest")), 1),
+                      "run")
+    # Every later step reads the numbered periods several times: cut the lineage once, to the
+    # shared checkpoint folder, instead of recomputing the decode and the windows per read.
+    checkpoint_root(p.sparkSession)
+    p = p.checkpoint()
+    runs = (p.groupBy("driver_id", "run")
+            .agg(F.first("rest").alias("rest"), F.max("end_time").alias("run_end"),
+                 F.max(F.struct("start_time", "event_id")).alias("run_last"),
+                 F.sum("dur").alias("run_hours")))
+    last = F.struct("start_time", "event_id")
+    marks = runs.groupBy("driver_id").agg(
+        F.max(F.when(F.col("rest") & (F.col("run_hours") >= SHIFT_RESET_REST_H), F.col("run_end"))).alias("shift_from"),
+        F.max(F.when(F.col("rest") & (F.col("run_hours") >= CYCLE_RESET_REST_H), F.col("run_end"))).alias("cycle_from"),
+        F.max_by(F.when(F.col("rest"), F.col("run_hours")).otherwise(0.0), F.col("run_last")).alias("resting"))
+    pauses = (p.where(~F.col("driving") & (F.col("dur") >= BREAK_MIN_H)).groupBy("driver_id")
+              .agg(F.max("end_time").alias("pause_from")))
+    status_now = p.groupBy("driver_id").agg(F.max_by("duty_status", last).alias("current_status"))
+    p = p.join(marks, "driver_id").join(pauses, "driver_id", "left").join(status_now, "driver_id")
+    work = ~F.col("rest")
+    in_shift = work & (F.col("shift_from").isNull() | (F.col("start_time") >= F.col("shift_from")))
+    in_cycle = work & (F.col("cycle_from").isNull() | (F.col("start_time") >= F.col("cycle_from")))
+    after_pause = F.col("pause_from").isNull() | (F.col("start_time") >= F.col("pause_from"))
+    agg = p.groupBy("driver_id", "current_status", "resting").agg(
+        F.sum(F.when(in_shift & F.col("driving"), F.col("dur")).otherwise(0.0)).alias("driving_hours_used"),
         F.min(F.when(in_shift, F.col("start_time"))).alias("shift_start"),
-        F.sum(F.when(in_cycle & ~F.col("rest"), F.greatest(clipped, F.lit(0.0))).otherwise(0.0)).alias("cycle_hours_used"),
-        F.sum(F.when(in_shift & F.col("driving") & (F.col("_since_pause") == F.col("_cur_pause")), dur)
-              .otherwise(0.0)).alias("driving_since_break_hours"),
-        F.max_by("duty_status", F.struct("start_time", "event_id")).alias("current_status"),
-        F.max_by(F.when(F.col("rest"), F.col("_run_hours")).otherwise(0.0),
-                 F.struct("start_time", "event_id")).alias("_resting"))
-    # A rest still running at as_of ends the shift (10 h) or the cycle (34 h).
-    shift_over = F.col("_resting") >= SHIFT_RESET_REST_H
-    cycle_over = F.col("_resting") >= CYCLE_RESET_REST_H
+        F.sum(F.when(in_cycle, F.col("dur")).otherwise(0.0)).alias("cycle_hours_used"),
+        F.sum(F.when(in_shift & F.col("driving") & after_pause, F.col("dur")).otherwise(0.0))
+        .alias("driving_since_break_hours"))
+    shift_over = F.col("resting") >= SHIFT_RESET_REST_H
+    cycle_over = F.col("resting") >= CYCLE_RESET_REST_H
     agg = (agg.withColumn("driving_hours_used", F.when(shift_over, 0.0).otherwise(F.col("driving_hours_used")))
            .withColumn("driving_since_break_hours", F.when(shift_over, 0.0).otherwise(F.col("driving_since_break_hours")))
            .withColumn("shift_start", F.when(~shift_over, F.col("shift_start")))
@@ -100,11 +104,13 @@ def hos_clocks(intervals: DataFrame, as_of: Column) -> DataFrame:
     window_used = F.when(F.col("shift_start").isNotNull(), _hours(F.col("shift_start"), as_of)).otherwise(0.0)
     out = agg.select(
         "driver_id", "current_status", "shift_start",
-        "driving_hours_used", F.greatest(F.lit(DRIVING_LIMIT_H) - F.col("driving_hours_used"), F.lit(0.0)).alias("driving_hours_left"),
+        "driving_hours_used",
+        F.greatest(F.lit(DRIVING_LIMIT_H) - F.col("driving_hours_used"), F.lit(0.0)).alias("driving_hours_left"),
         window_used.alias("window_hours_used"),
         F.greatest(F.lit(WINDOW_LIMIT_H) - window_used, F.lit(0.0)).alias("window_hours_left"),
         "driving_since_break_hours",
-        "cycle_hours_used", F.greatest(F.lit(CYCLE_LIMIT_H) - F.col("cycle_hours_used"), F.lit(0.0)).alias("cycle_hours_left"))
+        "cycle_hours_used",
+        F.greatest(F.lit(CYCLE_LIMIT_H) - F.col("cycle_hours_used"), F.lit(0.0)).alias("cycle_hours_left"))
     breaches = F.array_compact(F.array(
         F.when(F.col("driving_hours_used") > DRIVING_LIMIT_H, F.lit("driving_11h")),
         F.when(F.col("window_hours_used") > WINDOW_LIMIT_H, F.lit("window_14h")),
