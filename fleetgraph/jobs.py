@@ -171,6 +171,14 @@ def dispatch_readiness(spark: SparkSession, base: str) -> DataFrame:
     return questions.dispatch_readiness(_fleet(spark, base))
 
 
+def on_time_rate_by_route(spark: SparkSession, base: str) -> DataFrame:
+    return questions.on_time_rate_by_route(_fleet(spark, base))
+
+
+def terminal_utilization(spark: SparkSession, base: str) -> DataFrame:
+    return questions.terminal_utilization(_fleet(spark, base))
+
+
 def driver_duty_state_as_of(spark: SparkSession, base: str) -> DataFrame:
     return questions.driver_duty_state_as_of(_fleet(spark, base))
 

@@ -358,3 +358,32 @@ def dispatch_readiness(g: Fleet, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return (r.select("trip_id", "truck_id", "truck_status", "trip_status",
                      "driving_hours_remaining", "duty_hours_remaining", blockers.alias("blockers"))
             .withColumn("ready", F.size("blockers") == 0))
+
+
+def on_time_rate_by_route(g: Fleet) -> DataFrame:
+    """On-time delivery per route: arrived trips, those by the load's deadline, and the share.
+
+    A trip counts when it has arrived and its load is known; routes with no such trip are
+    absent.  Trips are counted per route before the route names are joined.
+    """
+    trips = g.unique("trips", "route_id", "load_id", "actual_arrival").where(F.col("actual_arrival").isNotNull())
+    loads = g.unique("loads", "delivery_window_end")
+    per_route = (trips.join(loads, "load_id")
+                 .groupBy("route_id")
+                 .agg(F.count("*").alias("delivered_trips"),
+                      F.count_if(F.col("actual_arrival") <= F.col("delivery_window_end")).alias("on_time_trips")))
+    return (per_route.join(g.unique("routes", "route_name"), "route_id")
+            .select("route_id", "route_name", "delivered_trips", "on_time_trips",
+                    F.try_divide(F.lit(100.0) * F.col("on_time_trips"), F.col("delivered_trips")).alias("on_time_pct")))
+
+
+def terminal_utilization(g: Fleet) -> DataFrame:
+    """Trucks homed at each terminal against its parking capacity, keeping empty terminals."""
+    per_terminal = (g.trucks.where(F.col("home_terminal_id").isNotNull())
+                    .groupBy("home_terminal_id").agg(F.count_distinct("truck_id").alias("n")))
+    terminals = g.unique("terminals", "name", "capacity_trucks")
+    homed = F.coalesce("n", F.lit(0)).cast("bigint")
+    return (terminals.join(per_terminal, terminals.terminal_id == per_terminal.home_terminal_id, "left")
+            .select("terminal_id", "name", "capacity_trucks", homed.alias("trucks_homed"),
+                    F.when(F.col("capacity_trucks") > 0,
+                           F.lit(100.0) * homed / F.col("capacity_trucks")).alias("utilization_pct")))
