@@ -3,12 +3,13 @@
 ``readStream`` over the landing folder feeds ``foreachBatch``.  Each micro-batch:
 
 1. folds repeated deliveries inside the batch to the first arrival of each event id;
-2. drops ids already recorded in the ledger by earlier batches (an anti join, with the ledger
-   cut to the event dates present in the batch);
+2. drops ids already recorded in the ledger by earlier batches (an anti join; the ledger is
+   partitioned by batch and event date, so only the dates present in the batch are read);
 3. writes the accepted envelopes as five typed tables and the rejected ones, with a reason,
    to a quarantine table;
 4. merges the batch into the current-state tables (latest fault per truck and code, latest
-   status per load), each a new version built from the previous one;
+   status per load): only the hash buckets of keys the batch touches get a new version,
+   built from that bucket's previous version;
 5. appends the batch's first arrivals to the ledger, last.
 
 Every output of batch ``n`` is written to its own ``batch_id=n`` (or ``v=n``) folder in
@@ -44,7 +45,7 @@ STATE_TABLES = ("fault_state", "load_state")
 
 # Part of each ingest folder's name: a change to the tables' layout starts a new folder
 # instead of resuming over tables written in the old layout.
-LAYOUT_VERSION = "1"
+LAYOUT_VERSION = "2"
 
 
 def envelope_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -67,8 +68,9 @@ class FleetIngest:
     """
 
     def __init__(self, spark: SparkSession, source: str, target: str,
-                 max_files_per_trigger: int | None = None):
+                 max_files_per_trigger: int | None = None, state_buckets: int = 64):
         self.spark = spark
+        self.state_buckets = state_buckets
         self.source = source
         self.target = target.rstrip("/")
         self.max_files_per_trigger = max_files_per_trigger
@@ -113,8 +115,12 @@ class FleetIngest:
         df = self._read(name)
         return None if df is None else df.where(F.col(column) < batch_id)
 
-    def _write(self, df: DataFrame, name: str, batch_id: int, column: str = "batch_id") -> None:
-        df.write.mode("overwrite").parquet(self.path(name, f"{column}={batch_id}"))
+    def _write(self, df: DataFrame, name: str, batch_id: int, column: str = "batch_id",
+               partition_by: str | None = None) -> None:
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(self.path(name, f"{column}={batch_id}"))
 
     def _process_batch(self, batch: DataFrame, batch_id: int) -> None:
         first = F.min_by(F.struct(*[F.col(c) for c in batch.columns if c != "event_id"]), F.col("enqueued_at"))
@@ -157,32 +163,50 @@ class FleetIngest:
                 self._write(typed_events(accepted, et, deduplicate=False), TABLE_NAMES[et], batch_id)
             self._merge_state(batch_id)
             self._write(new.select("event_id", "event_date", "source", "enqueued_at", "event_time",
-                                   "event_type"), "ledger", batch_id)
+                                   "event_type"), "ledger", batch_id, partition_by="event_date")
         finally:
             new.unpersist()
 
     def _merge_state(self, batch_id: int) -> None:
-        """New versions of the state tables: the previous version merged with this batch."""
+        """Merge this batch into the state tables, rewriting only the buckets it touches.
+
+        A state table is split into ``state_buckets`` hash buckets of its key.  For each bucket
+        the batch touches, the bucket's latest earlier version is merged with the batch and
+        written as version ``batch_id``; other buckets keep their versions.
+        """
         faults = self.spark.read.parquet(self.path(TABLE_NAMES[FAULT], f"batch_id={batch_id}"))
-        fault_delta = state_jobs.fault_state(faults)
         loads = self.spark.read.parquet(self.path(TABLE_NAMES[LOAD_STATUS], f"batch_id={batch_id}"))
-        load_delta = state_jobs.load_state(loads)
-        for name, delta, merge in (("fault_state", fault_delta, state_jobs.merge_fault_state),
-                                   ("load_state", load_delta, state_jobs.merge_load_state)):
-            previous = self._latest_version(name, before=batch_id)
-            merged = delta if previous is None else merge(previous, delta)
-            self._write(merged, name, batch_id, column="v")
-
-    def _latest_version(self, name: str, before: int | None = None) -> DataFrame | None:
+        for name, delta, keys, merge in (
+                ("fault_state", state_jobs.fault_state(faults), state_jobs.FAULT_KEY, state_jobs.merge_fault_state),
+                ("load_state", state_jobs.load_state(loads), ["load_id"], state_jobs.merge_load_state)):
+            delta = delta.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(self.state_buckets)))
+            touched = [r[0] for r in delta.select("bucket").distinct().collect()]
+            if not touched:
+                continue
+            previous = self._current_state(name, before=batch_id, buckets=touched)
+            merged = delta.drop("bucket") if previous is None else merge(previous, delta.drop("bucket"))
+            merged = merged.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(self.state_buckets)))
+            merged.write.mode("overwrite").partitionBy("bucket").parquet(self.path(name, f"v={batch_id}"))
+
+    def _current_state(self, name: str, before: int | None = None,
+                       buckets: list[int] | None = None) -> DataFrame | None:
+        """Each bucket's latest version (optionally only versions before ``before``)."""
         df = self._read(name)
         if df is None:
             return None
         if before is not None:
             df = df.where(F.col("v") < before)
-        top = df.agg(F.max("v")).collect()[0][0]
-        if top is None:
+        if buckets is not None:
+            df = df.where(F.col("bucket").isin(buckets))
+        # One row per bucket: at most ``state_buckets`` rows reach the driver.
+        latest = df.groupBy("bucket").agg(F.max("v").alias("v")).collect()
+        if not latest:
             return None
-        return df.where(F.col("v") == top).drop("v")
+        pick = None
+        for r in latest:
+            cond = (F.col("bucket") == r["bucket"]) & (F.col("v") == r["v"])
+            pick = cond if pick is None else pick | cond
+        return df.where(pick).drop("bucket", "v")
 
     # Reading the results.
 
@@ -211,11 +235,11 @@ class FleetIngest:
 
     def active_faults(self) -> DataFrame:
         """The current-faults table: keys whose latest event sets the fault."""
-        s = self._latest_version("fault_state")
-        return state_jobs.active_from_state(s)
+        return state_jobs.active_from_state(self._current_state("fault_state"))
 
     def load_status(self) -> DataFrame:
-        return state_jobs.load_status_from_state(self._latest_version("load_state"))
+        """The current-status table: one row per load."""
+        return state_jobs.load_status_from_state(self._current_state("load_state"))
 
     def first_arrivals(self) -> DataFrame:
         """Every event id once, at its first arrival, with how many later copies arrived."""
