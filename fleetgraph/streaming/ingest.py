@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import threading
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,10 @@ from fleetgraph.streaming.envelopes import (
 
 STATE_TABLES = ("fault_state", "load_state")
 
+# One lock per target folder: two threads of one process never run the same ingest at once.
+_RUN_LOCKS: dict[str, threading.Lock] = {}
+_LOCKS_GUARD = threading.Lock()
+
 # Part of each ingest folder's name: a change to the tables' layout starts a new folder
 # instead of resuming over tables written in the old layout.
 LAYOUT_VERSION = "2"
@@ -98,8 +103,11 @@ class FleetIngest:
 
     def run(self) -> "FleetIngest":
         """Process everything available now and stop."""
-        q = self.start(available_now=True)
-        q.awaitTermination()
+        with _LOCKS_GUARD:
+            lock = _RUN_LOCKS.setdefault(self.target, threading.Lock())
+        with lock:
+            q = self.start(available_now=True)
+            q.awaitTermination()
         return self
 
     def _read(self, name: str) -> DataFrame | None:
