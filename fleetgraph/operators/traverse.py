@@ -34,6 +34,26 @@ def expand_reverse(m: DataFrame, key: str, source: DataFrame, fk: str,
     return m.join(source, m[key] == source[fk], "left" if optional else "inner")
 
 
+def expand_path(m: DataFrame, steps: Sequence[tuple[str, DataFrame, str, str, bool]]) -> DataFrame:
+    """A fixed-length chain of hops with mixed directions.
+
+    Each step is ``(column of m, table, its column, prefix, forward)``: forward hops follow a
+    foreign key to a key, reverse hops find rows whose foreign key points back.  Table columns
+    are added under the step's prefix.
+    """
+    for col, table, other, prefix, _forward in steps:
+        t = table.select(*[F.col(c).alias(f"{prefix}{c}") for c in table.columns])
+        m = m.join(t, m[col] == t[f"{prefix}{other}"], "inner")
+    return m
+
+
+def connects(m: DataFrame, a: str, b: str, x: Sequence[str], y: Sequence[str]) -> DataFrame:
+    """Rows whose two endpoint columns link a value of ``x`` and a value of ``y`` in either order."""
+    xa, ya = F.col(a).isin(*x), F.col(b).isin(*y)
+    xb, yb = F.col(b).isin(*x), F.col(a).isin(*y)
+    return m.where((xa & ya) | (xb & yb))
+
+
 def where_exists(m: DataFrame, on: str | Sequence[str] | Column, other: DataFrame) -> DataFrame:
     """Rows of ``m`` with at least one match in ``other``, each kept once (a semi join)."""
     return m.join(other, on, "left_semi")

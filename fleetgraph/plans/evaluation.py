@@ -61,6 +61,44 @@ def read_runs(spark, path: str, fmt: str = "parquet") -> DataFrame:
     return spark.read.parquet(path)
 
 
+def read_scenarios(spark, path: str) -> DataFrame:
+    """A scenario bank stored as a JSON array: one row per scenario in stored order.
+
+    Unknown keys are ignored and missing ones take the bank's defaults (as in
+    :func:`scenario_bank_rows`).
+    """
+    raw = spark.read.schema(SCENARIO_SCHEMA[len("struct<"):-1].replace(": ", " "))
+    raw = raw.option("multiLine", "true").json(path)
+    bank = raw.select(F.lit(path).alias("run_id"),
+                      F.array_agg(F.struct(*[F.col(c) for c in SCENARIO_FIELDS])).alias("scenarios"))
+    return scenario_bank_rows(bank).drop("run_id")
+
+
+def read_comparison_files(spark, path: str) -> DataFrame:
+    """Saved comparison run files (camelCase JSON, one run per file) as rows of runs.
+
+    ``run_id`` is the file's path; ``scenariosPayload`` is the embedded bank and
+    ``perQuestion`` the answer rows.
+    """
+    schema = (f"runAtUtc timestamp, stage string, scoringMethod string, scenariosSha256 string, "
+              f"scenariosPayload array<{SCENARIO_SCHEMA}>, perQuestion array<{QUESTION_SCHEMA}>")
+    raw = spark.read.schema(schema).option("multiLine", "true").json(path)
+    return raw.select(F.col("_metadata.file_path").alias("run_id"), F.col("runAtUtc").alias("run_at"),
+                      "stage", F.col("scoringMethod").alias("scoring_method"),
+                      F.col("scenariosSha256").alias("scenarios_sha256"),
+                      F.col("scenariosPayload").alias("scenarios"), F.col("perQuestion").alias("per_question"))
+
+
+CRITIC_MARKER = "__critic_verdict__="
+
+
+def extract_verdict(text: Column) -> Column:
+    """The verdict written after the first critic marker in free text: yes, no, unclear or NULL."""
+    after = F.regexp_extract(text, r"__critic_verdict__=\s*([A-Za-z]+)", 1)
+    v = F.lower(after)
+    return F.when(v.isin("yes", "no", "unclear"), v)
+
+
 def normalize_text(c: Column) -> Column:
     """Lower-case, fold separator runs to one space, trim."""
     return F.trim(F.regexp_replace(F.lower(c), SEPARATORS, " "))
@@ -348,6 +386,25 @@ def scenario_lock_check(runs: DataFrame) -> DataFrame:
     return r.select("run_id", "stored", "computed", status.alias("lock_status"))
 
 
+def check_against_bank(runs: DataFrame, bank: DataFrame, override: bool = False) -> DataFrame:
+    """Check each run's stored hash against a supplied bank instead of its embedded one.
+
+    ``bank`` holds the supplied scenarios in order (a ``position`` column and the scenario
+    fields).  lock_status: verified when the stored hash equals the supplied bank's
+    fingerprint, no_stored_hash when the run has none, overridden when ``override`` is set,
+    mismatch otherwise.
+    """
+    ordered = bank.select(F.array_sort(F.collect_list(F.struct("position", F.struct(*SCENARIO_FIELDS).alias("s"))))
+                          .alias("entries"))
+    supplied = ordered.select(F.sha2(bank_json(F.transform("entries", lambda e: e["s"])), 256).alias("computed"))
+    r = runs.select("run_id", F.lower(F.trim("scenarios_sha256")).alias("stored")).crossJoin(supplied)
+    status = (F.when(F.col("stored").isNull() | (F.col("stored") == ""), F.lit("no_stored_hash"))
+              .when(F.col("stored") == F.col("computed"), F.lit("verified"))
+              .when(F.lit(override), F.lit("overridden"))
+              .otherwise(F.lit("mismatch")))
+    return r.select("run_id", "stored", "computed", status.alias("lock_status"))
+
+
 def agent_totals(runs: DataFrame, scores: DataFrame | None = None) -> DataFrame:
     """Points, maximum and whole-number percentage per run and agent; fatal runs are rejected."""
     s = scores if scores is not None else response_scores(runs)

@@ -11,13 +11,17 @@ from fleetgraph.operators.sequence import with_neighbour
 READING_SECONDS = 30
 
 
-def telemetry_windows(telemetry: DataFrame, size_seconds: int = 3600) -> DataFrame:
-    """Per truck and tumbling window: readings seen and expected, mean speed, odometer miles.
+def telemetry_windows(telemetry: DataFrame, size_seconds: int = 3600, slide_seconds: int | None = None) -> DataFrame:
+    """Per truck and window: readings seen and expected, mean speed, odometer miles.
 
-    Windows are aligned to UTC epoch multiples of ``size_seconds``.  The aggregate is partial
-    on the map side, so a busy truck does not gather in one task.
+    Windows are aligned to UTC epoch multiples of ``size_seconds``; with ``slide_seconds``
+    they slide (a reading falls in every window covering it).  The aggregate is partial on the
+    map side, so a busy truck does not gather in one task.
     """
-    w = F.window("event_time", f"{int(size_seconds)} seconds")
+    if slide_seconds:
+        w = F.window("event_time", f"{int(size_seconds)} seconds", f"{int(slide_seconds)} seconds")
+    else:
+        w = F.window("event_time", f"{int(size_seconds)} seconds")
     agg = (telemetry.groupBy("truck_id", w.alias("w"))
            .agg(F.count_distinct("event_id").alias("readings"),
                 F.avg("speed_mph").alias("avg_speed_mph"),

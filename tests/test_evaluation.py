@@ -221,3 +221,44 @@ def test_structure_dimensions(spark):
     assert a.guardrail_correct is False and (a.structure_score, a.structure_max) == (2, 4)
     assert (b.ambiguity_correct, b.guardrail_correct, b.structure_score, b.structure_max) == (True, True, 2, 2)
     assert (c.structure_score, c.structure_max) == (0, 0)
+
+
+def test_extract_verdict_after_marker(spark):
+    from pyspark.sql import functions as F
+    df = spark.createDataFrame([("reasoning ... __critic_verdict__= YES and more",), ("__critic_verdict__=maybe",),
+                                ("no marker",), ("a __critic_verdict__=no b __critic_verdict__=yes",)], "t string")
+    assert [r[0] for r in df.select(ev.extract_verdict(F.col("t"))).collect()] == ["yes", None, None, "no"]
+
+
+def test_supplied_bank_check(spark):
+    bank = [scenario("A", ["x"]), scenario("B")]
+    good = _python_fingerprint(bank)
+    runs = runs_df(spark, [dict(run_id="v", scenarios=None, sha=good, per_question=[question("A")]),
+                           dict(run_id="m", scenarios=None, sha="00", per_question=[question("A")]),
+                           dict(run_id="n", scenarios=None, sha=None, per_question=[question("A")])])
+    supplied = spark.createDataFrame([dict(position=i, **s) for i, s in enumerate(bank)],
+                                     "position int, " + ev.SCENARIO_SCHEMA[len("struct<"):-1].replace(": ", " "))
+    st = {r.run_id: r.lock_status for r in ev.check_against_bank(runs, supplied).collect()}
+    assert st == {"v": "verified", "m": "mismatch", "n": "no_stored_hash"}
+    st = {r.run_id: r.lock_status for r in ev.check_against_bank(runs, supplied, override=True).collect()}
+    assert st["m"] == "overridden"
+
+
+def test_read_scenarios_and_run_files(spark, tmp_path):
+    import json as _json
+    bank = [{"scenario_id": "A", "domain": "sanity", "user_question": "q", "unknown_key": 1},
+            {"scenario_id": "B", "domain": "graph", "user_question": "q2", "ontology_signals": ["hub"],
+             "gold_numeric_value": 3}]
+    (tmp_path / "bank.json").write_text(_json.dumps(bank))
+    rows = ev.read_scenarios(spark, str(tmp_path / "bank.json")).orderBy("position").collect()
+    assert [r.scenario_id for r in rows] == ["A", "B"]
+    assert rows[0].action_policy == "recommend_only" and rows[1].ontology_signals == ["hub"]
+    run = {"runAtUtc": "2026-03-01T00:00:00Z", "stage": "t", "scoringMethod": "signals",
+           "scenariosSha256": None, "scenariosPayload": bank,
+           "perQuestion": [{"scenario_id": "B", "actual_answer_naked": "the hub", "evaluation_judgement_naked": True}]}
+    (tmp_path / "runs").mkdir()
+    (tmp_path / "runs" / "run1.json").write_text(_json.dumps(run))
+    runs = ev.read_comparison_files(spark, str(tmp_path / "runs"))
+    assert runs.first().run_id.endswith("run1.json")
+    s = ev.response_scores(runs).where("agent_type = 'naked'").first()
+    assert (s.total_score, s.max_score) == (3, 3) or (s.total_score, s.max_score) == (2, 3)
