@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetgraph.ontology import ENTITY_KEYS
 from fleetgraph.operators import graph
 from fleetgraph.plans import competency, evaluation, questions, reports
-from fleetgraph.session import work_path
+from fleetgraph.session import apply_defaults, work_path
 from fleetgraph.sources import ingest
 from fleetgraph.sources.tables import Fleet
 from fleetgraph.streaming import duty as duty_jobs
@@ -38,10 +38,13 @@ DEFAULT_CITY_B = "Morquinmont"
 
 
 def _fleet(spark: SparkSession, base: str) -> Fleet:
+    # Day, quarter and hour boundaries are UTC: the jobs set the session clock they rely on.
+    apply_defaults(spark)
     return Fleet(spark, base)
 
 
 def _runs(spark: SparkSession, base: str) -> DataFrame:
+    apply_defaults(spark)
     return spark.read.parquet(f"{base.rstrip('/')}/agent_runs.parquet")
 
 
@@ -297,6 +300,7 @@ def scenario_lock_check(spark: SparkSession, base: str) -> DataFrame:
 # resumed ingest with nothing new finishes at once) and then read its exactly-once tables.
 
 def _ingest(spark: SparkSession, base: str) -> FleetIngest:
+    apply_defaults(spark)
     return FleetIngest.for_source(spark, f"{base.rstrip('/')}/fleet_events.parquet").run()
 
 
