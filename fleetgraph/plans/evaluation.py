@@ -117,8 +117,12 @@ def resolve_verdict(judgement: Column, result: Column, status: Column) -> Column
     return F.coalesce(j, _verdict_of(result), _verdict_of(status), F.lit(""))
 
 
-def responses(runs: DataFrame) -> DataFrame:
-    """One row per run, question position and agent, with the raw answer fields."""
+def responses(runs: DataFrame, agents: tuple[str, ...] = AGENTS) -> DataFrame:
+    """One row per run, question position and agent, with the raw answer fields.
+
+    Each agent ``a`` has ``actual_answer_a``, ``evaluation_judgement_a``,
+    ``evaluation_result_a`` and ``evaluation_status_a`` in every question entry.
+    """
     q = runs.select("run_id", F.posexplode("per_question").alias("position", "q"))
     per_agent = F.array(*[
         F.struct(F.lit(a).alias("agent_type"),
@@ -126,7 +130,7 @@ def responses(runs: DataFrame) -> DataFrame:
                  F.col(f"q.evaluation_judgement_{a}").alias("judgement"),
                  F.col(f"q.evaluation_result_{a}").alias("result"),
                  F.col(f"q.evaluation_status_{a}").alias("status"))
-        for a in AGENTS])
+        for a in agents])
     return (q.select("run_id", F.col("position").cast("int").alias("position"),
                      F.col("q.scenario_id").alias("scenario_id"), F.inline(per_agent)))
 
