@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetgraph.ontology import ENTITY_KEYS
 from fleetgraph.operators import graph
 from fleetgraph.plans import competency, evaluation, questions, reports
-from fleetgraph.session import apply_defaults, work_path
+from fleetgraph.session import apply_defaults, fresh_path, work_path
 from fleetgraph.sources import ingest
 from fleetgraph.sources.tables import Fleet
 from fleetgraph.streaming import duty as duty_jobs
@@ -224,9 +224,9 @@ def check_graph(spark: SparkSession, base: str) -> DataFrame:
 
 
 def snapshot_graph(spark: SparkSession, base: str) -> DataFrame:
-    """Materialise nodes and edges; a new snapshot of the same tables replaces the last one."""
+    """Materialise nodes and edges into a new snapshot folder, which supersedes earlier ones."""
     digest = hashlib.sha1(base.encode()).hexdigest()[:16]
-    return graph.snapshot_graph(_fleet(spark, base), work_path(spark, "graph-snapshot", digest))
+    return graph.snapshot_graph(_fleet(spark, base), fresh_path(spark, f"graph-snapshot-{digest}"))
 
 
 def competency_report(spark: SparkSession, base: str) -> DataFrame:

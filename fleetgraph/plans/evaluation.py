@@ -8,6 +8,8 @@ with the same id, found by an equi-join on ``(run_id, scenario_id)``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -428,10 +430,10 @@ def agent_totals(runs: DataFrame, scores: DataFrame | None = None) -> DataFrame:
 def score_agent_runs(runs: DataFrame, output: str) -> DataFrame:
     """Audit, fingerprint and score every run, store the results, and return the totals.
 
-    Writes under ``output``: ``audit``, ``locks`` (stored versus recomputed bank hash),
-    ``scores`` partitioned by run, ``comparison`` and ``totals`` stamped with the scoring time.
-    Partitions are overwritten per run, so rescoring a run replaces only its own results.
-    Runs with a fatal audit finding are rejected and get no figures; other runs still score.
+    Writes a new folder below ``output`` per scoring pass, holding ``audit``, ``locks``
+    (stored versus recomputed bank hash), ``scores``, ``comparison`` and ``totals`` (stamped
+    with the scoring time), each partitioned by run.  Runs with a fatal audit finding are
+    rejected and get no figures; other runs still score.
     """
     scored_at = F.current_timestamp()
     audit = run_audit(runs)
@@ -444,13 +446,12 @@ def score_agent_runs(runs: DataFrame, output: str) -> DataFrame:
             "comparison": agent_comparison(runs, scores),
             "totals": agent_totals(runs, scores).withColumn("scored_at", scored_at),
         }
+        folder = f"{output.rstrip('/')}/scored-{uuid.uuid4().hex[:16]}"
         for name, df in writes.items():
-            (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("run_id").parquet(f"{output}/{name}"))
+            df.write.partitionBy("run_id").parquet(f"{folder}/{name}")
     finally:
         scores.unpersist()
-    run_ids = runs.select("run_id")
-    totals = runs.sparkSession.read.parquet(f"{output}/totals").join(run_ids, "run_id", "left_semi")
+    totals = runs.sparkSession.read.parquet(f"{folder}/totals")
     return totals.select("run_id", "agent_type", "status", "points", "max_points", "percent")
 
 

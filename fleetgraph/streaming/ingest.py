@@ -12,10 +12,11 @@
    built from that bucket's previous version;
 5. appends the batch's first arrivals to the ledger, last.
 
-Every output of batch ``n`` is written to its own ``batch_id=n`` (or ``v=n``) folder in
-overwrite mode and every read of earlier state excludes batch ``n``.  Structured Streaming
-replays a failed batch with the same offsets, so a replay rewrites the same folders with the
-same rows: nothing is lost or counted twice.  The stream's checkpoint records which batches
+Every attempt at batch ``n`` writes its outputs to new folders ``batch_id=n/attempt=a`` and,
+last, a one-row commit record.  Readers see only committed attempts.  Structured Streaming
+replays a failed batch with the same offsets: a replay of a committed batch is skipped, and a
+half-written attempt stays invisible while a fresh attempt redoes the batch.  Nothing is lost
+or counted twice, and nothing written earlier is removed.  The stream's checkpoint records which batches
 are done, so a stopped ingest resumes where it left off.  Late and out-of-order events are
 never dropped; ordering by event time happens in the jobs that read these tables.
 """
@@ -25,6 +26,7 @@ from __future__ import annotations
 import hashlib
 import os
 import threading
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -50,7 +52,7 @@ _LOCKS_GUARD = threading.Lock()
 
 # Part of each ingest folder's name: a change to the tables' layout starts a new folder
 # instead of resuming over tables written in the old layout.
-LAYOUT_VERSION = "2"
+LAYOUT_VERSION = "3"
 
 
 def envelope_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -111,7 +113,7 @@ class FleetIngest:
         return self
 
     def _read(self, name: str) -> DataFrame | None:
-        """A table written by an earlier batch, or None before the first write."""
+        """Everything written to a table so far, committed or not; None before the first write."""
         try:
             return self.spark.read.parquet(self.path(name))
         except AnalysisException as exc:
@@ -119,39 +121,60 @@ class FleetIngest:
                 return None
             raise
 
-    def _earlier(self, name: str, batch_id: int, column: str = "batch_id") -> DataFrame | None:
-        df = self._read(name)
-        return None if df is None else df.where(F.col(column) < batch_id)
+    def _commits(self) -> DataFrame | None:
+        """One row per committed batch: its id and the attempt that committed it."""
+        c = self._read("commits")
+        return None if c is None else c.select("batch_id", "attempt")
 
-    def _write(self, df: DataFrame, name: str, batch_id: int, column: str = "batch_id",
+    def _visible(self, name: str, before: int | None = None) -> DataFrame | None:
+        """A table's rows from committed attempts only (optionally of batches before ``before``)."""
+        df, commits = self._read(name), self._commits()
+        if df is None or commits is None:
+            return None
+        if before is not None:
+            df, commits = df.where(F.col("batch_id") < before), commits.where(F.col("batch_id") < before)
+        return df.join(commits, ["batch_id", "attempt"], "left_semi")
+
+    def _write(self, df: DataFrame, name: str, batch_id: int, attempt: str,
                partition_by: str | None = None) -> None:
-        writer = df.write.mode("overwrite")
+        """Write one attempt's part of a table to its own new folder; nothing is replaced."""
+        writer = df.write
         if partition_by:
             writer = writer.partitionBy(partition_by)
-        writer.parquet(self.path(name, f"{column}={batch_id}"))
+        writer.parquet(self.path(name, f"batch_id={batch_id}", f"attempt={attempt}"))
 
     def _process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        commits = self._commits()
+        if commits is not None and not commits.where(F.col("batch_id") == batch_id).isEmpty():
+            return  # a replay of a batch that already committed
+        self._run_attempt(batch, batch_id, "a" + uuid.uuid4().hex[:16])
+
+    def _run_attempt(self, batch: DataFrame, batch_id: int, attempt: str, commit: bool = True) -> None:
+        """Process one batch into folders of its own and, last, record the commit."""
         first = F.min_by(F.struct(*[F.col(c) for c in batch.columns if c != "event_id"]), F.col("enqueued_at"))
         firsts = (batch.groupBy("event_id").agg(first.alias("f"), F.count("*").alias("copies"))
                   .select("event_id", "f.*", "copies")
                   .withColumn("event_date", F.to_date("event_time"))
                   .persist())
         try:
-            self._process(firsts, batch_id)
+            self._process(firsts, batch_id, attempt)
         finally:
             firsts.unpersist()
+        if commit:
+            (self.spark.range(1).select(F.current_timestamp().alias("committed_at"))
+             .write.parquet(self.path("commits", f"batch_id={batch_id}", f"attempt={attempt}")))
 
-    def _process(self, firsts: DataFrame, batch_id: int) -> None:
+    def _process(self, firsts: DataFrame, batch_id: int, attempt: str) -> None:
         # The distinct event dates of one batch: at most one per day the batch spans.
         dates = [r[0] for r in firsts.select("event_date").distinct().collect()]
-        earlier = self._earlier("ledger", batch_id)
+        earlier = self._visible("ledger", before=batch_id)
         if earlier is not None:
             in_dates = F.col("event_date").isin([d for d in dates if d is not None])
             if None in dates:
                 in_dates = in_dates | F.col("event_date").isNull()
             known = earlier.where(in_dates).select("event_id")
-            repeats = firsts.join(known.select("event_id"), "event_id", "left_semi")
-            new = firsts.join(known.select("event_id"), "event_id", "left_anti")
+            repeats = firsts.join(known, "event_id", "left_semi")
+            new = firsts.join(known, "event_id", "left_anti")
         else:
             repeats, new = None, firsts
         new = new.persist()
@@ -160,76 +183,84 @@ class FleetIngest:
             redeliveries = new.where(F.col("copies") > 1).select("event_id", (F.col("copies") - 1).alias("copies"))
             if repeats is not None:
                 redeliveries = redeliveries.unionByName(repeats.select("event_id", "copies"))
-            self._write(redeliveries, "redeliveries", batch_id)
+            self._write(redeliveries, "redeliveries", batch_id, attempt)
 
             envelopes = new.drop("copies", "event_date")
             c = classify(envelopes)
             self._write(c.where(F.col("outcome") == "rejected")
-                        .select(*envelopes.columns, "canonical_type", "reason"), "quarantine", batch_id)
+                        .select(*envelopes.columns, "canonical_type", "reason"), "quarantine", batch_id, attempt)
             accepted = c.where(F.col("outcome") == "accepted").drop("canonical_type", "outcome", "reason")
             for et in EVENT_TYPES:
-                self._write(typed_events(accepted, et, deduplicate=False), TABLE_NAMES[et], batch_id)
-            self._merge_state(batch_id)
+                self._write(typed_events(accepted, et, deduplicate=False), TABLE_NAMES[et], batch_id, attempt)
+            self._merge_state(batch_id, attempt)
             self._write(new.select("event_id", "event_date", "source", "enqueued_at", "event_time",
-                                   "event_type"), "ledger", batch_id, partition_by="event_date")
+                                   "event_type"), "ledger", batch_id, attempt, partition_by="event_date")
         finally:
             new.unpersist()
 
-    def _merge_state(self, batch_id: int) -> None:
-        """Merge this batch into the state tables, rewriting only the buckets it touches.
+    def _merge_state(self, batch_id: int, attempt: str) -> None:
+        """Merge this batch into the state tables, writing only the buckets it touches.
 
         A state table is split into ``state_buckets`` hash buckets of its key.  For each bucket
-        the batch touches, the bucket's latest earlier version is merged with the batch and
-        written as version ``batch_id``; other buckets keep their versions.
+        the batch touches, the bucket's latest committed version is merged with the batch and
+        written as this batch's version; other buckets keep their versions.
         """
-        faults = self.spark.read.parquet(self.path(TABLE_NAMES[FAULT], f"batch_id={batch_id}"))
-        loads = self.spark.read.parquet(self.path(TABLE_NAMES[LOAD_STATUS], f"batch_id={batch_id}"))
+        def this_batch(name: str) -> DataFrame:
+            return self.spark.read.parquet(self.path(name, f"batch_id={batch_id}", f"attempt={attempt}"))
+
         for name, delta, keys, merge in (
-                ("fault_state", state_jobs.fault_state(faults), state_jobs.FAULT_KEY, state_jobs.merge_fault_state),
-                ("load_state", state_jobs.load_state(loads), ["load_id"], state_jobs.merge_load_state)):
-            delta = delta.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(self.state_buckets)))
-            touched = [r[0] for r in delta.select("bucket").distinct().collect()]
+                ("fault_state", state_jobs.fault_state(this_batch(TABLE_NAMES[FAULT])), state_jobs.FAULT_KEY,
+                 state_jobs.merge_fault_state),
+                ("load_state", state_jobs.load_state(this_batch(TABLE_NAMES[LOAD_STATUS])), ["load_id"],
+                 state_jobs.merge_load_state)):
+            bucket = F.pmod(F.xxhash64(*keys), F.lit(self.state_buckets))
+            touched = [r[0] for r in delta.select(bucket.alias("b")).distinct().collect()]
             if not touched:
                 continue
             previous = self._current_state(name, before=batch_id, buckets=touched)
-            merged = delta.drop("bucket") if previous is None else merge(previous, delta.drop("bucket"))
-            merged = merged.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(self.state_buckets)))
-            merged.write.mode("overwrite").partitionBy("bucket").parquet(self.path(name, f"v={batch_id}"))
+            merged = delta if previous is None else merge(previous, delta)
+            self._write(merged.withColumn("bucket", bucket), name, batch_id, attempt, partition_by="bucket")
 
     def _current_state(self, name: str, before: int | None = None,
                        buckets: list[int] | None = None) -> DataFrame | None:
-        """Each bucket's latest version (optionally only versions before ``before``)."""
-        df = self._read(name)
+        """Each bucket's latest committed version (optionally of batches before ``before``)."""
+        df = self._visible(name, before=before)
         if df is None:
             return None
-        if before is not None:
-            df = df.where(F.col("v") < before)
         if buckets is not None:
             df = df.where(F.col("bucket").isin(buckets))
         # One row per bucket: at most ``state_buckets`` rows reach the driver.
-        latest = df.groupBy("bucket").agg(F.max("v").alias("v")).collect()
+        latest = df.groupBy("bucket").agg(F.max("batch_id").alias("v")).collect()
         if not latest:
             return None
         pick = None
         for r in latest:
-            cond = (F.col("bucket") == r["bucket"]) & (F.col("v") == r["v"])
+            cond = (F.col("bucket") == r["bucket"]) & (F.col("batch_id") == r["v"])
             pick = cond if pick is None else pick | cond
-        return df.where(pick).drop("bucket", "v")
+        return df.where(pick).drop("bucket", "batch_id", "attempt")
 
     # Reading the results.
 
+    def _table(self, name: str, schema: str | None = None) -> DataFrame:
+        df = self._visible(name)
+        if df is None:
+            if schema is None:
+                raise ValueError(f"nothing ingested yet into {name}")
+            return self.spark.createDataFrame([], schema)
+        return df.drop("batch_id", "attempt")
+
     def typed(self, event_type: str) -> DataFrame:
         """Accepted events of one type, each event id once."""
-        return self.spark.read.parquet(self.path(TABLE_NAMES[event_type])).drop("batch_id")
+        return self._table(TABLE_NAMES[event_type])
 
     def quarantine(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("quarantine")).drop("batch_id")
+        return self._table("quarantine")
 
     def ledger(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("ledger")).drop("batch_id")
+        return self._table("ledger")
 
     def redeliveries(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("redeliveries")).drop("batch_id")
+        return self._table("redeliveries", "event_id string, copies bigint")
 
     def outcomes(self) -> DataFrame:
         """Distinct event ids per canonical type and outcome."""

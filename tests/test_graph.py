@@ -85,13 +85,14 @@ def test_snapshot_stays_stale_until_refreshed(g, spark):
                       ("loads", "load_id"), ("maintenance_events", "maintenance_event_id"),
                       ("service_tickets", "service_ticket_id")):
         tables[name] = spark.createDataFrame([], f"{key} string")
-    path = tempfile.mkdtemp(prefix="snap-")
+    path = tempfile.mkdtemp(prefix="snap-") + "/one"
     first = {r.element: r.elements for r in graph.snapshot_graph(Fleet.from_frames(spark, **tables), path, rels).collect()}
     assert first["trucks"] == 4 and first["truck_home_terminal"] == 2
     tables["trucks"] = tables["trucks"].unionByName(spark.createDataFrame([("T5", "U5", "C")], TRUCKS))
     unchanged = {r.element: r.elements for r in graph.snapshot_sizes(spark, path, rels).collect()}
     assert unchanged == first
-    second = {r.element: r.elements for r in graph.snapshot_graph(Fleet.from_frames(spark, **tables), path, rels).collect()}
+    second = {r.element: r.elements for r in
+              graph.snapshot_graph(Fleet.from_frames(spark, **tables), path + "-two", rels).collect()}
     assert second["trucks"] == 5 and second["truck_home_terminal"] == 3
 
 

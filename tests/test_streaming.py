@@ -67,8 +67,9 @@ def test_replayed_batch_is_not_counted_twice(spark, landing):
     first = spark.read.parquet(f"{folder}/staging/{parts[0]}")
     second = spark.read.parquet(f"{folder}/staging/{parts[1]}")
     ingest._process_batch(first, 0)
+    ingest._run_attempt(second, 1, "acrashed", commit=False)   # stopped before its commit
     ingest._process_batch(second, 1)
-    ingest._process_batch(second, 1)
+    ingest._process_batch(second, 1)                            # a replay after the commit
     both = first.unionByName(second)
     assert ingest.ledger().count() == both.select("event_id").distinct().count()
     for et in EVENT_TYPES:
