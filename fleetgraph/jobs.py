@@ -337,7 +337,8 @@ def event_range_violations(spark: SparkSession, base: str) -> DataFrame:
 
 
 def telemetry_windows(spark: SparkSession, base: str) -> DataFrame:
-    return telemetry.telemetry_windows(_ingest(spark, base).typed(TELEMETRY))
+    """From the stream: merged from the partial aggregates each micro-batch wrote."""
+    return _ingest(spark, base).telemetry_windows()
 
 
 def trip_fuel(spark: SparkSession, base: str) -> DataFrame:
@@ -376,4 +377,5 @@ def late_arrival_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def trucks_reporting_per_hour_approx(spark: SparkSession, base: str) -> DataFrame:
-    return telemetry.trucks_reporting_per_hour(_ingest(spark, base).typed(TELEMETRY))
+    """From the stream: merged from the HyperLogLog sketches each micro-batch wrote."""
+    return _ingest(spark, base).trucks_per_hour()

@@ -7,10 +7,12 @@
    partitioned by batch and event date, so only the dates present in the batch are read);
 3. writes the accepted envelopes as five typed tables and the rejected ones, with a reason,
    to a quarantine table;
-4. merges the batch into the current-state tables (latest fault per truck and code, latest
+4. writes mergeable partials: per-truck hourly window aggregates and per-hour HyperLogLog
+   sketches of truck ids;
+5. merges the batch into the current-state tables (latest fault per truck and code, latest
    status per load): only the hash buckets of keys the batch touches get a new version,
    built from that bucket's previous version;
-5. appends the batch's first arrivals to the ledger, last.
+6. appends the batch's first arrivals to the ledger and records the commit, last.
 
 Every attempt at batch ``n`` writes its outputs to new folders ``batch_id=n/attempt=a`` and,
 last, a one-row commit record.  Readers see only committed attempts.  Structured Streaming
@@ -34,12 +36,14 @@ from pyspark.sql import functions as F
 
 from fleetgraph.session import work_path
 from fleetgraph.streaming import state as state_jobs
+from fleetgraph.streaming import telemetry as telemetry_jobs
 from fleetgraph.streaming.envelopes import (
     ENVELOPE_SCHEMA,
     EVENT_TYPES,
     FAULT,
     LOAD_STATUS,
     TABLE_NAMES,
+    TELEMETRY,
     classify,
     typed_events,
 )
@@ -52,7 +56,7 @@ _LOCKS_GUARD = threading.Lock()
 
 # Part of each ingest folder's name: a change to the tables' layout starts a new folder
 # instead of resuming over tables written in the old layout.
-LAYOUT_VERSION = "3"
+LAYOUT_VERSION = "4"
 
 
 def envelope_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -193,6 +197,10 @@ class FleetIngest:
             for et in EVENT_TYPES:
                 self._write(typed_events(accepted, et, deduplicate=False), TABLE_NAMES[et], batch_id, attempt)
             self._merge_state(batch_id, attempt)
+            readings = self.spark.read.parquet(
+                self.path(TABLE_NAMES[TELEMETRY], f"batch_id={batch_id}", f"attempt={attempt}"))
+            self._write(telemetry_jobs.window_partials(readings), "telemetry_window_partials", batch_id, attempt)
+            self._write(telemetry_jobs.hourly_truck_sketches(readings), "truck_hour_sketches", batch_id, attempt)
             self._write(new.select("event_id", "event_date", "source", "enqueued_at", "event_time",
                                    "event_type"), "ledger", batch_id, attempt, partition_by="event_date")
         finally:
@@ -272,6 +280,14 @@ class FleetIngest:
                                             F.lit("rejected").alias("outcome"))
         return accepted.unionByName(rejected).groupBy("event_type", "outcome").agg(F.count("*").alias("events"))
 
+    def telemetry_windows(self) -> DataFrame:
+        """Hourly per-truck telemetry roll-up, merged from each batch's partial aggregates."""
+        return telemetry_jobs.merge_window_partials(self._table("telemetry_window_partials"))
+
+    def trucks_per_hour(self) -> DataFrame:
+        """Estimated distinct trucks per hour, merged from each batch's HyperLogLog sketches."""
+        return telemetry_jobs.trucks_per_hour_from_sketches(self._table("truck_hour_sketches"))
+
     def active_faults(self) -> DataFrame:
         """The current-faults table: keys whose latest event sets the fault."""
         return state_jobs.active_from_state(self._current_state("fault_state"))

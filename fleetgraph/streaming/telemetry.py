@@ -31,6 +31,45 @@ def telemetry_windows(telemetry: DataFrame, size_seconds: int = 3600, slide_seco
                       "avg_speed_mph", F.col("miles").cast("bigint").alias("miles"))
 
 
+def window_partials(telemetry: DataFrame, size_seconds: int = 3600) -> DataFrame:
+    """Mergeable partial aggregates per truck and tumbling window.
+
+    Partials from disjoint sets of events (such as successive micro-batches of exactly-once
+    events) combine with :func:`merge_window_partials` into the same result as
+    :func:`telemetry_windows` over all events.
+    """
+    w = F.window("event_time", f"{int(size_seconds)} seconds")
+    return (telemetry.groupBy("truck_id", w.alias("w"))
+            .agg(F.count("*").alias("readings"), F.sum("speed_mph").alias("speed_sum"),
+                 F.count("speed_mph").alias("speed_n"), F.min("odometer_miles").alias("odo_min"),
+                 F.max("odometer_miles").alias("odo_max"))
+            .select("truck_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                    "readings", "speed_sum", "speed_n", "odo_min", "odo_max"))
+
+
+def merge_window_partials(partials: DataFrame, size_seconds: int = 3600) -> DataFrame:
+    """The windows roll-up from partial aggregates."""
+    return (partials.groupBy("truck_id", "window_start", "window_end")
+            .agg(F.sum("readings").alias("readings"), F.sum("speed_sum").alias("s"), F.sum("speed_n").alias("n"),
+                 F.min("odo_min").alias("lo"), F.max("odo_max").alias("hi"))
+            .select("truck_id", "window_start", "window_end", F.col("readings").cast("bigint").alias("readings"),
+                    F.lit(size_seconds // READING_SECONDS).cast("bigint").alias("expected_readings"),
+                    F.try_divide(F.col("s"), F.col("n")).alias("avg_speed_mph"),
+                    (F.col("hi") - F.col("lo")).cast("bigint").alias("miles")))
+
+
+def hourly_truck_sketches(telemetry: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """One HyperLogLog sketch of truck ids per UTC hour; sketches of any batches merge."""
+    return (telemetry.groupBy(F.date_trunc("hour", F.col("event_time")).alias("hour_start"))
+            .agg(F.hll_sketch_agg("truck_id", lg_config_k).alias("sketch")))
+
+
+def trucks_per_hour_from_sketches(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct trucks per hour from merged sketches."""
+    return (sketches.groupBy("hour_start")
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("trucks")))
+
+
 def trip_fuel(telemetry: DataFrame, trucks: DataFrame) -> DataFrame:
     """Gallons burned per (trip, truck): falls in fuel level times the truck's tank size.
 

@@ -57,3 +57,19 @@ def rows_of_duck(con, sql: str) -> tuple[list[str], list[tuple]]:
 def diff(a: list[tuple], b: list[tuple]) -> tuple[Counter, Counter]:
     ca, cb = Counter(map(repr, a)), Counter(map(repr, b))
     return ca - cb, cb - ca
+
+
+# Jobs whose result is an estimate: relative tolerance on their last column, keyed by the rest.
+APPROXIMATE = {"trucks_reporting_per_hour_approx": 0.05}
+
+
+def matches(name: str, got: list[tuple], expected: list[tuple]) -> tuple[bool, object]:
+    """Multiset equality, or for an estimating job, equal keys and values within tolerance."""
+    if name in APPROXIMATE:
+        tol = APPROXIMATE[name]
+        a = {r[:-1]: r[-1] for r in got}
+        b = {r[:-1]: r[-1] for r in expected}
+        bad = [k for k in b if k not in a or abs(a[k] - b[k]) > tol * abs(b[k])]
+        return set(a) == set(b) and not bad, bad[:3]
+    extra, missing = diff(got, expected)
+    return not extra and not missing, (list(extra)[:3], list(missing)[:3])

@@ -6,7 +6,7 @@ import pytest
 
 from fleetgraph import jobs
 from fleetgraph.plans.reference_sql import reference_sql
-from tests.compare import diff, duck, rows_of_duck, rows_of_spark
+from tests.compare import duck, matches, rows_of_duck, rows_of_spark
 
 SQL = reference_sql()
 
@@ -21,5 +21,5 @@ def test_matches_reference(spark, con, sf_small, name):
     df = getattr(jobs, name)(spark, sf_small)
     cols, expected = rows_of_duck(con, SQL[name])
     assert df.columns == cols
-    extra, missing = diff(rows_of_spark(df), expected)
-    assert not extra and not missing, (list(extra)[:3], list(missing)[:3])
+    ok, detail = matches(name, rows_of_spark(df), expected)
+    assert ok, detail

@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fleetgraph.streaming import monitor, state
-from fleetgraph.streaming.envelopes import EVENT_TYPES, FAULT, LOAD_STATUS, typed_events
+from fleetgraph.streaming import monitor, state, telemetry
+from fleetgraph.streaming.envelopes import EVENT_TYPES, FAULT, LOAD_STATUS, TELEMETRY, typed_events
 from fleetgraph.streaming.ingest import FleetIngest
 from tests.compare import diff, rows_of_spark
 
@@ -54,6 +54,12 @@ def test_stream_with_restart_equals_batch(spark, landing):
     same(state.active_faults(typed_events(raw, FAULT)), ingest.active_faults())
     same(state.load_status(typed_events(raw, LOAD_STATUS)), ingest.load_status())
     same(monitor.late_arrival_report(raw), monitor.delivery_report(ingest.first_arrivals()))
+    same(telemetry.telemetry_windows(typed_events(raw, TELEMETRY)), ingest.telemetry_windows())
+    exact = {r.hour_start: r.trucks for r in
+             telemetry.trucks_reporting_per_hour(typed_events(raw, TELEMETRY), exact=True).collect()}
+    approx = {r.hour_start: r.trucks for r in ingest.trucks_per_hour().collect()}
+    assert set(approx) == set(exact)
+    assert all(abs(approx[h] - exact[h]) <= 0.05 * exact[h] for h in exact)
 
     # A third run with nothing new changes nothing.
     again = FleetIngest(spark, f"{folder}/inbox", target, max_files_per_trigger=1).run()
