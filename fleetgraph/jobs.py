@@ -153,8 +153,9 @@ def on_time_delivery_rate(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fleet_mpg(spark: SparkSession, base: str) -> DataFrame:
+    """Fuel from the ingest's exactly-once telemetry table."""
     g = _fleet(spark, base)
-    fuel = telemetry.trip_fuel(typed_events(g.fleet_events, TELEMETRY), g.trucks)
+    fuel = telemetry.trip_fuel(_ingest(spark, base).typed(TELEMETRY), g.trucks)
     return questions.fleet_mpg(g, fuel)
 
 
@@ -236,7 +237,7 @@ def competency_report(spark: SparkSession, base: str) -> DataFrame:
 
 def truck_telemetry_series(spark: SparkSession, base: str) -> DataFrame:
     g = _fleet(spark, base)
-    readings = typed_events(g.fleet_events, TELEMETRY)
+    readings = _ingest(spark, base).typed(TELEMETRY)
     return graph.bind_timeseries(g, "trucks", readings, "truck_id", "event_time",
                                  ["latitude", "longitude", "speed_mph", "fuel_pct", "odometer_miles"])
 
@@ -342,8 +343,9 @@ def telemetry_windows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def trip_fuel(spark: SparkSession, base: str) -> DataFrame:
+    """From the ingest's exactly-once telemetry table."""
     g = _fleet(spark, base)
-    return telemetry.trip_fuel(typed_events(g.fleet_events, TELEMETRY), g.trucks)
+    return telemetry.trip_fuel(_ingest(spark, base).typed(TELEMETRY), g.trucks)
 
 
 def active_faults(spark: SparkSession, base: str) -> DataFrame:
