@@ -28,7 +28,6 @@ from fleetgraph.streaming.envelopes import (
     GEOFENCE,
     LOAD_STATUS,
     TELEMETRY,
-    typed_events,
 )
 from fleetgraph.streaming.ingest import FleetIngest
 
@@ -48,10 +47,6 @@ def _runs(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/agent_runs.parquet")
 
 
-def _events(spark: SparkSession, base: str, event_type: str) -> DataFrame:
-    return typed_events(_fleet(spark, base).fleet_events, event_type)
-
-
 # Competency queries.
 
 def total_nodes(spark: SparkSession, base: str) -> DataFrame:

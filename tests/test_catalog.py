@@ -1,4 +1,4 @@
-"""Schema catalog parsing and derivation on schema documents written here."""
+"""Schema catalog parsing and derivation on a schema document made up for the tests."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Duty periods and hours-of-service clocks on duty logs written here."""
+"""Duty periods and hours-of-service clocks on duty logs made up for the tests."""
 
 from __future__ import annotations
 
