@@ -99,3 +99,20 @@ def test_snapshot_stays_stale_until_refreshed(g, spark):
 def test_relationship_keys():
     r = Relationship("x", "trips", "truck_id", "trucks")
     assert (r.source_key, r.target_key) == ("trip_id", "truck_id")
+
+
+def test_junction_edges_with_composite_keys(spark):
+    # A depot keyed by (region, depot_no) and a shift table carrying both columns.
+    depots = spark.createDataFrame([("N", 1), ("N", 2), ("S", 1)], "region string, depot_no int")
+    drivers = spark.createDataFrame([("D1",), ("D2",)], "driver_id string")
+    shifts = spark.createDataFrame([("s1", "D1", "N", 1), ("s2", "D1", "N", 1), ("s3", "D2", "S", 1),
+                                    ("s4", "D2", "S", 9), ("s5", "D9", "N", 2)],
+                                   "shift_id string, driver_id string, region string, depot_no int")
+    g = Fleet.from_frames(spark, depots=depots, drivers=drivers, shifts=shifts)
+    edges = {(r.src, (r.dst.region, r.dst.depot_no)): r.shifts for r in graph.junction_edges(
+        g, "shifts", "driver_id", "drivers", ["region", "depot_no"], "depots", count_as="shifts",
+        dst_keys=["region", "depot_no"], context_key="shift_id").collect()}
+    assert edges == {("D1", ("N", 1)): 2, ("D2", ("S", 1)): 1}
+    with pytest.raises(ValueError):
+        graph.junction_edges(g, "shifts", "driver_id", "drivers", ["region"], "depots",
+                             dst_keys=["region", "depot_no"], context_key="shift_id")
