@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,21 +11,25 @@ from fleetgraph.plans.competency import COMPETENCY_QUERIES
 from fleetgraph.sources.tables import Fleet
 
 
-def competency_report(g: Fleet, output: str | None = None) -> DataFrame:
+def competency_report(g: Fleet, output: str | None = None, parallelism: int = 4) -> DataFrame:
     """Status, row count and output columns of each competency query, in query order.
 
     A query passes when it completes, zero rows included; a failure is reported and the
     others still run.  With ``output`` the report is appended there with its run time.
     """
     spark = g.spark
-    rows = []
-    for query_id, _name, fn in COMPETENCY_QUERIES:
+
+    def run(query_id, fn):
         try:
             df = fn(g)
-            n = df.count()
-            rows.append((query_id, "passed", n, ", ".join(df.columns)))
+            return (query_id, "passed", df.count(), ", ".join(df.columns))
         except Exception as exc:
-            rows.append((query_id, "failed", None, f"{type(exc).__name__}"))
+            return (query_id, "failed", None, f"{type(exc).__name__}")
+
+    # The eleven counts are independent Spark jobs; a few threads let the scheduler run them
+    # side by side.  Results keep query order.
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        rows = list(pool.map(lambda q: run(q[0], q[2]), COMPETENCY_QUERIES))
     report = spark.createDataFrame(rows, "query_id string, status string, row_count bigint, columns string")
     report = report.withColumn("columns", F.when(F.col("status") == "passed", F.col("columns")))
     if output:
