@@ -392,20 +392,30 @@ def scenario_lock_check(runs: DataFrame) -> DataFrame:
     return r.select("run_id", "stored", "computed", status.alias("lock_status"))
 
 
-def check_against_bank(runs: DataFrame, bank: DataFrame, override: bool = False) -> DataFrame:
+def raw_file_fingerprint(spark, path: str) -> DataFrame:
+    """SHA-256 of a bank file's bytes, as ``(path, raw_sha256)``."""
+    return (spark.read.format("binaryFile").load(path)
+            .select("path", F.sha2(F.col("content"), 256).alias("raw_sha256")))
+
+
+def check_against_bank(runs: DataFrame, bank: DataFrame, override: bool = False,
+                       raw_sha256: str | None = None) -> DataFrame:
     """Check each run's stored hash against a supplied bank instead of its embedded one.
 
     ``bank`` holds the supplied scenarios in order (a ``position`` column and the scenario
-    fields).  lock_status: verified when the stored hash equals the supplied bank's
-    fingerprint, no_stored_hash when the run has none, overridden when ``override`` is set,
-    mismatch otherwise.
+    fields); ``raw_sha256`` may give the hash of the bank file's bytes.  lock_status:
+    verified when the stored hash equals the supplied bank's canonical fingerprint or its raw
+    file hash, no_stored_hash when the run has none, overridden when ``override`` is set,
+    mismatch otherwise.  The supplied bank is folded to one row before it meets the runs.
     """
     ordered = bank.select(F.array_sort(F.collect_list(F.struct("position", F.struct(*SCENARIO_FIELDS).alias("s"))))
                           .alias("entries"))
     supplied = ordered.select(F.sha2(bank_json(F.transform("entries", lambda e: e["s"])), 256).alias("computed"))
     r = runs.select("run_id", F.lower(F.trim("scenarios_sha256")).alias("stored")).crossJoin(supplied)
+    raw = F.lit(raw_sha256.strip().lower() if raw_sha256 else None).cast("string")
     status = (F.when(F.col("stored").isNull() | (F.col("stored") == ""), F.lit("no_stored_hash"))
-              .when(F.col("stored") == F.col("computed"), F.lit("verified"))
+              .when((F.col("stored") == F.col("computed")) | F.coalesce(F.col("stored") == raw, F.lit(False)),
+                    F.lit("verified"))
               .when(F.lit(override), F.lit("overridden"))
               .otherwise(F.lit("mismatch")))
     return r.select("run_id", "stored", "computed", status.alias("lock_status"))

@@ -262,3 +262,15 @@ def test_read_scenarios_and_run_files(spark, tmp_path):
     assert runs.first().run_id.endswith("run1.json")
     s = ev.response_scores(runs).where("agent_type = 'naked'").first()
     assert (s.total_score, s.max_score) == (3, 3) or (s.total_score, s.max_score) == (2, 3)
+
+
+def test_raw_file_hash_also_verifies(spark, tmp_path):
+    text = '[ {"scenario_id": "A"} ]\n'
+    (tmp_path / "bank.json").write_text(text)
+    raw = ev.raw_file_fingerprint(spark, str(tmp_path / "bank.json")).first().raw_sha256
+    assert raw == hashlib.sha256(text.encode()).hexdigest()
+    runs = runs_df(spark, [dict(run_id="r", scenarios=None, sha=raw, per_question=[question("A")])])
+    supplied = spark.createDataFrame([dict(position=0, **scenario("A"))],
+                                     "position int, " + ev.SCENARIO_SCHEMA[len("struct<"):-1].replace(": ", " "))
+    assert ev.check_against_bank(runs, supplied).first().lock_status == "mismatch"
+    assert ev.check_against_bank(runs, supplied, raw_sha256=raw).first().lock_status == "verified"
