@@ -53,8 +53,8 @@ def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
-def fit(rows: list[np.ndarray], labels: np.ndarray, n_terms: int = 512, factors: int = 4, least_texts: int = 8,
-        steps: int = 300, rate: float = 0.05, penalty: float = 2e-4, seed: int = 0) -> FactorizationMachine:
+def fit(rows: list[np.ndarray], labels: np.ndarray, n_terms: int = 1024, factors: int = 4, least_texts: int = 4,
+        steps: int = 300, rate: float = 0.05, penalty: float = 2e-5, seed: int = 0) -> FactorizationMachine:
     """Fit by full-gradient Adam on the ``n_terms`` buckets that differ most between the labels.
 
     ``rows`` holds the distinct buckets of each text; repeated texts count once.
