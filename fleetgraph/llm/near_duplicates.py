@@ -32,8 +32,6 @@ from fleetgraph.session import fresh_path
 
 #: Longs in the small sketch of a whole set, with which most pairs are ruled out before their sets meet.
 SKETCH_LONGS = 16
-#: Rounds that pair each set of a bucket with one other, before all open pairs are taken.
-STAR_ROUNDS = 3
 
 
 @dataclass(frozen=True)
@@ -173,11 +171,10 @@ def _verified(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
             .select("a", "b"))
 
 
-def _star_pairs(open_buckets: DataFrame, turn: int) -> DataFrame:
-    """Each set of a bucket with one set of another component, the same one for all."""
-    members = Window.partitionBy("key")
-    rank = F.struct(F.xxhash64("component_id", F.lit(turn)).alias("rank"), "component_id", "set_id")
-    return (open_buckets.withColumn("hub", F.min(rank).over(members)).filter("hub.component_id <> component_id")
+def _star_pairs(buckets: DataFrame) -> DataFrame:
+    """Each set of a bucket with the same one of its members."""
+    rank = F.struct(F.xxhash64("set_id").alias("rank"), "set_id")
+    return (buckets.withColumn("hub", F.min(rank).over(Window.partitionBy("key"))).filter("hub.set_id <> set_id")
             .select(F.col("set_id").alias("one"), F.col("hub.set_id").alias("two")))
 
 
@@ -194,23 +191,24 @@ def _all_pairs(open_buckets: DataFrame, shingles: DataFrame, percent: int) -> Da
 
 
 def _set_components(buckets: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
-    """Components of the sets that share a bucket: star rounds first, then all open pairs."""
-    members = Window.partitionBy("key")
-    nodes = shingles.select(F.col("set_id").alias("node"))
-    groups = nodes.select("node", F.col("node").alias("component_id"))
-    tried = links = nodes.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
-    for turn in range(STAR_ROUNDS + 1):
-        open_buckets = (buckets.join(groups.withColumnRenamed("node", "set_id"), "set_id")
-                        .withColumn("low", F.min("component_id").over(members))
-                        .withColumn("high", F.max("component_id").over(members)).filter("low < high"))
-        pairs = _star_pairs(open_buckets, turn) if turn < STAR_ROUNDS else _all_pairs(open_buckets, shingles, percent)
+    """Components of the sets that share a bucket.
+
+    A first round verifies each set against one member of its buckets, which connects most of a
+    dense group; the second takes every pair that is still open.
+    """
+    def links(pairs: DataFrame) -> DataFrame:
         pairs = pairs.select(F.least("one", "two").alias("a"), F.greatest("one", "two").alias("b")).distinct()
-        pairs = _store(pairs.join(tried, ["a", "b"], "left_anti"), "near-duplicate-pairs")
-        found = _store(_verified(pairs, shingles, percent), "near-duplicate-links")
-        tried, links = tried.unionByName(pairs), links.unionByName(found)
-        if not found.isEmpty():
-            groups = connected_components(nodes, links)
-    return groups
+        return _store(_verified(pairs, shingles, percent), "near-duplicate-links")
+
+    stars = links(_star_pairs(buckets))
+    groups = connected_components(stars)
+    members = Window.partitionBy("key")
+    open_buckets = (buckets.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+                    .withColumn("component_id", F.coalesce("component_id", "set_id"))
+                    .withColumn("low", F.min("component_id").over(members))
+                    .withColumn("high", F.max("component_id").over(members)).filter("low < high"))
+    rest = links(_all_pairs(open_buckets, shingles, percent))
+    return groups if rest.isEmpty() else connected_components(stars.unionByName(rest))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, jaccard_percent: int = 80) -> DataFrame:
