@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgraph.llm.byte_bpe import byte_letters
-from fleetgraph.llm.words import text_slices
+from fleetgraph.llm.words import fold_ascii, text_slices
 
 WORD_END = "</w>"
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|"
@@ -174,7 +174,7 @@ def count_tokens(df: DataFrame, vocabulary: str, text: str = "text", tokens: str
             for first, offsets, data in text_slices(batch.column(place)):
                 if len(counts) > REMEMBERED:
                     counts.clear()
-                raw = data.tobytes()
+                raw = fold_ascii(data.tobytes())
                 chunks = [raw[a:b].split() for a, b in zip(offsets, offsets[1:])]
                 scan = np.cumsum([0, *(counts[c] for words in chunks for c in words)])
                 bounds = scan[np.cumsum([0, *map(len, chunks)])]

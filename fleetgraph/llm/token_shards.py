@@ -27,13 +27,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgraph.llm.byte_bpe import Numbers, gather
-from fleetgraph.llm.words import mix, text_slices
+from fleetgraph.llm.words import fold_ascii, mix, text_slices
 
 SHARD_IDS = 1 << 21
 #: Bits of a level for each key that reaches it.
 ROOM = 2
 #: Words that a worker remembers before it starts afresh.
-REMEMBERED = 600_000
+REMEMBERED = 1_000_000
 MARK = "\x00"
 
 SHARD = ("part int, first_id long, n_ids long, first_key long, last_key long, id_bytes int, ids binary, "
@@ -179,7 +179,7 @@ def write_shards(docs: DataFrame, vocabulary: str, path: str, end_id: int | None
 
         for batch in batches:
             for first, offsets, data in text_slices(batch["text"]):
-                ids, sizes = encoder.encode(offsets, data.tobytes())
+                ids, sizes = encoder.encode(offsets, fold_ascii(data.tobytes()))
                 ids = np.insert(ids, np.repeat(np.cumsum(sizes), len(tail)), tail * len(sizes)).astype(kind)
                 sizes = sizes + len(tail)
                 keys = batch["doc_id"].slice(first, len(sizes)).to_numpy(zero_copy_only=False)

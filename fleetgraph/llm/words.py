@@ -80,6 +80,14 @@ def text_slices(column: pa.Array | pa.ChunkedArray,
         first = last
 
 
+def fold_ascii(data: bytes) -> bytes:
+    """Lower-case A-Z where a tokenizer that composes and lower-cases gives the same tokens.
+
+    That is so unless a combining mark may follow a letter or a special string may arise.
+    """
+    return data if b"<|" in data or b"\xcc" in data else data.lower()
+
+
 @dataclass
 class Words:
     """Words of several texts: text i has the words bounds[i]:bounds[i + 1]."""
