@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetgraph.ontology import ENTITY_KEYS
 from fleetgraph.operators import graph
-from fleetgraph.plans import competency, evaluation, questions, reports
+from fleetgraph.plans import catalog, competency, evaluation, questions, reports
 from fleetgraph.session import apply_defaults, fresh_path, work_path
 from fleetgraph.sources import ingest
 from fleetgraph.sources.tables import Fleet
@@ -376,3 +376,39 @@ def late_arrival_report(spark: SparkSession, base: str) -> DataFrame:
 def trucks_reporting_per_hour_approx(spark: SparkSession, base: str) -> DataFrame:
     """From the stream: merged from the HyperLogLog sketches each micro-batch wrote."""
     return _ingest(spark, base).trucks_per_hour()
+
+
+# Schema catalog.
+
+def _catalog(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """Fields and entities of every version of every schema document in ``text_files``."""
+    files = spark.read.parquet(f"{base.rstrip('/')}/text_files.parquet").where("kind = 'schema'")
+    parsed = catalog.parse_documents(files.selectExpr("file_name AS doc_id", "content AS text"))
+    return catalog.extract_spec_fields(parsed), catalog.spec_entities(parsed)
+
+
+def extract_spec_fields(spark: SparkSession, base: str) -> DataFrame:
+    return _catalog(spark, base)[0]
+
+
+def normalize_types(spark: SparkSession, base: str) -> DataFrame:
+    return catalog.normalize_types(_catalog(spark, base)[0])
+
+
+def derive_entities(spark: SparkSession, base: str) -> DataFrame:
+    return catalog.derive_entities(*_catalog(spark, base), prefix="fleet")
+
+
+def derive_relationships(spark: SparkSession, base: str) -> DataFrame:
+    fields, entities = _catalog(spark, base)
+    return catalog.derive_relationships(fields, entities, catalog.derive_entities(fields, entities, prefix="fleet"))
+
+
+def audit_catalog(spark: SparkSession, base: str) -> DataFrame:
+    fields, entities = _catalog(spark, base)
+    derived = catalog.derive_entities(fields, entities, prefix="fleet")
+    return catalog.audit_catalog(fields, entities, derived, catalog.derive_relationships(fields, entities, derived))
+
+
+def summarize_catalog(spark: SparkSession, base: str) -> DataFrame:
+    return catalog.summarize_catalog(*_catalog(spark, base))

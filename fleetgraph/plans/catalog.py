@@ -1,15 +1,12 @@
 """Schema catalog: fields, entities and relationships parsed from Markdown schema documents.
 
 Input is a corpus ``docs(doc_id, text)``.  Each document declares a title (the first ``#``
-heading in its first 20 lines) and entities: a ``### Name`` heading of one capitalised
-identifier, an optional description, then a pipe table with ``Field``, ``Type`` and
-``Description`` columns.  A type cell may carry ``(PK)`` and ``(FK → Target)`` marks; the
-arrow may be written ``→``, ``->``, ``-->`` or ``=>`` and the marks ignore case.
-
-Documents are split into lines with their position; a window over each document assigns
-every line to the entity heading above it.  A document's lines stay in one task, which is the
-unit that must be read in order; the corpus itself spreads over the cluster.  Parse a corpus
-once with :func:`parse_documents` and derive entities and fields from the result.
+heading in its first 20 lines) and entities: a ``###`` heading of one capitalised identifier,
+an optional description, then a pipe table with ``Field``, ``Type`` and ``Description``
+columns.  A type cell may carry ``(PK)`` and ``(FK → Target)`` marks, in any letter case and with
+any of the arrows in ``ARROWS``.
+
+A document is parsed inside its own row with array functions, so parsing needs no shuffle.
 """
 
 from __future__ import annotations
@@ -19,12 +16,11 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-TITLE = r"^\s*#\s+(.+?)\s*$"
-ENTITY_HEADING = r"^\s*###\s+([A-Z][A-Za-z0-9_]*)\s*$"
-TABLE_ROW = r"^\s*\|(.+)\|\s*$"
-SEPARATOR_ROW = r"^\s*\|[\s\-:|]+\|\s*$"
-FOREIGN_KEY = r"(?i)\(\s*FK\s*(?:→|->|-->|=>)\s*([A-Z][A-Za-z0-9_]*)\s*\)"
-PRIMARY_KEY = r"(?i)\(\s*PK\s*\)"
+from fleetgraph.session import checkpoint_root
+
+IDENTIFIER = "^[A-Z][A-Za-z0-9_]*$"
+TITLE_LINES = 20
+ARROWS = ("-->", "->", "=>", "→")
 
 # Declared type (lower-cased first word) to value type; anything else is String.
 VALUE_TYPES = {
@@ -63,10 +59,9 @@ def _override(mapping: Mapping[str, str], key: Column) -> Column:
 
 
 def snake_case(c: Column) -> Column:
-    """``DriverHOSLog`` to ``driver_hos_log``: acronyms stay whole."""
-    s = F.regexp_replace(c, r"(?<=[a-z0-9])([A-Z])", "_$1")
-    s = F.regexp_replace(s, r"(?<=[A-Z])([A-Z][a-z])", "_$1")
-    return F.lower(s)
+    """``DriverHOSLog`` to ``driver_hos_log``: an acronym is one word."""
+    acronym, word = "[A-Z]+(?![a-z])[a-z0-9]*", "[A-Z]?[a-z0-9]+"
+    return F.lower(F.array_join(F.regexp_extract_all(c, F.lit(f"{acronym}|{word}"), F.lit(0)), "_"))
 
 
 def plural(c: Column) -> Column:
@@ -76,70 +71,90 @@ def plural(c: Column) -> Column:
             .otherwise(F.concat(c, F.lit("s"))))
 
 
-def _cells(line: Column) -> Column:
-    inner = F.regexp_replace(F.trim(line), r"^\|+|\|+$", "")
-    return F.transform(F.split(inner, r"\|"), lambda x: F.trim(x))
+def _after(text: Column, start: str) -> Column:
+    """What follows ``start`` at the beginning of a text, trimmed; NULL if it begins otherwise."""
+    return F.when(text.startswith(start), F.trim(F.substring(text, F.lit(len(start) + 1), F.length(text))))
+
+
+def _entity_name(line: Column) -> Column:
+    """The entity that a heading declares, or NULL."""
+    name = _after(line, "###")
+    return F.when(name.rlike(IDENTIFIER), name)
+
+
+def _in_table(line: Column) -> Column:
+    return line.startswith("|") & line.endswith("|") & (F.length(line) > 2)
+
+
+def _cells(row: Column) -> Column:
+    return F.transform(F.split(F.substring(row, F.lit(2), F.length(row) - 2), "[|]"), lambda x: F.trim(x))
+
+
+def _from(array: Column, start: Column | int) -> Column:
+    """The array without what lies before ``start`` (1-based)."""
+    return F.slice(array, F.lit(start) if isinstance(start, int) else start, F.greatest(F.size(array), F.lit(1)))
+
+
+def _before_first(array: Column, flags: Column, flag: bool) -> Column:
+    """The array up to, and without, the first element that has the flag."""
+    at = F.array_position(flags, flag)
+    return F.when(at > 0, F.slice(array, F.lit(1), (at - 1).cast("int"))).otherwise(array)
+
+
+def _field(header: Column, row: Column) -> Column:
+    """One declared field: cells by header name, marks from the brackets in the type cell."""
+    cells = _cells(row)
+
+    def cell(name: str) -> Column:
+        at = F.array_position(header, name).cast("int")
+        return F.when(at > 0, F.coalesce(F.get(cells, at - 1), F.lit(""))).otherwise(F.lit(""))
+
+    declared = cell("Type")
+    parts = F.split(declared, "[(]")
+    marks = F.transform(F.filter(_from(parts, 2), lambda x: x.contains(")")), lambda x: F.trim(F.substring_index(x, ")", 1)))
+
+    def target(mark: Column) -> Column:
+        link = F.when(F.upper(mark).startswith("FK"), F.trim(F.substring(mark, F.lit(3), F.length(mark))))
+        name = F.coalesce(*(_after(link, arrow) for arrow in ARROWS))
+        return F.when(name.rlike(IDENTIFIER), name)
+
+    plain = F.trim(F.get(parts, F.lit(0)))
+    return F.struct(
+        cell("Field").alias("name"), F.when(plain != "", plain).otherwise(declared).alias("raw_type"),
+        cell("Description").alias("description"), F.exists(marks, lambda m: F.upper(m) == "PK").alias("is_key"),
+        F.get(F.filter(F.transform(marks, target), lambda t: t.isNotNull()), F.lit(0)).alias("fk_target"))
 
 
 def parse_documents(docs: DataFrame) -> DataFrame:
-    """One row per entity section of each document, with its description and field rows.
+    """One row per declared entity of each document, with its description and fields.
 
-    One window pass over each document's lines assigns every line to the entity heading above
-    it and numbers runs of table rows; one aggregate per section gathers its lines; the first
-    table of the section is then read with array functions inside the row.
+    An entity's part of the document runs to the next entity heading.  Its first table declares
+    the fields; an entity without one has none.  A NULL text declares nothing.  The result is
+    checkpointed, because every catalog job reads it several times.
     """
-    lines = docs.select("doc_id", F.posexplode(F.split(F.col("text"), r"\r?\n")).alias("pos", "line"))
-    w = Window.partitionBy("doc_id").orderBy("pos")
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy("doc_id")
-    head = F.regexp_extract("line", ENTITY_HEADING, 1)
-    is_row = F.col("line").rlike(TABLE_ROW)
-    title = F.when((F.col("pos") < 20) & F.col("line").rlike(TITLE), F.struct("pos", F.regexp_extract("line", TITLE, 1).alias("t")))
-    lines = (lines.withColumn("head", F.when(head != "", head))
-             .withColumn("is_row", is_row)
-             .withColumn("title", F.min(title).over(whole)["t"])
-             .withColumn("section", F.last(F.when(F.col("head").isNotNull(), F.col("pos")), ignorenulls=True).over(upto))
-             .withColumn("run", F.sum(F.when(F.col("is_row") & ~F.coalesce(F.lag("is_row").over(w), F.lit(False)), 1)
-                                      .otherwise(0)).over(upto)))
-    sections = (lines.where(F.col("section").isNotNull())
-                .groupBy("doc_id", "section")
-                .agg(F.first("title").alias("title"),
-                     F.first(F.when(F.col("pos") == F.col("section"), F.col("head")), ignorenulls=True).alias("entity"),
-                     F.array_sort(F.collect_list(F.when(F.col("pos") > F.col("section"),
-                                                        F.struct("pos", "line", "is_row", "run")))).alias("body")))
-    rows = F.filter("body", lambda x: x["is_row"])
-    first_row = F.get(rows, 0)
-    table_pos = first_row["pos"]
-    desc = F.filter("body", lambda x: (table_pos.isNull() | (x["pos"] < table_pos))
-                    & (F.trim(x["line"]) != "") & ~F.trim(x["line"]).startswith("#")
-                    & ~F.trim(x["line"]).startswith("---"))
-    table = F.filter(rows, lambda x: (x["run"] == first_row["run"]) & (x["pos"] > table_pos)
-                     & ~((x["pos"] == table_pos + 1) & x["line"].rlike(SEPARATOR_ROW)))
-    header = _cells(first_row["line"])
-
-    def cell(cells: Column, name: str) -> Column:
-        i = F.array_position(header, name)
-        return F.when((i > 0) & (i <= F.size(cells)), F.element_at(cells, i.cast("int"))).otherwise(F.lit(""))
-
-    def field(x: Column) -> Column:
-        cells = _cells(x["line"])
-        raw_type = cell(cells, "Type")
-        core = F.trim(F.split(raw_type, r"\(", 2).getItem(0))
-        return F.struct(cell(cells, "Field").alias("name"),
-                        F.when(core != "", core).otherwise(raw_type).alias("raw_type"),
-                        cell(cells, "Description").alias("description"),
-                        raw_type.rlike(PRIMARY_KEY).alias("is_key"),
-                        F.nullif(F.regexp_extract(raw_type, FOREIGN_KEY, 1), F.lit("")).alias("fk_target"))
-
-    fields = F.filter(F.transform(table, field), lambda f: f["name"] != "")
-    order = Window.partitionBy("doc_id").orderBy("section")
-    return sections.select(
-        "doc_id", F.coalesce("title", F.lit("")).alias("title"),
-        F.row_number().over(order).alias("entity_position"), "entity",
-        F.trim(F.array_join(F.transform(desc, lambda x: F.trim(x["line"])), " ")).alias("description"),
-        F.when(first_row.isNotNull(), fields).otherwise(F.array().cast(
-            "array<struct<name:string,raw_type:string,description:string,is_key:boolean,fk_target:string>>"))
-        .alias("fields"))
+    checkpoint_root(docs.sparkSession)
+    lines = F.transform(F.split("text", "\n"), lambda x: F.btrim(x, F.lit(" \t\r")))
+    heads = F.filter(F.transform("lines", lambda x, i: F.when(_entity_name(x).isNotNull(), i + 1)), lambda i: i.isNotNull())
+    titles = F.filter(F.transform(F.slice("lines", 1, TITLE_LINES), lambda x: F.when(~x.startswith("##"), _after(x, "#"))),
+                      lambda t: t != "")
+    end = F.coalesce(F.get("heads", F.col("place") + 1), F.size("lines") + 1)
+    parts = (docs.select("doc_id", lines.alias("lines")).withColumn("heads", heads)
+             .select("doc_id", "lines", "heads", F.coalesce(F.get(titles, F.lit(0)), F.lit("")).alias("title"),
+                     F.posexplode("heads").alias("place", "head"))
+             .select("doc_id", "title", (F.col("place") + 1).alias("entity_position"),
+                     _entity_name(F.get("lines", F.col("head") - 1)).alias("entity"),
+                     F.slice("lines", F.col("head") + 1, end - F.col("head") - 1).alias("body")))
+    intro = _before_first(F.col("body"), F.transform("body", _in_table), True)
+    prose = F.filter(intro, lambda x: (x != "") & ~x.startswith("#") & ~x.startswith("---"))
+    rest = _from(F.col("body"), F.size(intro) + 1)
+    parts = parts.select("doc_id", "title", "entity_position", "entity", F.array_join(prose, " ").alias("description"),
+                         _before_first(rest, F.transform(rest, _in_table), False).alias("table"))
+    ruled = F.translate(F.get("table", F.lit(1)), "|-: ", "") == ""
+    rows = _from(F.col("table"), F.when(ruled, F.lit(3)).otherwise(F.lit(2)))
+    header = _cells(F.get("table", F.lit(0)))
+    fields = F.filter(F.transform(rows, lambda row: _field(F.col("header"), row)), lambda f: f["name"] != "")
+    return parts.withColumn("header", header).select(
+        "doc_id", "title", "entity_position", "entity", "description", fields.alias("fields")).checkpoint()
 
 
 def spec_entities(parsed: DataFrame) -> DataFrame:
@@ -157,7 +172,7 @@ def extract_spec_fields(parsed: DataFrame) -> DataFrame:
 
 def normalize_types(fields: DataFrame) -> DataFrame:
     """Adds value type, SQL type and the Spark type of a typed table for each field."""
-    word = F.regexp_replace(F.split(F.lower(F.trim("raw_type")), r"\s+").getItem(0), r"[ ,;]+$", "")
+    word = F.regexp_extract(F.lower("raw_type"), r"[^\s,;]+", 0)
     value_type = _lookup(VALUE_TYPES, word, "String")
     return (fields.withColumn("value_type", value_type)
             .withColumn("sql_type", _lookup(SQL_TYPES, F.col("value_type"), "STRING"))
