@@ -95,10 +95,10 @@ CRITIC_MARKER = "__critic_verdict__="
 
 
 def extract_verdict(text: Column) -> Column:
-    """The verdict written after the first critic marker in free text: yes, no, unclear or NULL."""
-    after = F.regexp_extract(text, r"__critic_verdict__=\s*([A-Za-z]+)", 1)
-    v = F.lower(after)
-    return F.when(v.isin("yes", "no", "unclear"), v)
+    """The verdict that is the rest of the first critic marker's line: yes, no, unclear or NULL."""
+    after = F.get(F.split(text, CRITIC_MARKER, 2), F.lit(1))
+    verdict = F.lower(F.btrim(F.substring_index(after, "\n", 1), F.lit(" \t\r")))
+    return F.when(verdict.isin("yes", "no", "unclear"), verdict)
 
 
 def normalize_text(c: Column) -> Column:
@@ -441,8 +441,8 @@ def score_agent_runs(runs: DataFrame, output: str) -> DataFrame:
     """Audit, fingerprint and score every run, store the results, and return the totals.
 
     Writes a new folder below ``output`` per scoring pass, holding ``audit``, ``locks``
-    (stored versus recomputed bank hash), ``scores``, ``comparison`` and ``totals`` (stamped
-    with the scoring time), each partitioned by run.  Runs with a fatal audit finding are
+    (stored versus recomputed bank hash), ``scores``, partitioned by run, ``comparison`` and
+    ``totals`` (stamped with the scoring time).  Runs with a fatal audit finding are
     rejected and get no figures; other runs still score.
     """
     scored_at = F.current_timestamp()
@@ -458,7 +458,8 @@ def score_agent_runs(runs: DataFrame, output: str) -> DataFrame:
         }
         folder = f"{output.rstrip('/')}/scored-{uuid.uuid4().hex[:16]}"
         for name, df in writes.items():
-            df.write.partitionBy("run_id").parquet(f"{folder}/{name}")
+            writer = df.repartition("run_id").write.partitionBy("run_id") if name == "scores" else df.write
+            writer.parquet(f"{folder}/{name}")
     finally:
         scores.unpersist()
     totals = runs.sparkSession.read.parquet(f"{folder}/totals")

@@ -39,35 +39,35 @@ def _hours(a: Column, b: Column) -> Column:
 def hos_clocks(intervals: DataFrame, as_of: Column) -> DataFrame:
     """Hours used and left per driver at ``as_of`` under the five hours-of-service rules.
 
-    Only the trailing 8 days matter: periods are clipped to ``[as_of - 8 days, as_of]`` (the
-    open one ends at ``as_of``).  Adjacent rest periods (off duty, sleeper berth) merge into
-    one rest; a rest of 10 hours starts a new shift and one of 34 hours restarts the cycle.
-    Within the current shift: driving hours (11 allowed), elapsed time since the shift began
-    (14 allowed) and driving since the last pause of 30 minutes or more (8 allowed).  The cycle
-    counts on-duty hours since the last restart within the 8 days (70 allowed).  A rest still
-    running at ``as_of`` ends the shift (10 hours) or the cycle (34 hours).  A shift that began
-    more than 8 days ago is reported from the window edge.
+    All periods up to ``as_of`` count; the open one ends there.  Adjacent rest periods (off duty,
+    sleeper berth) merge into one rest; a rest of 10 hours starts a new shift and one of 34 hours
+    restarts the cycle.  Within the current shift: driving hours (11 allowed), elapsed time since
+    the shift began (14 allowed) and driving since the last pause (8 allowed); adjacent periods
+    without driving are one pause if they last 30 minutes together.  The cycle counts the on-duty
+    hours since the last restart that lie in the trailing 8 days (70 allowed).  A rest still
+    running at ``as_of`` ends the shift (10 hours) or the cycle (34 hours).
 
-    Rest runs are numbered with the day-bucketed neighbour operator and a running total
-    partitioned by driver and day; everything else is per-driver aggregates (the end of the
-    last 10-hour rest, the last 34-hour rest, the last pause) joined back to the periods.  A
-    driver with a large share of all periods still spreads over many tasks.
+    Runs of rest and of pauses are numbered with the day-bucketed neighbour operator and running
+    totals partitioned by driver and day; everything else is per-driver aggregates joined back to
+    the periods.
     """
     edge = as_of - F.expr(f"INTERVAL {CYCLE_DAYS} DAYS")
-    start = F.greatest(F.col("start_time"), edge)
     end = F.least(F.coalesce(F.col("end_time"), as_of), as_of)
     status = F.lower(F.trim("duty_status"))
-    p = (intervals.where((F.col("start_time") <= as_of) & (F.coalesce(F.col("end_time"), as_of) > edge))
-         .select("driver_id", "event_id", "duty_status", start.alias("start_time"), end.alias("end_time"))
+    p = (intervals.where(F.col("start_time") <= as_of)
+         .select("driver_id", "event_id", "duty_status", "start_time", end.alias("end_time"))
          .withColumn("rest", F.coalesce(status.isin(*REST), F.lit(False)))
          .withColumn("driving", F.coalesce(status == "driving", F.lit(False)))
-         .withColumn("dur", _hours(F.col("start_time"), F.col("end_time"))))
+         .withColumn("dur", _hours(F.col("start_time"), F.col("end_time")))
+         .withColumn("recent", F.greatest(_hours(F.greatest(F.col("start_time"), edge), F.col("end_time")), F.lit(0.0))))
     keys, order = ["driver_id"], ["start_time", "event_id"]
 
     # Runs of rest and of work: a run starts where the rest flag changes.
-    p = with_neighbour(p, keys, order, ["rest"])
+    p = with_neighbour(p, keys, order, ["rest", "driving"])
     p = running_total(p, keys, order, F.when(~F.col("prev_exists") | (F.col("rest") != F.col("prev_rest")), 1),
                       "run")
+    p = running_total(p, keys, order, F.when(~F.col("prev_exists") | (F.col("driving") != F.col("prev_driving")), 1),
+                      "spell")
     # Every later step reads the numbered periods several times: cut the lineage once, to the
     # shared checkpoint folder, instead of recomputing the decode and the windows per read.
     checkpoint_root(p.sparkSession)
@@ -81,8 +81,9 @@ def hos_clocks(intervals: DataFrame, as_of: Column) -> DataFrame:
         F.max(F.when(F.col("rest") & (F.col("run_hours") >= SHIFT_RESET_REST_H), F.col("run_end"))).alias("shift_from"),
         F.max(F.when(F.col("rest") & (F.col("run_hours") >= CYCLE_RESET_REST_H), F.col("run_end"))).alias("cycle_from"),
         F.max_by(F.when(F.col("rest"), F.col("run_hours")).otherwise(0.0), F.col("run_last")).alias("resting"))
-    pauses = (p.where(~F.col("driving") & (F.col("dur") >= BREAK_MIN_H)).groupBy("driver_id")
-              .agg(F.max("end_time").alias("pause_from")))
+    pauses = (p.where(~F.col("driving")).groupBy("driver_id", "spell")
+              .agg(F.sum("dur").alias("hours"), F.max("end_time").alias("end"))
+              .where(F.col("hours") >= BREAK_MIN_H).groupBy("driver_id").agg(F.max("end").alias("pause_from")))
     status_now = p.groupBy("driver_id").agg(F.max_by("duty_status", last).alias("current_status"))
     p = p.join(marks, "driver_id").join(pauses, "driver_id", "left").join(status_now, "driver_id")
     work = ~F.col("rest")
@@ -92,7 +93,7 @@ def hos_clocks(intervals: DataFrame, as_of: Column) -> DataFrame:
     agg = p.groupBy("driver_id", "current_status", "resting").agg(
         F.sum(F.when(in_shift & F.col("driving"), F.col("dur")).otherwise(0.0)).alias("driving_hours_used"),
         F.min(F.when(in_shift, F.col("start_time"))).alias("shift_start"),
-        F.sum(F.when(in_cycle, F.col("dur")).otherwise(0.0)).alias("cycle_hours_used"),
+        F.sum(F.when(in_cycle, F.col("recent")).otherwise(0.0)).alias("cycle_hours_used"),
         F.sum(F.when(in_shift & F.col("driving") & after_pause, F.col("dur")).otherwise(0.0))
         .alias("driving_since_break_hours"))
     shift_over = F.col("resting") >= SHIFT_RESET_REST_H

@@ -74,15 +74,24 @@ def canonical_type(c: str | Column = "event_type") -> Column:
 
 
 def is_json_object(c: str | Column = "body") -> Column:
-    """True when the text parses as a JSON object; NULL and malformed text give False."""
+    """True when the text is one JSON object; NULL, malformed text and text after it give False."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(F.json_object_keys(col).isNotNull(), F.lit(False))
+    closed = F.btrim(col, F.lit(" \t\r\n")).endswith("}")
+    return F.coalesce(closed & F.json_object_keys(col).isNotNull(), F.lit(False))
 
 
 def parse_body(event_type: str, body: str | Column = "body") -> Column:
-    """The typed body struct of one event type."""
+    """The body struct of one event type; whole numbers are still decimals, see ``body_field``."""
     col = F.col(body) if isinstance(body, str) else body
-    return F.from_json(col, BODY_SCHEMAS[event_type])
+    return F.from_json(col, BODY_SCHEMAS[event_type].replace("bigint", "decimal(38,6)"))
+
+
+def body_field(event_type: str, name: str, struct: str = "b") -> Column:
+    """A field of a parsed body in its declared type: ``12.0`` is the whole number 12, ``12.5`` is none."""
+    value = F.col(f"{struct}.{name}")
+    if f"{name} bigint" in BODY_SCHEMAS[event_type]:
+        value = F.when(value == F.floor(value), value.try_cast("bigint"))
+    return value.alias(name)
 
 
 def body_columns(event_type: str) -> list[str]:
@@ -117,7 +126,7 @@ def typed_events(raw: DataFrame, event_type: str, deduplicate: bool = True) -> D
           .where(F.col(f"b.{subject}").isNotNull()))
     if deduplicate:
         df = first_arrivals(df)
-    cols = [F.col(f"b.{c}").alias(c) for c in body_columns(event_type)]
+    cols = [body_field(event_type, c) for c in body_columns(event_type)]
     out = df.select("event_id", "event_time", "enqueued_at", "source", *cols)
     if event_type == LOAD_STATUS:
         out = out.withColumn("estimated_arrival",

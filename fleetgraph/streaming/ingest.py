@@ -26,7 +26,6 @@ never dropped; ordering by event time happens in the jobs that read these tables
 from __future__ import annotations
 
 import hashlib
-import os
 import threading
 import uuid
 
@@ -49,6 +48,8 @@ from fleetgraph.streaming.envelopes import (
 )
 
 STATE_TABLES = ("fault_state", "load_state")
+#: Hash buckets of each state table.  Tables written with another number need a new layout version.
+STATE_BUCKETS = 64
 
 # One lock per target folder: two threads of one process never run the same ingest at once.
 _RUN_LOCKS: dict[str, threading.Lock] = {}
@@ -56,7 +57,7 @@ _LOCKS_GUARD = threading.Lock()
 
 # Part of each ingest folder's name: a change to the tables' layout starts a new folder
 # instead of resuming over tables written in the old layout.
-LAYOUT_VERSION = "4"
+LAYOUT_VERSION = "5"
 
 
 def envelope_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -64,10 +65,10 @@ def envelope_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     reader = spark.readStream.schema(ENVELOPE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" not in local and os.path.isfile(local):
-        folder, name = os.path.split(local)
-        return reader.option("pathGlobFilter", name).parquet(folder)
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    if store.exists(location) and store.getFileStatus(location).isFile():
+        return reader.option("pathGlobFilter", location.getName()).parquet(location.getParent().toString())
     return reader.parquet(path)
 
 
@@ -79,9 +80,8 @@ class FleetIngest:
     """
 
     def __init__(self, spark: SparkSession, source: str, target: str,
-                 max_files_per_trigger: int | None = None, state_buckets: int = 64):
+                 max_files_per_trigger: int | None = None):
         self.spark = spark
-        self.state_buckets = state_buckets
         self.source = source
         self.target = target.rstrip("/")
         self.max_files_per_trigger = max_files_per_trigger
@@ -184,9 +184,10 @@ class FleetIngest:
         new = new.persist()
         try:
             # Redeliveries: copies beyond the first, within this batch or of earlier arrivals.
-            redeliveries = new.where(F.col("copies") > 1).select("event_id", (F.col("copies") - 1).alias("copies"))
+            redeliveries = new.where(F.col("copies") > 1).select(
+                "event_id", (F.col("copies") - 1).alias("copies"), "enqueued_at")
             if repeats is not None:
-                redeliveries = redeliveries.unionByName(repeats.select("event_id", "copies"))
+                redeliveries = redeliveries.unionByName(repeats.select("event_id", "copies", "enqueued_at"))
             self._write(redeliveries, "redeliveries", batch_id, attempt)
 
             envelopes = new.drop("copies", "event_date")
@@ -209,7 +210,7 @@ class FleetIngest:
     def _merge_state(self, batch_id: int, attempt: str) -> None:
         """Merge this batch into the state tables, writing only the buckets it touches.
 
-        A state table is split into ``state_buckets`` hash buckets of its key.  For each bucket
+        A state table is split into ``STATE_BUCKETS`` hash buckets of its key.  For each bucket
         the batch touches, the bucket's latest committed version is merged with the batch and
         written as this batch's version; other buckets keep their versions.
         """
@@ -221,7 +222,7 @@ class FleetIngest:
                  state_jobs.merge_fault_state),
                 ("load_state", state_jobs.load_state(this_batch(TABLE_NAMES[LOAD_STATUS])), ["load_id"],
                  state_jobs.merge_load_state)):
-            bucket = F.pmod(F.xxhash64(*keys), F.lit(self.state_buckets))
+            bucket = F.pmod(F.xxhash64(*keys), F.lit(STATE_BUCKETS))
             touched = [r[0] for r in delta.select(bucket.alias("b")).distinct().collect()]
             if not touched:
                 continue
@@ -237,7 +238,7 @@ class FleetIngest:
             return None
         if buckets is not None:
             df = df.where(F.col("bucket").isin(buckets))
-        # One row per bucket: at most ``state_buckets`` rows reach the driver.
+        # One row per bucket: at most ``STATE_BUCKETS`` rows reach the driver.
         latest = df.groupBy("bucket").agg(F.max("batch_id").alias("v")).collect()
         if not latest:
             return None
@@ -257,9 +258,17 @@ class FleetIngest:
             return self.spark.createDataFrame([], schema)
         return df.drop("batch_id", "attempt")
 
+    def _earliest(self, df: DataFrame) -> DataFrame:
+        """Rows with the arrival time of their event's earliest copy, whichever batch brought it."""
+        copies = self.redeliveries().groupBy("event_id").agg(F.min("enqueued_at").alias("copy_at"),
+                                                             F.sum("copies").alias("redelivered"))
+        return (df.join(copies, "event_id", "left")
+                .withColumn("enqueued_at", F.least("enqueued_at", "copy_at")).drop("copy_at"))
+
     def typed(self, event_type: str) -> DataFrame:
-        """Accepted events of one type, each event id once."""
-        return self._table(TABLE_NAMES[event_type])
+        """Accepted events of one type, each event id once, at its earliest arrival."""
+        table = self._table(TABLE_NAMES[event_type])
+        return self._earliest(table).select(table.columns)
 
     def quarantine(self) -> DataFrame:
         return self._table("quarantine")
@@ -268,7 +277,7 @@ class FleetIngest:
         return self._table("ledger")
 
     def redeliveries(self) -> DataFrame:
-        return self._table("redeliveries", "event_id string, copies bigint")
+        return self._table("redeliveries", "event_id string, copies bigint, enqueued_at timestamp")
 
     def outcomes(self) -> DataFrame:
         """Distinct event ids per canonical type and outcome."""
@@ -290,14 +299,19 @@ class FleetIngest:
 
     def active_faults(self) -> DataFrame:
         """The current-faults table: keys whose latest event sets the fault."""
-        return state_jobs.active_from_state(self._current_state("fault_state"))
+        state = self._current_state("fault_state")
+        if state is None:
+            state = state_jobs.fault_state(self.typed(FAULT).limit(0))
+        return state_jobs.active_from_state(state)
 
     def load_status(self) -> DataFrame:
         """The current-status table: one row per load."""
-        return state_jobs.load_status_from_state(self._current_state("load_state"))
+        state = self._current_state("load_state")
+        if state is None:
+            state = state_jobs.load_state(self.typed(LOAD_STATUS).limit(0))
+        return state_jobs.load_status_from_state(state)
 
     def first_arrivals(self) -> DataFrame:
-        """Every event id once, at its first arrival, with how many later copies arrived."""
-        extra = self.redeliveries().groupBy("event_id").agg(F.sum("copies").alias("redelivered"))
-        return (self.ledger().join(extra, "event_id", "left")
+        """Every event id once, at its earliest arrival, with how many copies arrived."""
+        return (self._earliest(self.ledger())
                 .withColumn("copies", F.coalesce("redelivered", F.lit(0)) + 1).drop("redelivered"))

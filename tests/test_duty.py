@@ -59,3 +59,16 @@ def test_clock_ignores_events_after_as_of(spark):
     periods = duty_intervals(spark.createDataFrame(rows, EVENTS))
     d = hos_clocks(periods, utc_instant("2026-03-10T00:00:00Z")).where(F.col("driver_id") == "D").first()
     assert d.driving_hours_used == pytest.approx(4.0) and d.breaches == []
+
+
+def test_adjacent_pauses_are_one_break_and_long_shifts_count_in_full(spark):
+    rows = [ev("P", 1, "2026-03-09 10:00", "driving"), ev("P", 2, "2026-03-09 16:00", "on_duty_not_driving"),
+            ev("P", 3, "2026-03-09 16:20", "off_duty"), ev("P", 4, "2026-03-09 16:40", "driving"),
+            ev("L", 1, "2026-02-28 00:00", "on_duty_not_driving"), ev("L", 2, "2026-03-09 23:00", "driving")]
+    periods = duty_intervals(spark.createDataFrame(rows, EVENTS))
+    out = {r.driver_id: r for r in hos_clocks(periods, utc_instant("2026-03-10T00:00:00Z")).collect()}
+    assert out["P"].driving_since_break_hours == pytest.approx(7 + 1 / 3)
+    assert "break_30m" not in out["P"].breaches
+    assert out["L"].shift_start == datetime(2026, 2, 28)
+    assert out["L"].window_hours_used == pytest.approx(240)
+    assert out["L"].cycle_hours_used == pytest.approx(192)

@@ -225,9 +225,9 @@ def test_structure_dimensions(spark):
 
 def test_extract_verdict_after_marker(spark):
     from pyspark.sql import functions as F
-    df = spark.createDataFrame([("reasoning ... __critic_verdict__= YES and more",), ("__critic_verdict__=maybe",),
-                                ("no marker",), ("a __critic_verdict__=no b __critic_verdict__=yes",)], "t string")
-    assert [r[0] for r in df.select(ev.extract_verdict(F.col("t"))).collect()] == ["yes", None, None, "no"]
+    df = spark.createDataFrame([("reasoning ... __critic_verdict__= YES \nand more",), ("__critic_verdict__=yes, mostly",),
+                                ("no marker",), ("__critic_verdict__=\nyes",), ("__critic_verdict__=no\n__critic_verdict__=yes",)], "t string")
+    assert [r[0] for r in df.select(ev.extract_verdict(F.col("t"))).collect()] == ["yes", None, None, None, "no"]
 
 
 def test_supplied_bank_check(spark):
