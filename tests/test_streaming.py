@@ -100,3 +100,8 @@ def test_late_redelivery_in_a_later_batch_is_dropped(spark):
     assert ingest.redeliveries().agg(F.sum("copies")).first()[0] == 1
     status = ingest.load_status().first()
     assert status["events"] == 1 and status["current_status"] == "assigned"
+
+    # An earlier copy that lands last sets the arrival time; without fault events there are no faults.
+    ingest._process_batch(b0.withColumn("enqueued_at", F.col("enqueued_at") - F.expr("INTERVAL 1 SECOND")), 2)
+    same(b0.select(F.col("event_time").alias("enqueued_at")), ingest.typed(LOAD_STATUS).select("enqueued_at"))
+    assert ingest.active_faults().count() == 0
