@@ -35,16 +35,33 @@ ROOM = 2
 #: Words that a worker remembers before it starts afresh.
 REMEMBERED = 1_000_000
 MARK = "\x00"
+LETTERS = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
+#: Punctuation that neither opens a contraction or special string nor composes with a mark after it.
+STOPS = np.isin(np.arange(256), list(b".,;:!?)]}*#$%&/-"))
 
 SHARD = ("part int, first_id long, n_ids long, first_key long, last_key long, id_bytes int, ids binary, "
          "levels array<int>, bits binary, prints binary, starts binary, sizes binary")
 
 
+def part_stops(offsets: np.ndarray, data: bytes) -> tuple[np.ndarray, bytes]:
+    """Put a space between a letter and the stop after it, so that a word is one run with and without it.
+
+    Letters are those of ASCII and Latin-1; after others the stop stays where it is.
+    """
+    raw = np.frombuffer(data, np.uint8)
+    stops = np.flatnonzero(STOPS[raw[1:]]) + 1
+    last = raw[stops - 1]
+    accented = (raw[np.maximum(stops - 2, 0)] == 0xC3) & (last >= 0x80) & (last != 0x97) & (last != 0xB7)
+    stops = stops[LETTERS[last] | accented]
+    return offsets + np.searchsorted(stops, offsets), np.insert(raw, stops, 0x20).tobytes()
+
+
 class LibraryEncoder:
     """Ids of whole texts by the tokenizers library, for a vocabulary that drops white space.
 
-    Such a vocabulary encodes each run of text between ASCII white space by itself.  New runs are
-    handed to the library together, set apart by a mark whose id is known.
+    Such a vocabulary encodes each run of text between ASCII white space by itself, and a word
+    apart from the stop that follows it.  New runs are handed to the library together, set apart
+    by a mark whose id is known.
     """
 
     def __init__(self, spec: str):
@@ -83,6 +100,7 @@ class LibraryEncoder:
         """Ids of all texts and the number of ids of each."""
         if len(self.runs) > REMEMBERED:
             self.forget()
+        offsets, data = part_stops(offsets, data)
         cut = [data[a:b].split() for a, b in zip(offsets, offsets[1:])]
         number = self.runs.__getitem__
         used = np.array([number(run) for runs in cut for run in runs], np.int64)
@@ -155,7 +173,8 @@ def _shard(part: int, first_id: int, keys: np.ndarray, sizes: np.ndarray, ids: n
 def write_shards(docs: DataFrame, vocabulary: str, path: str, end_id: int | None = None) -> None:
     """Encode ``docs`` (``doc_id``, ``text``) and write the ids to ``path`` in ascending key order.
 
-    ``vocabulary`` is the JSON file, on the driver, of a BPE tokenizer that drops white space;
+    ``vocabulary`` is the JSON file, on the driver, of a BPE tokenizer that drops white space and
+    parts words from punctuation;
     ``end_id`` is appended to each document.  A NULL or empty text has no ids but that one.  Rows
     that repeat a key are all kept, side by side.  Rows without a key cannot be looked up and
     raise an error.
