@@ -22,6 +22,8 @@ from fleetgraph.session import checkpoint_root
 
 #: Blocks of each source.
 BLOCKS = 1 << 14
+#: Most sources whose budgets are sent to every executor; more are joined by a shuffle.
+BROADCAST_SOURCES = 100_000
 
 
 def word_count(text: str = "text") -> Column:
@@ -100,6 +102,8 @@ def mix_sources(docs: DataFrame, most_passes: float = 2.0, target_entropy: float
             .agg(F.max(F.when(F.col("spent") <= F.col("budget"), F.col("turn"))).alias("end")))
     more = (turn(block, F.col("full") + 1) <= F.col("end")) & (word_count() > 0)
     readings = F.col("full") + F.coalesce(more, F.lit(False)).cast("int")
-    return (docs.join(ends, F.expr("source <=> of"))
+    # One row per source, as the driver has just counted: texts need no shuffle to meet them.
+    small = F.broadcast(ends) if len(totals) <= BROADCAST_SOURCES else ends
+    return (docs.join(small, F.expr("source <=> of"))
             .withColumn("pass", F.explode(F.when(readings > 0, F.sequence(F.lit(1), readings))))
             .withColumn("turn", turn(block, F.col("pass"))).drop("of", "full", "end"))
