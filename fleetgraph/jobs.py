@@ -267,6 +267,10 @@ def agent_comparison(spark: SparkSession, base: str) -> DataFrame:
     return evaluation.agent_comparison(_runs(spark, base))
 
 
+def shared_scorecard(spark: SparkSession, base: str) -> DataFrame:
+    return evaluation.shared_scorecard(_runs(spark, base))
+
+
 def scenario_bank_rows(spark: SparkSession, base: str) -> DataFrame:
     return evaluation.scenario_bank_rows(_runs(spark, base))
 

@@ -437,6 +437,35 @@ def agent_totals(runs: DataFrame, scores: DataFrame | None = None) -> DataFrame:
                     points.alias("points"), max_points.alias("max_points"), percent.alias("percent"))
 
 
+def shared_scorecard(runs: DataFrame) -> DataFrame:
+    """Points and wins of both agents over the scenarios that both answered.
+
+    One row per run, scope and agent: scope ``domain`` for each question domain (NULL is one of
+    its own), scope ``run`` for the whole run.  An empty or ``<empty>`` answer is none.
+    """
+    answer = F.regexp_replace("answer", r"(?U)^\s+|\s+$", "")
+    answered = agent_responses(runs).where(~answer.isin("", "<empty>")).select("run_id", "position", "agent_type")
+    scores = response_scores(runs).join(answered, ["run_id", "position", "agent_type"])
+
+    def of(agent: str) -> Column:
+        return F.max(F.when(F.col("agent_type") == agent, F.struct("total_score", "max_score"))).alias(agent)
+
+    shared = (scores.groupBy("run_id", "scenario_id").agg(*map(of, AGENTS)).dropna(subset=AGENTS)
+              .join(first_scenarios(runs).select("run_id", "scenario_id", "domain"), ["run_id", "scenario_id"]))
+    scopes = F.array(F.struct(F.lit("domain").alias("scope"), "domain"),
+                     F.struct(F.lit("run").alias("scope"), F.lit(None).cast("string").alias("domain")))
+    sides = F.array(*[F.struct(F.lit(a).alias("agent_type"), F.col(a).alias("own"), F.col(b).alias("other"))
+                      for a, b in (AGENTS, AGENTS[::-1])])
+    own, other = F.col("own.total_score"), F.col("other.total_score")
+    totals = (shared.select("run_id", *AGENTS, F.inline(scopes)).select("run_id", "scope", "domain", F.inline(sides))
+              .groupBy("run_id", "scope", "domain", "agent_type")
+              .agg(F.count("*").alias("scenarios"), F.count_if(own > other).alias("wins"),
+                   F.count_if(own == other).alias("ties"), F.sum("own.total_score").alias("points"),
+                   F.sum("own.max_score").alias("max_points")))
+    percent = F.when(F.col("max_points") > 0, F.bround(F.lit(100.0) * F.col("points") / F.col("max_points"), 0))
+    return totals.withColumn("percent", percent.cast("bigint"))
+
+
 def score_agent_runs(runs: DataFrame, output: str) -> DataFrame:
     """Audit, fingerprint and score every run, store the results, and return the totals.
 

@@ -91,13 +91,6 @@ def _capabilities(codes: Column, rule: str) -> Column:
     return F.array_sort(F.array_distinct(expanded))
 
 
-def _subsets(arr: str) -> Column:
-    """Every subset of a small sorted array, each kept sorted."""
-    return F.expr(
-        f"transform(sequence(0, cast(pow(2, size({arr})) as int) - 1), "
-        f"m -> filter({arr}, (x, i) -> ((m >> i) & 1) = 1))")
-
-
 def eligible_drivers(g: Fleet, rule: str = "both_h") -> DataFrame:
     """For each hazmat load, the number of distinct drivers who may haul it.
 
@@ -105,10 +98,9 @@ def eligible_drivers(g: Fleet, rule: str = "both_h") -> DataFrame:
     driver holds every required code, where a held X counts as H, N and X and a required X is
     also met by H with N.
 
-    No load is paired with any driver.  Drivers are grouped by the set of codes they satisfy;
-    each such set is expanded to its subsets (a code set has a handful of members), giving
-    for every code set the number of drivers satisfying it.  Each load then looks up its own
-    required set with an equi-join.
+    No load is paired with any driver.  Drivers are grouped by the set of codes they satisfy,
+    and loads by the set they require.  A required set meets the driver sets that hold its first
+    code, and those that hold the rest too are counted.  Each load then looks up its own set.
     """
     if rule not in ("both_h", "all_required"):
         raise ValueError(f"unknown rule {rule!r}")
@@ -116,8 +108,6 @@ def eligible_drivers(g: Fleet, rule: str = "both_h") -> DataFrame:
         "driver_id", _capabilities(F.coalesce(code_list("cdl_endorsements"),
                                               F.array().cast("array<string>")), rule).alias("caps"))
     per_set = drivers.groupBy("caps").agg(F.count_distinct("driver_id").alias("n"))
-    counts = (per_set.select(F.explode(_subsets("caps")).alias("need"), "n")
-              .groupBy("need").agg(F.sum("n").alias("eligible_drivers")))
     codes = F.coalesce(code_list("required_endorsements"), F.array().cast("array<string>"))
     loads = (g.unique("loads", "load_number", "required_endorsements")
              .select("load_id", "load_number", codes.alias("codes"))
@@ -127,6 +117,10 @@ def eligible_drivers(g: Fleet, rule: str = "both_h") -> DataFrame:
     else:
         need = F.array_sort(F.array_distinct(F.col("codes")))
     loads = loads.withColumn("need", need)
+    needed = loads.where(F.size("need") > 0).select("need").distinct().withColumn("code", F.get("need", F.lit(0)))
+    counts = (per_set.select("caps", "n", F.explode("caps").alias("code")).join(needed, "code")
+              .where(F.size(F.array_except("need", "caps")) == 0)
+              .groupBy("need").agg(F.sum("n").alias("eligible_drivers")))
     return (loads.join(counts, "need", "left")
             .select("load_id", "load_number",
                     F.coalesce("eligible_drivers", F.lit(0)).cast("bigint").alias("eligible_drivers")))

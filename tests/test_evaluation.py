@@ -274,3 +274,24 @@ def test_raw_file_hash_also_verifies(spark, tmp_path):
                                      "position int, " + ev.SCENARIO_SCHEMA[len("struct<"):-1].replace(": ", " "))
     assert ev.check_against_bank(runs, supplied).first().lock_status == "mismatch"
     assert ev.check_against_bank(runs, supplied, raw_sha256=raw).first().lock_status == "verified"
+
+
+def test_shared_scorecard_counts_what_both_answered(spark, sf_small):
+    runs = spark.read.parquet(f"{sf_small}/agent_runs.parquet")
+    answers = {(r.run_id, r.position, r.agent_type): r.answer.strip() for r in ev.agent_responses(runs).collect()}
+    domains = {(r.run_id, r.scenario_id): r.domain for r in ev.first_scenarios(runs).collect()}
+    pairs: dict = {}
+    for r in ev.response_scores(runs).collect():
+        if answers[r.run_id, r.position, r.agent_type] not in ("", "<empty>"):
+            pairs.setdefault((r.run_id, r.scenario_id), {})[r.agent_type] = (r.total_score, r.max_score)
+    expected: dict = {}
+    for key, both in pairs.items():
+        for own, other in (("naked", "ontology"), ("ontology", "naked")):
+            for scope, domain in (("domain", domains[key]), ("run", None)):
+                if len(both) == 2:
+                    t = expected.setdefault((key[0], scope, domain, own), [0] * 5)
+                    won, tied = both[own][0] > both[other][0], both[own][0] == both[other][0]
+                    t[:] = [x + y for x, y in zip(t, (1, won, tied, *both[own]))]
+    got = {tuple(r)[:4]: r for r in ev.shared_scorecard(runs).collect()}
+    assert expected and {k: list(r)[4:9] for k, r in got.items()} == expected
+    assert all(r.percent == (round(100 * r.points / r.max_points) if r.max_points else None) for r in got.values())

@@ -33,6 +33,8 @@ def eligible(rule, need, have):
 def test_eligible_drivers_brute_force(spark, rule):
     loads = [(f"L{i}", f"LN{i}", t) for i, t in enumerate(CODE_TEXTS)] + [("L0", "LN0", None)]
     drivers = [(f"D{i}", f"E{i}", t) for i, t in enumerate(CODE_TEXTS * 2)] + [("D1", "E1", "[]")]
+    # A made-up driver who holds every letter, in both cases.
+    drivers.append(("D99", "E99", str([*"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"])))
     g = Fleet.from_frames(spark, loads=spark.createDataFrame(loads, LOADS),
                           drivers=spark.createDataFrame(drivers, DRIVERS))
     got = {r.load_id: r.eligible_drivers for r in q.eligible_drivers(g, rule).collect()}
