@@ -34,19 +34,22 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest key of each group of near duplicates.
+    """Keep the document with the smallest doc_id of each group of near duplicates.
 
-    Equal rows count as copies.  Rows that share a key but not their group all stay, because
-    the key doesn't tell which of them is the copy.
+    Rows are told apart by a key of their own, so those without a doc_id or with a repeated one are
+    cut to one per group too.  Texts without words are copies only if their doc_id is equal as well.
     """
-    groups = near_duplicates.near_duplicates(docs).filter("doc_id is not null").groupBy("doc_id").agg(
-        F.min("component_id").alias("low"), F.max("component_id").alias("high"), F.count("*").alias("copies"))
-    left = docs.join(groups.filter("low = high and low <> doc_id"), "doc_id", "left_anti").select(docs.columns)
-    repeated = groups.filter("copies > 1")
-    if repeated.isEmpty():
-        return left
-    return left.join(repeated, "doc_id", "left_anti").unionByName(
-        left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])).select(docs.columns)
+    path = fresh_path(spark, "corpus-keyed-documents")
+    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = near_duplicates.near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("row_key"), "component_id")
+    has_words = F.coalesce(F.col("text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
+    kept = (rows.select("row_key", "doc_id", F.when(~has_words, F.struct("doc_id", "text")).alias("wordless"))
+            .join(groups, "row_key")
+            .groupBy("wordless", F.when(F.col("wordless").isNull(), F.col("component_id")).alias("component_id"))
+            .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first")))
+    return rows.join(kept.select("first.row_key"), "row_key", "left_semi").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
