@@ -38,10 +38,13 @@ def temperature_weights(sizes: list[int], exponent: float) -> list[float]:
 
 
 def passes(sizes: list[int], exponent: float, least_passes: float = 1.0) -> list[float]:
-    """How often each source is read when the one read least is read ``least_passes`` times."""
+    """How often each source is read when the one read least is read ``least_passes`` times.
+
+    A source without words has no weight to reach and is read ``least_passes`` times.
+    """
     rates = [w / s if s else 0.0 for w, s in zip(temperature_weights(sizes, exponent), sizes)]
     lowest = min((r for r in rates if r), default=1.0)
-    return [r / lowest * least_passes for r in rates]
+    return [(r / lowest if s else 1.0) * least_passes for r, s in zip(rates, sizes)]
 
 
 def find_exponent(sizes: list[int], most_passes: float, target_entropy: float | None = None,
