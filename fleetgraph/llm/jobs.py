@@ -8,16 +8,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgraph.llm import (byte_bpe, cover_tree, mixing, near_duplicates, quality_rules, rule_ensemble, token_counts,
-                            token_shards, toxicity, url_templates)
+from fleetgraph.llm import (byte_bpe, cover_tree, hard_negatives, license_notices, mixing, near_duplicates, quality_rules,
+                            rule_ensemble, token_alignment, token_counts, token_shards, toxicity, url_templates)
 from fleetgraph.llm.labelled import key_remainder
 from fleetgraph.session import fresh_path
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 WORD_VOCABULARY = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 #: Id that ends each document in token shards.
 END_ID = 1
 #: Longest document, in tokens, that fits a training sequence.
@@ -108,3 +109,45 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = rule_ensemble.train(docs, labels.filter(~held_out))
     return rule_ensemble.score_quality(docs, model, keep_text=False).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that each document names, where it first and last does so, and how closely.
+
+    ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` are about the plain names of four
+    licences, unchanged; ``labels`` and ``score`` are about all notices, also slightly altered ones.
+    """
+    names = ["gnu general public license", "apache license", "cc by", "mit license"]
+    found = license_notices.find_notices(_table(spark, folder, "documents").select("doc_id", "text")).withColumn(
+        "plain", F.filter("notices", lambda n: (n["edits"] == 0) & n["notice"].isin(names)))
+
+    def labels(notices: str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.col(notices)["label"])), ",")
+
+    likeness = F.transform("notices", lambda n: 1 - n["edits"] / F.length(n["notice"]))
+    return found.select(
+        "doc_id", "n_words", F.size("plain").cast("long").alias("n_base"),
+        F.array_min(F.col("plain")["word"]).cast("long").alias("first_word"),
+        F.array_max(F.col("plain")["word"]).cast("long").alias("last_word"), labels("plain").alias("base_labels"),
+        labels("notices").alias("labels"), F.coalesce(F.array_max(likeness), F.lit(0.0)).alias("score"))
+
+
+def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers' tokens of each document correspond, and how common these links are."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    aligned = token_alignment.align_tokens(docs, vocabulary(BYTE_VOCABULARY), vocabulary(PIECE_MODEL)).select(
+        "doc_id", "n_a", "n_b", (F.octet_length("ends") / 4).cast("long").alias("n_groups"), "links",
+        F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"))
+    return token_alignment.link_support(aligned).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth vector, with a seventh of all labels moved on by one.
+
+    The moved labels stand for labelling errors, so that close vectors of other labels exist.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = _table(spark, folder, "embeddings").select(
+        "vec_id", label.alias("label"), cover_tree.whole_units(F.col("embedding"), 256).alias("vector"))
+    return hard_negatives.hard_negatives(vectors.filter("vec_id % 100 = 0"), vectors)
