@@ -90,6 +90,8 @@ def _search(asked: pd.DataFrame, held: pd.DataFrame, k: int, same_label: bool) -
 
 def _best(asked: DataFrame, vectors: DataFrame, k: int, same_label: bool) -> DataFrame:
     """Search every block pair, then keep each (anchor, positive)'s k best with their ``rank``."""
+    # Both tables may stem from one: new names keep their columns apart.
+    asked = asked.select(*(F.col(c).alias(c) for c in asked.columns))
     n_asked, n_held = (-(-df.count() // BLOCK_ROWS) or 1 for df in (asked, vectors))
 
     def dealt(df: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
