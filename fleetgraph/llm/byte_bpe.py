@@ -30,8 +30,11 @@ CUT = regex.compile(rf" (?=[^{WHITE}])")
 LOOSE_SPACE = regex.compile(rf" (?:[{WHITE}]|$)")
 
 NO_MERGE = np.int64(1 << 40)
-#: Pieces of text that a worker remembers before it starts afresh.
-REMEMBERED = 700_000
+#: Memory that a worker's encoded pieces may take, by estimate, before it starts afresh.
+REMEMBERED_BYTES = 48 << 20
+#: Memory of a piece besides its text.
+PIECE_BYTES = 200
+SLICE_BYTES = 1 << 20
 
 
 def byte_letters() -> list[str]:
@@ -81,7 +84,7 @@ class ByteBpe:
         self.forget()
 
     def forget(self) -> None:
-        self.pieces, self.ids, self.ends = Numbers(), np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self.pieces, self.ids, self.ends, self.held = Numbers(), np.zeros(0, np.uint32), np.zeros(1, np.int64), 0
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         keys = left << 32 | right
@@ -150,13 +153,12 @@ class ByteBpe:
                 ids = np.insert(ids, ends[i], self.special[piece[0]])
                 ends[i + 1:] += 1
                 lengths[i] = 1
+        self.held += PIECE_BYTES * len(new) + 4 * len(ids) + sum(len(p[0] if isinstance(p, tuple) else p) for p in new)
         self.ids = np.concatenate([self.ids, ids.astype(np.uint32)])
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, and the bounds of each text's ids."""
-        if len(self.pieces) > REMEMBERED:
-            self.forget()
         cut = list(map(self._cut, texts))
         number = self.pieces.__getitem__
         used = np.array([number(p) for pieces in cut for p in pieces], np.int64)
@@ -164,7 +166,10 @@ class ByteBpe:
             self._learn()
         lengths = self.ends[used + 1] - self.ends[used]
         bounds = np.append(0, np.cumsum(lengths))[np.cumsum([0, *map(len, cut)])]
-        return gather(self.ids, self.ends[used], lengths), bounds
+        ids = gather(self.ids, self.ends[used], lengths)
+        if self.held > REMEMBERED_BYTES:
+            self.forget()
+        return ids, bounds
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.token_bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")
@@ -203,7 +208,7 @@ def encode_texts(df: DataFrame, vocabulary: str, text: str = "text", ids: str =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _bpe(spec)
         for batch in batches:
-            for first, offsets, _ in text_slices(batch.column(place)):
+            for first, offsets, _ in text_slices(batch.column(place), SLICE_BYTES):
                 part = batch.slice(first, len(offsets) - 1)
                 found, bounds = bpe.encode([t or "" for t in part.column(place).to_pylist()])
                 yield _with_column(part, ids, _binary(found, bounds))
@@ -223,7 +228,7 @@ def decode_ids(df: DataFrame, vocabulary: str, ids: str = "ids", text: str = "de
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _bpe(spec)
         for batch in batches:
-            for first, offsets, data in text_slices(batch.column(place)):
+            for first, offsets, data in text_slices(batch.column(place), SLICE_BYTES):
                 values, bounds = np.frombuffer(data, "<u4"), offsets // 4
                 texts = [bpe.decode(values[a:b]) for a, b in zip(bounds, bounds[1:])]
                 yield _with_column(batch.slice(first, len(texts)), text, pa.array(texts, pa.string()))

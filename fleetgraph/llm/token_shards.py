@@ -32,8 +32,10 @@ from fleetgraph.llm.words import fold_ascii, mix, text_slices
 SHARD_IDS = 1 << 21
 #: Bits of a level for each key that reaches it.
 ROOM = 2
-#: Words that a worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+#: Memory that a worker's encoded words may take, by estimate, before it starts afresh.
+REMEMBERED_BYTES = 96 << 20
+#: Memory of a word besides its text.
+WORD_BYTES = 150
 MARK = "\x00"
 LETTERS = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
 #: Punctuation that neither opens a contraction or special string nor composes with a mark after it.
@@ -75,7 +77,7 @@ class LibraryEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.runs, self.ids, self.ends = Numbers(), np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self.runs, self.ids, self.ends, self.held = Numbers(), np.zeros(0, np.uint32), np.zeros(1, np.int64), 0
 
     def _encode(self, texts: list[str]) -> list[int]:
         return [i for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False) for i in e.ids]
@@ -93,13 +95,12 @@ class LibraryEncoder:
             own = self._encode([runs[i]])
             ids = np.insert(ids, lengths[:i].sum(), own)
             lengths[i] = len(own)
+        self.held += WORD_BYTES * len(new) + 4 * len(ids) + sum(map(len, new))
         self.ids = np.concatenate([self.ids, ids])
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
 
     def encode(self, offsets: np.ndarray, data: bytes) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts and the number of ids of each."""
-        if len(self.runs) > REMEMBERED:
-            self.forget()
         offsets, data = part_stops(offsets, data)
         cut = [data[a:b].split() for a, b in zip(offsets, offsets[1:])]
         number = self.runs.__getitem__
@@ -108,7 +109,10 @@ class LibraryEncoder:
             self._learn()
         lengths = self.ends[used + 1] - self.ends[used]
         bounds = np.append(0, np.cumsum(lengths))[np.cumsum([0, *map(len, cut)])]
-        return gather(self.ids, self.ends[used], lengths), np.diff(bounds)
+        ids = gather(self.ids, self.ends[used], lengths)
+        if self.held > REMEMBERED_BYTES:
+            self.forget()
+        return ids, np.diff(bounds)
 
 
 @functools.lru_cache(2)

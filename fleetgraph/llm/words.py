@@ -83,9 +83,10 @@ def text_slices(column: pa.Array | pa.ChunkedArray,
 def fold_ascii(data: bytes) -> bytes:
     """Lower-case A-Z where a tokenizer that composes and lower-cases gives the same tokens.
 
-    That is so unless a combining mark may follow a letter or a special string may arise.
+    That is so unless a combining mark (bytes CC and CD lead them) may follow a letter or a special
+    string may arise.
     """
-    return data if b"<|" in data or b"\xcc" in data else data.lower()
+    return data if b"<|" in data or b"\xcc" in data or b"\xcd" in data else data.lower()
 
 
 @dataclass

@@ -17,7 +17,7 @@ from fleetgraph.llm.text_statistics import text_statistics
 from fleetgraph.llm.words import find_words, text_slices
 
 ODD = [None, "", " ", "a  b", "a \n b\n\n  c ", "\t x  ", "aaaaaaa aaaa", "<|endoftext|>", "x <|endoftext|> y<|endoftext|>",
-       "<|startoftext|>Ab <|EndOfText|> z", "naïve ΑΣ Σας İstanbul J\u030c", "don't I'LL we've", "\xa0a b", "x\x1cy \x00 z",
+       "<|startoftext|>Ab <|EndOfText|> z", "naïve ΑΣ Σας İstanbul J\u030c", "T\u0344 t\u0344", "U\u0344 O\u0374\u0340", "don't I'LL we've", "\xa0a b", "x\x1cy \x00 z",
        "日本語 テスト 🎉🎉", "1234 5", "a" * 5000, "The cat THE CAT", "The cat THE CAT"]
 
 
@@ -49,6 +49,21 @@ def test_byte_bpe_equals_library_and_round_trips(docs):
         assert found[key].decoded == (text or "")
 
 
+def test_encoders_forget_texts_without_spaces():
+    """Long pieces of text must not pile up in a worker's memory."""
+    from pathlib import Path
+
+    texts = [chr(0x4E00 + i) * 200_000 for i in range(60)]
+    bpe = byte_bpe.ByteBpe(Path(vocabulary(BYTE_VOCABULARY)).read_text())
+    shards = token_shards.LibraryEncoder(Path(vocabulary(WORD_VOCABULARY)).read_text())
+    for text in texts:
+        bpe.encode([text])
+        raw = text.encode()
+        shards.encode(np.array([0, len(raw)]), raw)
+        assert bpe.held <= byte_bpe.REMEMBERED_BYTES and shards.held <= token_shards.REMEMBERED_BYTES
+    assert len(bpe.pieces) < len(texts) and len(shards.runs) < len(texts)
+
+
 def test_token_counts_equal_library(docs):
     df, rows = docs
     tokenizer = library(WORD_VOCABULARY)
