@@ -180,7 +180,7 @@ def _bpe(text: str) -> ByteBpe:
     return ByteBpe(text)
 
 
-def _binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+def binary_cells(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Binary cells over one buffer; bounds count values."""
     ends = (bounds * values.itemsize).astype(np.int64)
     return pa.LargeBinaryArray.from_buffers(
@@ -211,7 +211,7 @@ def encode_texts(df: DataFrame, vocabulary: str, text: str = "text", ids: str =
             for first, offsets, _ in text_slices(batch.column(place), SLICE_BYTES):
                 part = batch.slice(first, len(offsets) - 1)
                 found, bounds = bpe.encode([t or "" for t in part.column(place).to_pylist()])
-                yield _with_column(part, ids, _binary(found, bounds))
+                yield _with_column(part, ids, binary_cells(found, bounds))
 
     return df.mapInArrow(run, df.withColumn(ids, F.lit(None).cast("binary")).schema)
 

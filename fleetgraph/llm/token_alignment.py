@@ -23,24 +23,49 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgraph.llm.byte_bpe import Numbers, byte_letters, gather
+from fleetgraph.llm.byte_bpe import Numbers, binary_cells, byte_letters, gather
 from fleetgraph.llm.words import text_slices
 from fleetgraph.session import fresh_path
 
 SPACE_MARK = "▁"
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 2 << 20
 #: A single space between two words: both models cut the text before it.
 CUT = re.compile(r"(?<=\S) (?=\S)")
 LOOSE = re.compile(r"\s\s|^\s|\s$")
+#: Words that are handed to the libraries as one text.
+JOINED = 200
 #: Memory that a worker's aligned words may take, by estimate, before it starts afresh.
-REMEMBERED_BYTES = 48 << 20
-WORD_BYTES = 400
+REMEMBERED_BYTES = 128 << 20
+#: Memory of a word besides its text and its groups.
+WORD_BYTES = 200
 #: Linked pairs of ids up to which their counts are sent to every executor; more are joined by a shuffle.
 BROADCAST_PAIRS = 1_000_000
 
 ALIGNED = "n_a long, n_b long, groups string, ends binary, links array<struct<a: int, b: int, n: int>>"
 
 
+def _flat(values: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bytes of all values in one array, with the start and length of each."""
+    lengths = np.array([*map(len, values)], np.int64)
+    return np.frombuffer(b"".join(values), np.uint8), np.cumsum(lengths) - lengths, lengths
+
+
+class Store:
+    """Rows of numpy values of any length, one after the other."""
+
+    def __init__(self, dtype: type):
+        self.values, self.bounds = np.zeros(0, dtype), np.zeros(1, np.int64)
+
+    def add(self, values: np.ndarray, lengths: np.ndarray) -> None:
+        self.bounds = np.append(self.bounds, self.bounds[-1] + np.cumsum(lengths))
+        self.values = np.append(self.values, values.astype(self.values.dtype))
+
+    def take(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Values of some rows, and how many each has."""
+        lengths = self.bounds[rows + 1] - self.bounds[rows]
+        return gather(self.values, self.bounds[rows], lengths), lengths
+
+
 class Aligner:
     """Aligns texts by a byte-level BPE (a) and a sentencepiece model (b)."""
 
@@ -55,64 +80,102 @@ class Aligner:
         self.a.no_padding()
         self.b = SentencePieceProcessor(model_proto=b_model)
         codes = {c: b for b, c in enumerate(byte_letters())}
-        self.a_bytes = {i: bytes(map(codes.__getitem__, t)) for t, i in self.a.get_vocab(with_added_tokens=False).items()
-                        if all(c in codes for c in t)}
+        a_bytes = [b""] * self.a.get_vocab_size()
+        for token, i in self.a.get_vocab(with_added_tokens=False).items():
+            a_bytes[i] = bytes(codes[c] for c in token if c in codes)
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
-        self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(SPACE_MARK, " ").encode()
-                        for i, p in enumerate(pieces)]
+        self.fallback = np.array([self.b.is_byte(i) for i in range(len(pieces))])
+        b_bytes = [bytes([int(p[3:5], 16)]) if byte else p.replace(SPACE_MARK, " ").encode()
+                   for p, byte in zip(pieces, self.fallback)]
+        self.a_bytes, self.b_bytes = _flat(a_bytes), _flat(b_bytes)
+        #: Each id as text, with room for the sign after it.
+        self.digits = _flat([b"%d," % i for i in range(max(len(a_bytes), len(b_bytes)))])
         #: Whether no piece reaches over the space after a word.
         self.by_word = not any(SPACE_MARK in p.lstrip(SPACE_MARK) for p in pieces)
         self.forget()
 
     def forget(self) -> None:
-        self.words, self.pairs, self.held = Numbers(), Numbers(), 0
-        self.sizes, self.groups = np.zeros((0, 4), np.int64), []
-        self.ends, self.end_bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
-        self.links = np.zeros(0, np.int64)
-
-    def _ends(self, text: str, e, spans) -> tuple[list[int], list[int]] | None:
-        """Byte at which each token ends in the text with a space before it; None if bytes differ."""
-        whole = b" " + text.encode()
-        a_ids, b_ids = e.ids, [p.id for p in spans]
-        if b"".join(map(self.a_bytes.__getitem__, a_ids)) != whole or b"".join(map(self.b_bytes.__getitem__, b_ids)) != whole:
-            return None
-        if len(whole) == len(text) + 1:
-            a_ends = [end for _, end in e.offsets]
-        else:
-            a_ends = np.cumsum([len(self.a_bytes[i]) for i in a_ids]).tolist()
-        b_ends = [p.end + 1 for p in spans]
-        if any(end <= before for before, end in zip([0, *b_ends], b_ends)) or not text.isascii():
-            b_ends = np.cumsum([len(self.b_bytes[i]) for i in b_ids]).tolist()
-        return a_ends, b_ends
+        self.words, self.held = Numbers(), 0
+        #: Row of each word in the tables below.
+        self.row = np.zeros(0, np.int64)
+        #: Tokens of both models, and 1 for a word that one of them alters.
+        self.sizes = np.zeros((0, 3), np.int64)
+        self.groups, self.ends, self.links = Store(np.uint8), Store(np.uint32), Store(np.int64)
+
+    def _a_ends(self, text: np.ndarray, offsets: list[tuple[int, int]], exact: np.ndarray) -> np.ndarray:
+        """Where tokens end by their character offsets; tokens that share a character by their bytes."""
+        start, end = np.array(offsets, np.int64).reshape(-1, 2).T
+        chars = np.append(np.flatnonzero((text & 0xC0) != 0x80), len(text))
+        return np.where(np.append(start[1:] < end[:-1], False), exact, chars[end])
 
     def _learn(self) -> None:
         """Align the words that are new."""
         new, self.words.new = self.words.new, []
-        sizes, ends, links = [], [], []
-        found = zip(new, self.a.encode_batch([" " + w for w in new], add_special_tokens=False),
-                    self.b.encode(new, return_type="proto", num_threads=1))
-        for word, e, proto in found:
-            spans = list(proto.pieces)
-            both = self._ends(word, e, spans)
-            if both is None:
-                sizes.append((0, 0, 0, 1))
-                self.groups.append("")
-                continue
-            a_at, b_at = ({end: i + 1 for i, end in enumerate(x)} for x in both)
-            shared = [end for end in both[0] if end in b_at]
-            a_ids, b_ids, parts, i, j = list(map(str, e.ids)), [str(p.id) for p in spans], [], 0, 0
-            for end in shared:
-                parts.append(f"{','.join(a_ids[i:a_at[end]])}|{','.join(b_ids[j:b_at[end]])}")
-                i, j = a_at[end], b_at[end]
-                links.append(self.pairs[e.ids[i - 1] << 32 | spans[j - 1].id])
-            sizes.append((len(a_ids), len(b_ids), len(shared), 0))
-            self.groups.append(";".join(parts))
-            ends += shared
-            self.held += WORD_BYTES + 2 * len(word) + 4 * len(self.groups[-1])
-        self.sizes = np.concatenate([self.sizes, np.array(sizes, np.int64).reshape(-1, 4)])
-        self.ends = np.concatenate([self.ends, np.array(ends, np.uint32)])
-        self.links = np.concatenate([self.links, np.array(links, np.int64)])
-        self.end_bounds = np.append(0, np.cumsum(self.sizes[:, 2]))
+        # Words with white space at an end would flow into their neighbours.
+        alone = [i for i, w in enumerate(new) if w.strip() != w or not w]
+        others = np.delete(np.arange(len(new)), alone).tolist()
+        parts = [others[i:i + JOINED] for i in range(0, len(others), JOINED)] + [[i] for i in alone]
+        rows, first = np.zeros(len(new), np.int64), len(self.sizes)
+        while parts:
+            parts = self._learn_parts(new, parts, rows)
+        self.row = np.append(self.row, rows)
+        self.held += sum(map(len, new)) + WORD_BYTES * len(new)
+        self.held += int(self.groups.bounds[-1] - self.groups.bounds[first]) * 2
+
+    def _learn_parts(self, new: list[str], parts: list[list[int]], rows: np.ndarray) -> list[list[int]]:
+        """Align words joined to texts.  Returns what must be tried again word by word."""
+        texts = [" ".join(map(new.__getitem__, part)) for part in parts]
+        again: list[list[int]] = []
+        good, wholes, found = [], [], []
+        for part, text, e, proto in zip(parts, texts, self.a.encode_batch([" " + t for t in texts], add_special_tokens=False),
+                                        self.b.encode(texts, return_type="proto", num_threads=1)):
+            whole = np.frombuffer(b" " + text.encode(), np.uint8)
+            a_ids = np.array(e.ids, np.int64)
+            b_ids, b_ends = np.array([(p.id, p.end) for p in proto.pieces], np.int64).reshape(-1, 2).T
+            exact = []
+            for ids, (data, starts, lengths) in ((a_ids, self.a_bytes), (b_ids, self.b_bytes)):
+                if np.array_equal(gather(data, starts[ids], lengths[ids]), whole):
+                    exact.append(np.cumsum(lengths[ids]))
+            if len(exact) == 2:
+                good += part
+                wholes.append(len(whole))
+                found.append((a_ids, self._a_ends(whole, e.offsets, exact[0]),
+                              b_ids, np.where(self.fallback[b_ids], exact[1], b_ends + 1)))
+            elif len(part) > 1:
+                again += [[i] for i in part]
+            else:
+                rows[part[0]] = len(self.sizes)
+                self.sizes = np.append(self.sizes, [[0, 0, 1]], axis=0)
+                for store in (self.groups, self.ends, self.links):
+                    store.add(np.zeros(0, np.int64), np.zeros(1, np.int64))
+        if good:
+            rows[good] = len(self.sizes) + np.arange(len(good))
+            before = np.cumsum(wholes) - wholes
+            a_ids, a_ends, b_ids, b_ends = (
+                np.concatenate([f[i] + (start if i % 2 else 0) for f, start in zip(found, before)]) for i in range(4))
+            self._add(np.cumsum([len(new[i].encode()) + 1 for i in good]), a_ids, a_ends, b_ids, b_ends)
+        return again
+
+    def _add(self, word_ends: np.ndarray, a_ids: np.ndarray, a_ends: np.ndarray, b_ids: np.ndarray, b_ends: np.ndarray) -> None:
+        """Store the groups of words that follow each other."""
+        ends = np.intersect1d(a_ends, b_ends, assume_unique=True)
+        word = np.searchsorted(word_ends, ends)
+        n_groups = np.bincount(word, minlength=len(word_ends))
+        self.ends.add(ends - np.append(0, word_ends)[word], n_groups)
+        last_a, last_b = a_ids[np.searchsorted(a_ends, ends)], b_ids[np.searchsorted(b_ends, ends)]
+        self.links.add(last_a * len(self.fallback) + last_b, n_groups)
+
+        # Ids in the order in which they are written: group by group, a before b.
+        side = np.append(np.searchsorted(ends, a_ends) * 2, np.searchsorted(ends, b_ends) * 2 + 1)
+        order = np.argsort(side, kind="stable")
+        side, ids = side[order], np.append(a_ids, b_ids)[order]
+        data, starts, lengths = self.digits
+        text, closes = gather(data, starts[ids], lengths[ids]), np.cumsum(lengths[ids])
+        last = np.append(side[1:] != side[:-1], True)
+        text[closes[last] - 1] = np.where(side[last] % 2, ord(";"), ord("|"))
+        self.groups.add(text, np.diff(np.append(0, closes[np.searchsorted(side, np.cumsum(n_groups) * 2) - 1])))
+        sizes = [np.bincount(np.searchsorted(word_ends, x), minlength=len(word_ends)) for x in (a_ends, b_ends)]
+        self.sizes = np.append(self.sizes, np.stack([*sizes, np.zeros_like(word_ends)], 1), axis=0)
 
     def _cut(self, text: str) -> list[str]:
         if not text:
@@ -123,43 +186,47 @@ class Aligner:
 
     def align(self, texts: list[str]) -> list[pa.Array]:
         """The columns of ``ALIGNED`` for a list of texts."""
+        n = len(texts)
         cut = list(map(self._cut, texts))
         number = self.words.__getitem__
         used = np.array([number(w) for words in cut for w in words], np.int64)
         if self.words.new:
             self._learn()
-        text = np.repeat(np.arange(len(texts)), [*map(len, cut)])
-        n_a, n_b, n_groups, bad = (np.bincount(text, self.sizes[used, i], len(texts)).astype(np.int64) for i in range(4))
-        fits = bad == 0
-        bounds = np.cumsum([0, *map(len, cut)])
-        groups = [";".join(map(self.groups.__getitem__, used[a:b].tolist())) if ok else ""
-                  for a, b, ok in zip(bounds, bounds[1:], fits)]
-
-        stays = fits[text]
-        used, text = used[stays], text[stays]
-        counts = self.sizes[used, 2]
-        owner = np.repeat(text, counts)
+        used, text = self.row[used], np.repeat(np.arange(n), [*map(len, cut)])
+        widths = np.array([len(w) if w.isascii() else len(w.encode()) for words in cut for w in words], np.int64) + 1
+        altered = np.bincount(text, self.sizes[used, 2], n) > 0
+        stays = ~altered[text]
+        used, text, widths = used[stays], text[stays], widths[stays]
+        n_a, n_b = (np.bincount(text, self.sizes[used, i], n).astype(np.int64) for i in range(2))
+
+        def cells(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+            """Bounds of each text's values."""
+            return np.append(0, np.cumsum(np.bincount(text, lengths, n))).astype(np.int64)
+
+        groups, lengths = self.groups.take(used)
+        bounds = cells(groups, lengths)
+        # The sign after a text's last group is left out.
+        full = np.flatnonzero(np.diff(bounds))
+        groups = np.delete(groups, bounds[full + 1] - 1)
+        bounds -= np.searchsorted(full, np.arange(n + 1))
+
         # A word starts where the one before it ended, counted from the start of its text.
-        widths = np.array([len(w.encode()) + 1 for words, ok in zip(cut, fits) if ok for w in words], np.int64)
         begins = np.cumsum(widths) - widths
-        first = np.flatnonzero(np.append(True, text[1:] != text[:-1])) if len(text) else np.zeros(0, np.int64)
-        begins = begins - np.repeat(begins[first], np.diff(np.append(first, len(text))))
-        ends = gather(self.ends, self.end_bounds[used], counts).astype(np.int64) + np.repeat(begins, counts)
-        end_bounds = np.append(0, np.cumsum(np.bincount(owner, minlength=len(texts))))
-        ends = ends.astype("<u4")
-
-        links = gather(self.links, self.end_bounds[used], counts)
-        width = max(len(self.pairs), 1)
-        distinct, n = np.unique(owner * width + links, return_counts=True)
-        pairs = np.array(self.pairs.new, np.int64)[distinct % width] if len(distinct) else distinct
-        link = pa.StructArray.from_arrays([pa.array((pairs >> 32).astype(np.int32)), pa.array((pairs & 0xFFFFFFFF).astype(np.int32)),
-                                           pa.array(n.astype(np.int32))], ["a", "b", "n"])
-        link_bounds = np.searchsorted(distinct // width, np.arange(len(texts) + 1))
+        begins -= np.append(begins, 0)[np.searchsorted(text, text)]
+        ends, counts = self.ends.take(used)
+        ends = (ends + np.repeat(begins, counts)).astype("<u4")
+
+        links, _ = self.links.take(used)
+        kinds = len(self.fallback) * len(self.a_bytes[1])
+        distinct, times = np.unique(np.repeat(text, counts) * kinds + links, return_counts=True)
+        owner, pair = np.divmod(distinct, kinds)
+        a, b = np.divmod(pair, len(self.fallback))
+        link = pa.StructArray.from_arrays([pa.array(x.astype(np.int32)) for x in (a, b, times)], ["a", "b", "n"])
         if self.held > REMEMBERED_BYTES:
             self.forget()
-        return [pa.array(np.where(fits, n_a, 0)), pa.array(np.where(fits, n_b, 0)), pa.array(groups, pa.string()),
-                pa.array([ends[a:b].tobytes() for a, b in zip(end_bounds, end_bounds[1:])], pa.binary()),
-                pa.ListArray.from_arrays(pa.array(link_bounds, pa.int32()), link)]
+        return [pa.array(n_a), pa.array(n_b), binary_cells(groups, bounds).cast(pa.string()),
+                binary_cells(ends, cells(ends, counts)),
+                pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(n + 1)), pa.int32()), link)]
 
 
 @functools.lru_cache(1)
