@@ -118,13 +118,19 @@ def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
 
 
 def _profiles(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """Set size, name and join keys of each document."""
+    """Set size, name and join keys of each document; equal sets of one task have their keys once."""
+    seen: set[int] = set()
     for batch in batches:
         for first, offsets, data in text_slices(batch["text"]):
             sets = _sets(offsets, data, size)
-            keys = []
-            for shingles in sets:
+            names, keys = [_fingerprint(x) if len(x) else None for x in sets], []
+            for name, shingles in zip(names, sets):
                 n = len(shingles)
+                if name in seen:
+                    keys.append(shingles[:0])
+                    continue
+                if name is not None:
+                    seen.add(name)
                 levels = bands(percent, n * 100 // percent + 1)
                 tops = [band.largest for band in levels]
                 near = {int(np.searchsorted(tops, n)), int(np.searchsorted(tops, n * 100 // percent))}
@@ -132,7 +138,7 @@ def _profiles(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Ite
                             if n else shingles)
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"].slice(first, len(sets)), pa.array(list(map(len, sets)), pa.int64()),
-                pa.array([_fingerprint(x) if len(x) else None for x in sets], pa.int64()), _lists(keys),
+                pa.array(names, pa.int64()), _lists(keys),
             ], ["doc_id", "n_shingles", "set_id", "keys"])
 
 
@@ -228,8 +234,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, jaccard_percent: in
         "doc_id long, n_shingles long, set_id long, keys array<long>"), "near-duplicate-profiles")
 
     named = profiles.filter("set_id is not null and doc_id is not null")
-    keyed = (named.filter(F.size("keys") > 0).select("set_id", "keys").dropDuplicates(["set_id"])
-             .select("set_id", F.explode("keys").alias("key")))
+    # Sets that several tasks have met become one after the shuffle that counts members anyway.
+    keyed = named.select("set_id", F.explode("keys").alias("key")).repartition("key").distinct()
     buckets = _store(keyed.withColumn("members", F.count("*").over(Window.partitionBy("key")))
                      .filter("members > 1").select("key", "set_id"), "near-duplicate-buckets")
     carriers = (named.join(buckets.select("set_id").distinct(), "set_id", "left_semi")
