@@ -39,17 +39,23 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     Rows are told apart by a key of their own, so those without a doc_id or with a repeated one are
     cut to one per group too.  Texts without words are copies only if their doc_id is equal as well.
     """
-    path = fresh_path(spark, "corpus-keyed-documents")
-    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(path)
-    rows = spark.read.parquet(path)
-    groups = near_duplicates.near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text")).select(
-        F.col("doc_id").alias("row_key"), "component_id")
+    key = "_row"
+    while key in docs.columns:
+        key += "_"
+    if docs.agg(F.count("*") == F.count_distinct("doc_id")).first()[0]:
+        rows = docs.withColumn(key, F.col("doc_id").cast("long"))
+    else:
+        path = fresh_path(spark, "corpus-keyed-documents")
+        docs.withColumn(key, F.monotonically_increasing_id()).write.parquet(path)
+        rows = spark.read.parquet(path)
+    groups = near_duplicates.near_duplicates(rows.select(F.col(key).alias("doc_id"), "text")).select(
+        F.col("doc_id").alias(key), "component_id")
     has_words = F.coalesce(F.col("text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
-    kept = (rows.select("row_key", "doc_id", F.when(~has_words, F.struct("doc_id", "text")).alias("wordless"))
-            .join(groups, "row_key")
+    kept = (rows.select(key, "doc_id", F.when(~has_words, F.struct("doc_id", "text")).alias("wordless"))
+            .join(groups, key)
             .groupBy("wordless", F.when(F.col("wordless").isNull(), F.col("component_id")).alias("component_id"))
-            .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first")))
-    return rows.join(kept.select("first.row_key"), "row_key", "left_semi").select(docs.columns)
+            .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", key)).alias("first")))
+    return rows.join(kept.select(f"first.{key}"), key, "left_semi").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
