@@ -9,6 +9,7 @@ with the same id, found by an equi-join on ``(run_id, scenario_id)``.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,10 +70,8 @@ def read_scenarios(spark, path: str) -> DataFrame:
     Unknown keys are ignored and missing ones take the bank's defaults (as in
     :func:`scenario_bank_rows`).
     """
-    raw = spark.read.schema(SCENARIO_SCHEMA[len("struct<"):-1].replace(": ", " "))
-    raw = raw.option("multiLine", "true").json(path)
-    bank = raw.select(F.lit(path).alias("run_id"),
-                      F.array_agg(F.struct(*[F.col(c) for c in SCENARIO_FIELDS])).alias("scenarios"))
+    text = spark.read.option("wholetext", "true").text(path)
+    bank = text.select(F.lit(path).alias("run_id"), F.from_json("value", f"array<{SCENARIO_SCHEMA}>").alias("scenarios"))
     return scenario_bank_rows(bank).drop("run_id")
 
 
@@ -115,34 +114,41 @@ def _verdict_of(c: Column) -> Column:
 
 def resolve_verdict(judgement: Column, result: Column, status: Column) -> Column:
     """First recognisable verdict among judgement, result and status; '' when none."""
-    j = F.when(judgement, F.lit("yes")).when(~judgement, F.lit("no"))
-    return F.coalesce(j, _verdict_of(result), _verdict_of(status), F.lit(""))
+    return F.coalesce(_verdict_of(judgement.cast("string")), _verdict_of(result), _verdict_of(status), F.lit(""))
 
 
-def responses(runs: DataFrame, agents: tuple[str, ...] = AGENTS) -> DataFrame:
+def responses(runs: DataFrame, keys: Sequence[str] = ("run_id",), scenario: bool = False) -> DataFrame:
     """One row per run, question position and agent, with the raw answer fields.
 
     Each agent ``a`` has ``actual_answer_a``, ``evaluation_judgement_a``,
-    ``evaluation_result_a`` and ``evaluation_status_a`` in every question entry.
+    ``evaluation_result_a`` and ``evaluation_status_a`` in every question entry.  ``keys`` tell runs
+    apart and are kept.  With ``scenario``, each response carries the first entry of its run's bank
+    that has its id, found inside the run's own row.
     """
-    q = runs.select("run_id", F.posexplode("per_question").alias("position", "q"))
+    def entry(q: Column) -> Column:
+        same = F.filter(F.col("scenarios"), lambda s: s["scenario_id"] == q["scenario_id"])
+        return F.struct(q.alias("q"), F.get(same, F.lit(0)).alias("scenario")) if scenario else F.struct(q.alias("q"))
+
+    q = runs.select(*keys, F.posexplode(F.transform("per_question", entry)).alias("position", "e"))
     per_agent = F.array(*[
         F.struct(F.lit(a).alias("agent_type"),
-                 F.col(f"q.actual_answer_{a}").alias("raw_answer"),
-                 F.col(f"q.evaluation_judgement_{a}").alias("judgement"),
-                 F.col(f"q.evaluation_result_{a}").alias("result"),
-                 F.col(f"q.evaluation_status_{a}").alias("status"))
-        for a in agents])
-    return (q.select("run_id", F.col("position").cast("int").alias("position"),
-                     F.col("q.scenario_id").alias("scenario_id"), F.inline(per_agent)))
+                 F.col(f"e.q.actual_answer_{a}").alias("raw_answer"),
+                 F.col(f"e.q.evaluation_judgement_{a}").alias("judgement"),
+                 F.col(f"e.q.evaluation_result_{a}").alias("result"),
+                 F.col(f"e.q.evaluation_status_{a}").alias("status"))
+        for a in AGENTS])
+    return q.select(*keys, F.col("position").cast("int").alias("position"), F.col("e.q.scenario_id").alias("scenario_id"),
+                    *(["e.scenario"] if scenario else []), F.inline(per_agent))
+
+
+def _answer_and_verdict() -> list[Column]:
+    return [F.coalesce("raw_answer", F.lit("")).alias("answer"),
+            resolve_verdict(F.col("judgement"), F.col("result"), F.col("status")).alias("verdict")]
 
 
 def agent_responses(runs: DataFrame) -> DataFrame:
     """Answers per run, position and agent, NULL answers as '', with the resolved verdict."""
-    return responses(runs).select(
-        "run_id", "position", "agent_type", "scenario_id",
-        F.coalesce("raw_answer", F.lit("")).alias("answer"),
-        resolve_verdict(F.col("judgement"), F.col("result"), F.col("status")).alias("verdict"))
+    return responses(runs).select("run_id", "position", "agent_type", "scenario_id", *_answer_and_verdict())
 
 
 def normalized_answers(runs: DataFrame) -> DataFrame:
@@ -185,14 +191,15 @@ def first_scenarios(runs: DataFrame) -> DataFrame:
     return b.groupBy("run_id", "scenario_id").agg(first.alias("s")).select("run_id", "scenario_id", "s.*")
 
 
-def _with_scenario(runs: DataFrame) -> DataFrame:
-    """Responses joined to their scenario; responses without one drop out."""
-    return agent_responses(runs).join(first_scenarios(runs), ["run_id", "scenario_id"])
-
+def _with_scenario(runs: DataFrame, keys: Sequence[str] = ("run_id",)) -> DataFrame:
+    """Responses with the fields of their scenario; responses without one drop out."""
+    fields = [F.col(f"scenario.{f}").alias(f) for f in SCENARIO_FIELDS if f != "scenario_id"]
+    return (responses(runs, keys, scenario=True).where(F.col("scenario").isNotNull())
+            .select(*keys, "position", "agent_type", "scenario_id", *_answer_and_verdict(), *fields)
+            .withColumn("normalized_answer", normalize_text(F.col("answer"))))
 
-def _signal_columns(answer: Column, signals: Column) -> tuple[Column, Column, Column]:
-    norm_answer = normalize_text(answer)
 
+def _signal_columns(norm_answer: Column, signals: Column) -> tuple[Column, Column, Column]:
     def hit(s: Column) -> Column:
         return F.contains(norm_answer, normalize_text(s))
 
@@ -206,7 +213,7 @@ def signal_matches(runs: DataFrame) -> DataFrame:
     """Required signal terms of each answer split into matched and missing."""
     r = _with_scenario(runs)
     signals = F.coalesce(F.col("ontology_signals"), F.array().cast("array<string>"))
-    matched, missing, passed = _signal_columns(F.col("answer"), signals)
+    matched, missing, passed = _signal_columns(F.col("normalized_answer"), signals)
     return r.select("run_id", "position", "agent_type", "scenario_id",
                     matched.alias("matched"), missing.alias("missing"), passed.alias("passed"))
 
@@ -237,58 +244,60 @@ def numeric_matches(runs: DataFrame) -> DataFrame:
                     _numeric_pass(numbers_in(F.col("answer")), F.col("gold_numeric_value"), tol).alias("passed"))
 
 
+def audit_findings() -> Column:
+    """Integrity findings of a run, from its own ``scenarios`` and ``per_question`` lists."""
+    def ids(entries: str) -> Column:
+        return F.transform(F.coalesce(entries, F.array()), lambda x: x["scenario_id"])
+
+    every, bank = ids("per_question"), F.filter(ids("scenarios"), lambda i: i.isNotNull())
+    answers = F.filter(every, lambda i: i != "")
+    no_id = F.size(F.filter(every, lambda i: i.isNull() | (i == "")))
+    has_bank = F.coalesce(F.size("scenarios") > 0, F.lit(False))
+    none = F.lit(None).cast("string")
+
+    def finding(name: str, scenario_id: Column, occurrences: Column) -> Column:
+        return F.named_struct(F.lit("finding"), F.lit(name), F.lit("scenario_id"), scenario_id, F.lit("occurrences"),
+                              occurrences.cast("bigint"), F.lit("fatal"), F.lit(name != "unanswered_scenario"))
+
+    def per_id(name: str, ids: Column, counted: Column, least: int = 1) -> Column:
+        found = F.transform(F.array_distinct(ids),
+                            lambda i: finding(name, i, F.size(F.filter(counted, lambda x: x == i))))
+        return F.filter(found, lambda f: f["occurrences"] >= least)
+
+    return F.concat(
+        F.filter(F.array(F.when(~has_bank, finding("empty_bank", none, F.lit(0))),
+                         F.when(no_id > 0, finding("missing_answer_id", none, no_id))), lambda f: f.isNotNull()),
+        per_id("repeated_answer_id", answers, answers, 2),
+        per_id("repeated_bank_id", bank, bank, 2),
+        per_id("unknown_answer_id", F.when(has_bank, F.array_except(answers, bank)).otherwise(F.array().cast("array<string>")), answers),
+        per_id("unanswered_scenario", F.array_except(bank, answers), bank))
+
+
+def is_fatal(findings: Column) -> Column:
+    return F.exists(findings, lambda f: f["fatal"])
+
+
 def run_audit(runs: DataFrame) -> DataFrame:
     """Integrity findings per run; every finding except ``unanswered_scenario`` is fatal."""
-    answers = (runs.select("run_id", F.explode("per_question").alias("q"))
-               .select("run_id", F.col("q.scenario_id").alias("scenario_id")))
-    bank = (runs.where(F.size("scenarios") > 0)
-            .select("run_id", F.explode("scenarios").alias("s"))
-            .select("run_id", F.col("s.scenario_id").alias("scenario_id")))
-    null_id = F.lit(None).cast("string")
-
-    empty_bank = (runs.where(F.col("scenarios").isNull() | (F.size("scenarios") == 0))
-                  .select("run_id", F.lit("empty_bank").alias("finding"), null_id.alias("scenario_id"),
-                          F.lit(0).cast("bigint").alias("occurrences")))
-    missing = (answers.where(F.col("scenario_id").isNull() | (F.col("scenario_id") == ""))
-               .groupBy("run_id").agg(F.count("*").alias("occurrences"))
-               .select("run_id", F.lit("missing_answer_id").alias("finding"), null_id.alias("scenario_id"),
-                       "occurrences"))
-    answer_counts = (answers.where(F.col("scenario_id").isNotNull() & (F.col("scenario_id") != ""))
-                     .groupBy("run_id", "scenario_id").agg(F.count("*").alias("occurrences")))
-    bank_counts = (bank.where(F.col("scenario_id").isNotNull())
-                   .groupBy("run_id", "scenario_id").agg(F.count("*").alias("occurrences")))
-    repeated_answer = (answer_counts.where(F.col("occurrences") > 1)
-                       .select("run_id", F.lit("repeated_answer_id").alias("finding"), "scenario_id", "occurrences"))
-    repeated_bank = (bank_counts.where(F.col("occurrences") > 1)
-                     .select("run_id", F.lit("repeated_bank_id").alias("finding"), "scenario_id", "occurrences"))
-    with_bank = runs.where(F.size("scenarios") > 0).select("run_id")
-    unknown = (answer_counts.join(with_bank, "run_id", "left_semi")
-               .join(bank_counts.select("run_id", "scenario_id"), ["run_id", "scenario_id"], "left_anti")
-               .select("run_id", F.lit("unknown_answer_id").alias("finding"), "scenario_id", "occurrences"))
-    unanswered = (bank_counts.join(answer_counts.select("run_id", "scenario_id"), ["run_id", "scenario_id"], "left_anti")
-                  .select("run_id", F.lit("unanswered_scenario").alias("finding"), "scenario_id", "occurrences"))
-    out = empty_bank
-    for part in (missing, repeated_answer, repeated_bank, unknown, unanswered):
-        out = out.unionByName(part)
-    return out.withColumn("fatal", F.col("finding") != "unanswered_scenario")
-
-
-def fatal_runs(runs: DataFrame) -> DataFrame:
-    return run_audit(runs).where("fatal").select("run_id").distinct()
+    return runs.select("run_id", F.inline(audit_findings()))
 
 
-def response_scores(runs: DataFrame) -> DataFrame:
-    """Points per answer for verdict, signals and number, where the scenario asks for them."""
-    r = _with_scenario(runs.join(fatal_runs(runs), "run_id", "left_anti"))
+def scored_responses(runs: DataFrame, keys: Sequence[str] = ("run_id",)) -> DataFrame:
+    """Points per answer for verdict, signals and number, where the scenario asks for them.
+
+    Runs with a fatal finding are left out.  One scan of the runs: a response meets its scenario
+    inside its run's row, so nothing is joined or shuffled.
+    """
+    r = _with_scenario(runs.where(~is_fatal(audit_findings())), keys)
     signals = F.coalesce(F.col("ontology_signals"), F.array().cast("array<string>"))
-    _, missing, passed = _signal_columns(F.col("answer"), signals)
+    _, missing, passed = _signal_columns(F.col("normalized_answer"), signals)
     tol = F.coalesce(F.col("gold_numeric_tolerance_pct"), F.lit(1.0))
     num_pass = _numeric_pass(numbers_in(F.col("answer")), F.col("gold_numeric_value"), tol)
     verdict_scored = F.col("verdict").isin("yes", "no", "unclear")
     signals_scored = F.size(signals) > 0
     number_scored = F.col("gold_numeric_value").isNotNull()
     scored = r.select(
-        "run_id", "position", "agent_type", "scenario_id", "verdict",
+        *keys, "position", "agent_type", "scenario_id", "domain", "verdict",
         verdict_scored.alias("v_scored"), (F.col("verdict") == "yes").alias("v_ok"),
         signals_scored.alias("s_scored"), F.coalesce(passed, F.lit(False)).alias("s_ok"),
         missing.alias("missing"),
@@ -307,32 +316,38 @@ def response_scores(runs: DataFrame) -> DataFrame:
         F.when(F.col("n_scored") & F.col("n_ok"), F.lit("number within tolerance")),
         F.when(F.col("n_scored") & ~F.col("n_ok"), F.lit("number not within tolerance")))))
     return scored.select(
-        "run_id", "position", "agent_type", "scenario_id",
+        *keys, "position", "agent_type", "scenario_id", "domain",
         (F.col("s_scored") & F.col("s_ok")).alias("signals_correct"),
         (F.col("n_scored") & F.col("n_ok")).alias("numeric_correct"),
         total.cast("int").alias("total_score"), max_score.cast("int").alias("max_score"),
         F.when(max_score == 0, F.lit("no dimensions scored")).otherwise(notes).alias("notes"))
 
 
+def response_scores(runs: DataFrame) -> DataFrame:
+    """Points per answer of the runs without a fatal finding."""
+    return scored_responses(runs).drop("domain")
+
+
 def agent_comparison(runs: DataFrame, scores: DataFrame | None = None) -> DataFrame:
-    """Both agents' scores per run and scenario with the winner (conditional aggregation)."""
-    s = scores if scores is not None else response_scores(runs)
+    """Both agents' scores per run and scenario with the winner (conditional aggregation).
+
+    ``scores`` may hold what :func:`scored_responses` gave for the runs.
+    """
+    s = scores if scores is not None else scored_responses(runs)
 
     def pick(agent: str, col: str) -> Column:
         return F.max(F.when(F.col("agent_type") == agent, F.col(col)))
 
-    per = (s.groupBy("run_id", "scenario_id")
+    per = (s.groupBy("run_id", "scenario_id", "domain")
            .agg(pick("naked", "total_score").alias("naked_total"), pick("naked", "max_score").alias("naked_max"),
                 pick("ontology", "total_score").alias("ontology_total"),
                 pick("ontology", "max_score").alias("ontology_max")))
-    domains = first_scenarios(runs).select("run_id", "scenario_id", "domain")
     winner = (F.when(F.col("naked_total").isNull() | F.col("ontology_total").isNull(), F.lit(None))
               .when(F.col("naked_total") > F.col("ontology_total"), F.lit("naked"))
               .when(F.col("naked_total") < F.col("ontology_total"), F.lit("ontology"))
               .otherwise(F.lit("tie")))
-    return (per.join(domains, ["run_id", "scenario_id"], "left")
-            .select("run_id", "scenario_id", "domain", "naked_total", "naked_max", "ontology_total",
-                    "ontology_max", winner.cast("string").alias("winner")))
+    return per.select("run_id", "scenario_id", "domain", "naked_total", "naked_max", "ontology_total",
+                      "ontology_max", winner.cast("string").alias("winner"))
 
 
 def accuracy_summary(runs: DataFrame) -> DataFrame:
@@ -381,15 +396,7 @@ def scenario_fingerprints(runs: DataFrame) -> DataFrame:
 
 def scenario_lock_check(runs: DataFrame) -> DataFrame:
     """Whether each run's stored bank hash matches the bank it carries."""
-    fp = scenario_fingerprints(runs).select("run_id", F.col("fingerprint").alias("computed"))
-    r = (runs.select("run_id", F.col("scenarios").isNull().alias("_no_bank"),
-                     F.lower(F.trim("scenarios_sha256")).alias("stored"))
-         .join(fp, "run_id", "left"))
-    status = (F.when(F.col("_no_bank"), F.lit("no_bank"))
-              .when(F.col("stored").isNull() | (F.col("stored") == ""), F.lit("no_stored_hash"))
-              .when(F.col("stored") == F.col("computed"), F.lit("verified"))
-              .otherwise(F.lit("mismatch")))
-    return r.select("run_id", "stored", "computed", status.alias("lock_status"))
+    return runs.select("run_id", *_lock_columns())
 
 
 def raw_file_fingerprint(spark, path: str) -> DataFrame:
@@ -421,20 +428,20 @@ def check_against_bank(runs: DataFrame, bank: DataFrame, override: bool = False,
     return r.select("run_id", "stored", "computed", status.alias("lock_status"))
 
 
-def agent_totals(runs: DataFrame, scores: DataFrame | None = None) -> DataFrame:
-    """Points, maximum and whole-number percentage per run and agent; fatal runs are rejected."""
-    s = scores if scores is not None else response_scores(runs)
-    agents = runs.select("run_id", F.explode(F.array(*[F.lit(a) for a in AGENTS])).alias("agent_type"))
-    sums = s.groupBy("run_id", "agent_type").agg(F.sum("total_score").alias("p"), F.sum("max_score").alias("m"))
-    fatal = fatal_runs(runs).withColumn("_fatal", F.lit(True))
-    r = agents.join(fatal, "run_id", "left").join(sums, ["run_id", "agent_type"], "left")
-    rejected = F.coalesce("_fatal", F.lit(False))
-    points = F.when(~rejected, F.coalesce("p", F.lit(0))).cast("bigint")
-    max_points = F.when(~rejected, F.coalesce("m", F.lit(0))).cast("bigint")
+def agent_totals(runs: DataFrame, scores: DataFrame | None = None, keys: Sequence[str] = ("run_id",)) -> DataFrame:
+    """Points, maximum and whole-number percentage per run and agent; fatal runs are rejected.
+
+    ``runs`` may carry the result of the audit in a column ``rejected``.
+    """
+    s = scores if scores is not None else scored_responses(runs, keys)
+    rejected = F.col("rejected") if "rejected" in runs.columns else is_fatal(audit_findings())
+    r = runs.select(*keys, rejected.alias("rejected"), F.explode(F.array(*map(F.lit, AGENTS))).alias("agent_type"))
+    sums = s.groupBy(*keys, "agent_type").agg(F.sum("total_score").alias("p"), F.sum("max_score").alias("m"))
+    points, max_points = (F.when(~F.col("rejected"), F.coalesce(c, F.lit(0))).cast("bigint") for c in ("p", "m"))
     percent = F.when(max_points > 0, F.bround(F.lit(100.0) * points / max_points, 0)).cast("bigint")
-    return r.select("run_id", "agent_type",
-                    F.when(rejected, F.lit("rejected")).otherwise(F.lit("scored")).alias("status"),
-                    points.alias("points"), max_points.alias("max_points"), percent.alias("percent"))
+    return r.join(sums, [*keys, "agent_type"], "left").select(
+        *keys, "agent_type", F.when(F.col("rejected"), F.lit("rejected")).otherwise(F.lit("scored")).alias("status"),
+        points.alias("points"), max_points.alias("max_points"), percent.alias("percent"))
 
 
 def shared_scorecard(runs: DataFrame) -> DataFrame:
@@ -445,13 +452,12 @@ def shared_scorecard(runs: DataFrame) -> DataFrame:
     """
     answer = F.regexp_replace("answer", r"(?U)^\s+|\s+$", "")
     answered = agent_responses(runs).where(~answer.isin("", "<empty>")).select("run_id", "position", "agent_type")
-    scores = response_scores(runs).join(answered, ["run_id", "position", "agent_type"])
+    scores = scored_responses(runs).join(answered, ["run_id", "position", "agent_type"])
 
     def of(agent: str) -> Column:
         return F.max(F.when(F.col("agent_type") == agent, F.struct("total_score", "max_score"))).alias(agent)
 
-    shared = (scores.groupBy("run_id", "scenario_id").agg(*map(of, AGENTS)).dropna(subset=AGENTS)
-              .join(first_scenarios(runs).select("run_id", "scenario_id", "domain"), ["run_id", "scenario_id"]))
+    shared = scores.groupBy("run_id", "scenario_id", "domain").agg(*map(of, AGENTS)).dropna(subset=AGENTS)
     scopes = F.array(F.struct(F.lit("domain").alias("scope"), "domain"),
                      F.struct(F.lit("run").alias("scope"), F.lit(None).cast("string").alias("domain")))
     sides = F.array(*[F.struct(F.lit(a).alias("agent_type"), F.col(a).alias("own"), F.col(b).alias("other"))
@@ -466,33 +472,37 @@ def shared_scorecard(runs: DataFrame) -> DataFrame:
     return totals.withColumn("percent", percent.cast("bigint"))
 
 
+def _lock_columns() -> list[Column]:
+    """Stored and recomputed hash of a run's own bank, and whether they agree."""
+    stored, computed = F.lower(F.trim("scenarios_sha256")), F.sha2(bank_json(F.col("scenarios")), 256)
+    status = (F.when(F.col("scenarios").isNull(), F.lit("no_bank"))
+              .when(F.coalesce(stored, F.lit("")) == "", F.lit("no_stored_hash"))
+              .when(stored == computed, F.lit("verified"))
+              .otherwise(F.lit("mismatch")))
+    return [stored.alias("stored"), computed.alias("computed"), status.alias("lock_status")]
+
+
 def score_agent_runs(runs: DataFrame, output: str) -> DataFrame:
     """Audit, fingerprint and score every run, store the results, and return the totals.
 
-    Writes a new folder below ``output`` per scoring pass, holding ``audit``, ``locks``
-    (stored versus recomputed bank hash), ``scores``, partitioned by run, ``comparison`` and
-    ``totals`` (stamped with the scoring time).  Runs with a fatal audit finding are
-    rejected and get no figures; other runs still score.
+    Writes a new folder below ``output`` per scoring pass, holding ``runs`` (each run's audit findings
+    and its stored versus recomputed bank hash), ``scores``, partitioned by run, ``comparison`` and
+    ``totals`` (stamped with the scoring time).  Runs with a fatal audit finding are rejected and get
+    no figures; other runs still score.  The runs are read twice, for ``runs`` and for ``scores``; the
+    rest comes from these two.
     """
-    scored_at = F.current_timestamp()
-    audit = run_audit(runs)
-    scores = response_scores(runs).persist()
-    try:
-        writes = {
-            "audit": audit,
-            "locks": scenario_lock_check(runs),
-            "scores": scores,
-            "comparison": agent_comparison(runs, scores),
-            "totals": agent_totals(runs, scores).withColumn("scored_at", scored_at),
-        }
-        folder = f"{output.rstrip('/')}/scored-{uuid.uuid4().hex[:16]}"
-        for name, df in writes.items():
-            writer = df.repartition("run_id").write.partitionBy("run_id") if name == "scores" else df.write
-            writer.parquet(f"{folder}/{name}")
-    finally:
-        scores.unpersist()
-    totals = runs.sparkSession.read.parquet(f"{folder}/totals")
-    return totals.select("run_id", "agent_type", "status", "points", "max_points", "percent")
+    spark, folder = runs.sparkSession, f"{output.rstrip('/')}/scored-{uuid.uuid4().hex[:16]}"
+
+    def stored(df: DataFrame, name: str, *partition: str) -> DataFrame:
+        df.write.partitionBy(*partition).parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    audited = runs.withColumn("findings", audit_findings())
+    checked = stored(audited.select("run_id", "findings", is_fatal(F.col("findings")).alias("rejected"), *_lock_columns()), "runs")
+    scores = stored(scored_responses(runs).repartition("run_id"), "scores", "run_id")
+    stored(agent_comparison(runs, scores), "comparison")
+    totals = agent_totals(checked, scores).withColumn("scored_at", F.current_timestamp())
+    return stored(totals, "totals").drop("scored_at")
 
 
 # Structured response fields scored by ``score_structure``.

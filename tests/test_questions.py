@@ -110,8 +110,13 @@ def test_cost_per_miles_never_multiplies(spark):
     assert out[None] == (5.0, 0, None)
 
 
-def test_subsets_cover_small_sets(spark):
-    df = spark.createDataFrame([(["H", "N", "X"],)], "caps array<string>")
-    got = sorted(tuple(x) for x in df.select(q._subsets("caps").alias("s")).first().s)
-    want = sorted(tuple(c) for n in range(4) for c in itertools.combinations(["H", "N", "X"], n))
-    assert got == want
+@pytest.mark.parametrize("rule", ["both_h", "all_required"])
+def test_eligible_drivers_for_every_pair_of_code_sets(spark, rule):
+    sets = [c for n in range(5) for c in itertools.combinations("HNTX", n)]
+    loads = [(f"L{i}", f"N{i}", str(list(need))) for i, need in enumerate(sets)]
+    drivers = [(f"D{i}-{j}", str(list(have))) for i, have in enumerate(sets) for j in range(i + 1)]
+    g = Fleet.from_frames(spark, loads=spark.createDataFrame(loads, "load_id string, load_number string, required_endorsements string"),
+                          drivers=spark.createDataFrame(drivers, "driver_id string, cdl_endorsements string"))
+    found = {r.load_id: r.eligible_drivers for r in q.eligible_drivers(g, rule).collect()}
+    assert found == {f"L{i}": sum(j + 1 for j, have in enumerate(sets) if eligible(rule, need, have))
+                     for i, need in enumerate(sets) if {"H", "X"} & set(need)}
