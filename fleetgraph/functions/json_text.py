@@ -3,13 +3,16 @@
 Scenario banks are fingerprinted over compact, key-sorted JSON in which every character outside
 printable ASCII is written as a ``\\uXXXX`` escape and doubles take their shortest round-trip
 form with ``.0`` when whole (``12.5``, ``100.0``, ``1e+16``).  Spark's ``to_json`` differs on each
-of these points, so the text is assembled here from native string functions.
+of these points, so the text is assembled here from native string functions.  Text whose keys aren't
+known beforehand, such as a bank's file, is rewritten by a small pandas function instead.
 """
 
-from __future__ import annotations
+import json
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
 def json_string(c: Column) -> Column:
@@ -85,3 +88,15 @@ def json_object(fields: dict[str, Column]) -> Column:
         parts.append(F.lit(f'{sep}"{key}":'))
         parts.append(fields[key])
     return F.concat(F.lit("{"), *parts, F.lit("}"))
+
+
+@F.pandas_udf(StringType())
+def canonical_json(text: pd.Series) -> pd.Series:
+    """Any JSON text rewritten compactly with sorted keys and ASCII escapes; NULL unless it is JSON."""
+    def rewritten(value: str | None) -> str | None:
+        try:
+            return json.dumps(json.loads(value), sort_keys=True, separators=(",", ":"))
+        except (TypeError, ValueError, RecursionError):
+            return None
+
+    return text.map(rewritten)

@@ -13,9 +13,9 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgraph.ontology import ENTITY_KEYS
-from fleetgraph.operators import graph
-from fleetgraph.plans import catalog, competency, evaluation, questions, reports
-from fleetgraph.session import apply_defaults, fresh_path, work_path
+from fleetgraph.operators import graph, traverse
+from fleetgraph.plans import catalog, competency, evaluation, operations, questions, reports, run_files
+from fleetgraph.session import apply_defaults, work_path
 from fleetgraph.sources import ingest
 from fleetgraph.sources.tables import Fleet
 from fleetgraph.streaming import duty as duty_jobs
@@ -150,7 +150,7 @@ def on_time_delivery_rate(spark: SparkSession, base: str) -> DataFrame:
 def fleet_mpg(spark: SparkSession, base: str) -> DataFrame:
     """Fuel from the ingest's exactly-once telemetry table."""
     g = _fleet(spark, base)
-    fuel = telemetry.trip_fuel(_ingest(spark, base).typed(TELEMETRY), g.trucks)
+    fuel = telemetry.trip_fuel(_ingest(spark, base).events(TELEMETRY), g.trucks)
     return questions.fleet_mpg(g, fuel)
 
 
@@ -182,6 +182,30 @@ def driver_duty_state_as_of(spark: SparkSession, base: str) -> DataFrame:
     return questions.driver_duty_state_as_of(_fleet(spark, base))
 
 
+# Running the fleet.
+
+def loads_at_risk(spark: SparkSession, base: str) -> DataFrame:
+    return operations.loads_at_risk(_fleet(spark, base))
+
+
+def eta_accuracy(spark: SparkSession, base: str) -> DataFrame:
+    return operations.eta_accuracy(_ingest(spark, base).events(LOAD_STATUS), _fleet(spark, base))
+
+
+def fault_code_report(spark: SparkSession, base: str) -> DataFrame:
+    codes = spark.read.parquet(f"{base.rstrip('/')}/fault_codes.parquet")
+    return operations.fault_code_report(_ingest(spark, base).events(FAULT), codes)
+
+
+def terminal_occupancy(spark: SparkSession, base: str) -> DataFrame:
+    return operations.terminal_occupancy(_ingest(spark, base).events(GEOFENCE), _fleet(spark, base).terminals)
+
+
+def fuel_anomalies(spark: SparkSession, base: str) -> DataFrame:
+    g = _fleet(spark, base)
+    return operations.fuel_anomalies(g.fuel_readings, g.trucks)
+
+
 # Loading and views.
 
 def load_fleet_tables(spark: SparkSession, base: str) -> DataFrame:
@@ -211,6 +235,12 @@ def junction_edges(spark: SparkSession, base: str) -> DataFrame:
     return graph.junction_edges(_fleet(spark, base), "trips", "driver_id", "drivers", "truck_id", "trucks")
 
 
+def graph_paths(spark: SparkSession, base: str) -> DataFrame:
+    """Customers and the drivers assigned to their loads, with the number of trips that link them."""
+    return traverse.expand_path(_fleet(spark, base), "shippers",
+                                [("load_customer", False), ("trip_load", False), ("trip_driver", True)])
+
+
 def all_nodes(spark: SparkSession, base: str) -> DataFrame:
     return graph.all_nodes(_fleet(spark, base))
 
@@ -220,9 +250,9 @@ def check_graph(spark: SparkSession, base: str) -> DataFrame:
 
 
 def snapshot_graph(spark: SparkSession, base: str) -> DataFrame:
-    """Materialise nodes and edges into a new snapshot folder, which supersedes earlier ones."""
+    """Materialise nodes and edges as the fleet's current snapshot, in place of the one before."""
     digest = hashlib.sha1(base.encode()).hexdigest()[:16]
-    return graph.snapshot_graph(_fleet(spark, base), fresh_path(spark, f"graph-snapshot-{digest}"))
+    return graph.snapshot_graph(_fleet(spark, base), work_path(spark, f"graph-{digest}"))
 
 
 def competency_report(spark: SparkSession, base: str) -> DataFrame:
@@ -232,7 +262,7 @@ def competency_report(spark: SparkSession, base: str) -> DataFrame:
 
 def truck_telemetry_series(spark: SparkSession, base: str) -> DataFrame:
     g = _fleet(spark, base)
-    readings = _ingest(spark, base).typed(TELEMETRY)
+    readings = _ingest(spark, base).events(TELEMETRY)
     return graph.bind_timeseries(g, "trucks", readings, "truck_id", "event_time",
                                  ["latitude", "longitude", "speed_mph", "fuel_pct", "odometer_miles"])
 
@@ -296,6 +326,25 @@ def scenario_lock_check(spark: SparkSession, base: str) -> DataFrame:
     return evaluation.scenario_lock_check(_runs(spark, base))
 
 
+def _files(spark: SparkSession, base: str) -> DataFrame:
+    apply_defaults(spark)
+    return spark.read.parquet(f"{base.rstrip('/')}/text_files.parquet")
+
+
+def score_run_files(spark: SparkSession, base: str) -> DataFrame:
+    """Score the runs saved as text files; store scores, banks and findings."""
+    return run_files.score_run_files(_files(spark, base), work_path(spark, "scoring"))
+
+
+def score_supplied_banks(spark: SparkSession, base: str) -> DataFrame:
+    """Score every run against the banks supplied as files; store scores, hashes and overrides."""
+    return run_files.score_supplied_banks(_runs(spark, base), _files(spark, base), work_path(spark, "scoring"))
+
+
+def score_regressions(spark: SparkSession, base: str) -> DataFrame:
+    return run_files.score_regressions(_files(spark, base))
+
+
 # Events.  Jobs marked "from the stream" first bring the restartable ingest up to date (a
 # resumed ingest with nothing new finishes at once) and then read its exactly-once tables.
 
@@ -315,25 +364,25 @@ def decode_telemetry(spark: SparkSession, base: str) -> DataFrame:
 
 
 def decode_engine_faults(spark: SparkSession, base: str) -> DataFrame:
-    return _ingest(spark, base).typed(FAULT).drop("source", "enqueued_at")
+    return _ingest(spark, base).events(FAULT).drop("source")
 
 
 def decode_geofence_events(spark: SparkSession, base: str) -> DataFrame:
-    return _ingest(spark, base).typed(GEOFENCE).drop("source", "enqueued_at")
+    return _ingest(spark, base).events(GEOFENCE).drop("source")
 
 
 def decode_duty_changes(spark: SparkSession, base: str) -> DataFrame:
-    return _ingest(spark, base).typed(DUTY).drop("source", "enqueued_at")
+    return _ingest(spark, base).events(DUTY).drop("source")
 
 
 def decode_load_status_events(spark: SparkSession, base: str) -> DataFrame:
-    return _ingest(spark, base).typed(LOAD_STATUS).drop("source", "enqueued_at")
+    return _ingest(spark, base).events(LOAD_STATUS).drop("source")
 
 
 def event_range_violations(spark: SparkSession, base: str) -> DataFrame:
     """From the stream: values outside their declared range or enumeration."""
     ingest = _ingest(spark, base)
-    return monitor.violations_of_typed({et: ingest.typed(et) for et in EVENT_TYPES})
+    return monitor.violations_of_typed({et: ingest.events(et) for et in EVENT_TYPES})
 
 
 def telemetry_windows(spark: SparkSession, base: str) -> DataFrame:
@@ -344,7 +393,7 @@ def telemetry_windows(spark: SparkSession, base: str) -> DataFrame:
 def trip_fuel(spark: SparkSession, base: str) -> DataFrame:
     """From the ingest's exactly-once telemetry table."""
     g = _fleet(spark, base)
-    return telemetry.trip_fuel(_ingest(spark, base).typed(TELEMETRY), g.trucks)
+    return telemetry.trip_fuel(_ingest(spark, base).events(TELEMETRY), g.trucks)
 
 
 def active_faults(spark: SparkSession, base: str) -> DataFrame:
@@ -353,17 +402,17 @@ def active_faults(spark: SparkSession, base: str) -> DataFrame:
 
 
 def geofence_crossings(spark: SparkSession, base: str) -> DataFrame:
-    readings = _ingest(spark, base).typed(TELEMETRY)
+    readings = _ingest(spark, base).events(TELEMETRY)
     return telemetry.geofence_crossings(readings, _fleet(spark, base).terminals)
 
 
 def duty_intervals(spark: SparkSession, base: str) -> DataFrame:
-    return duty_jobs.duty_intervals(_ingest(spark, base).typed(DUTY))
+    return duty_jobs.duty_intervals(_ingest(spark, base).events(DUTY))
 
 
 def hos_clocks(spark: SparkSession, base: str) -> DataFrame:
     """From the stream: hours-of-service clocks at the default instant."""
-    intervals = duty_jobs.duty_intervals(_ingest(spark, base).typed(DUTY))
+    intervals = duty_jobs.duty_intervals(_ingest(spark, base).events(DUTY))
     return duty_jobs.hos_clocks(intervals, utc_instant(questions.DEFAULT_AS_OF))
 
 
@@ -386,7 +435,7 @@ def trucks_reporting_per_hour_approx(spark: SparkSession, base: str) -> DataFram
 
 def _catalog(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     """Fields and entities of every version of every schema document in ``text_files``."""
-    files = spark.read.parquet(f"{base.rstrip('/')}/text_files.parquet").where("kind = 'schema'")
+    files = _files(spark, base).where("kind = 'schema'")
     parsed = catalog.parse_documents(files.selectExpr("file_name AS doc_id", "content AS text"))
     return catalog.extract_spec_fields(parsed), catalog.spec_entities(parsed)
 
@@ -416,3 +465,8 @@ def audit_catalog(spark: SparkSession, base: str) -> DataFrame:
 
 def summarize_catalog(spark: SparkSession, base: str) -> DataFrame:
     return catalog.summarize_catalog(*_catalog(spark, base))
+
+
+def schema_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Fields added, removed or declared differently between versions of each schema document."""
+    return catalog.schema_changes(_files(spark, base).where("kind = 'schema'"), extract_spec_fields(spark, base))

@@ -13,6 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetgraph.ontology import RELATIONSHIPS_BY_NAME
+from fleetgraph.operators.graph import graph_edges
+from fleetgraph.sources.tables import Fleet
+
 
 def expand(m: DataFrame, fk: str, target: DataFrame, key: str, optional: bool = False,
            prefix: str | None = None) -> DataFrame:
@@ -28,30 +32,33 @@ def expand(m: DataFrame, fk: str, target: DataFrame, key: str, optional: bool =
     return m.join(t, m[fk] == t[key], "left" if optional else "inner")
 
 
-def expand_reverse(m: DataFrame, key: str, source: DataFrame, fk: str,
-                   optional: bool = False) -> DataFrame:
-    """One hop against an edge: rows of ``source`` whose ``fk`` points at ``m[key]``."""
-    return m.join(source, m[key] == source[fk], "left" if optional else "inner")
-
+def expand_path(g: Fleet, start: str, steps: Sequence[tuple[str, bool]]) -> DataFrame:
+    """Pairs of nodes linked by a path of relationships, with the number of different paths.
 
-def expand_path(m: DataFrame, steps: Sequence[tuple[str, DataFrame, str, str, bool]]) -> DataFrame:
-    """A fixed-length chain of hops with mixed directions.
+    ``start`` is the label where paths begin.  Each step is a relationship's name and whether it is
+    followed along its direction (True) or against it.  Nodes and edges may recur.  After each step the
+    paths that meet at one node are added up per start node, so a node with many edges doesn't
+    multiply rows with every step.
 
-    Each step is ``(column of m, table, its column, prefix, forward)``: forward hops follow a
-    foreign key to a key, reverse hops find rows whose foreign key points back.  Table columns
-    are added under the step's prefix.
+    Returns ``start_id``, ``end_id`` and ``paths``, one row per pair with a path.
     """
-    for col, table, other, prefix, _forward in steps:
-        t = table.select(*[F.col(c).alias(f"{prefix}{c}") for c in table.columns])
-        m = m.join(t, m[col] == t[f"{prefix}{other}"], "inner")
-    return m
-
-
-def connects(m: DataFrame, a: str, b: str, x: Sequence[str], y: Sequence[str]) -> DataFrame:
-    """Rows whose two endpoint columns link a value of ``x`` and a value of ``y`` in either order."""
-    xa, ya = F.col(a).isin(*x), F.col(b).isin(*y)
-    xb, yb = F.col(b).isin(*x), F.col(a).isin(*y)
-    return m.where((xa & ya) | (xb & yb))
+    if not steps:
+        raise ValueError("a path needs at least one step")
+    found, label = None, start
+    for name, along in steps:
+        rel = RELATIONSHIPS_BY_NAME[name]
+        leaves, reaches = (rel.source, rel.target) if along else (rel.target, rel.source)
+        if leaves != label:
+            raise ValueError(f"{name} {'along' if along else 'against'} its direction leaves {leaves}, not {label}")
+        label = reaches
+        edges = graph_edges(g, rel).select(*(F.col(c).alias(n) for c, n in zip(("src", "dst") if along else ("dst", "src"),
+                                                                             ("at", "next"))))
+        if found is None:
+            found = edges.select(F.col("at").alias("start_id"), F.col("next").alias("at"), F.lit(1).cast("bigint").alias("paths"))
+        else:
+            found = (found.join(edges, "at").groupBy("start_id", F.col("next").alias("at"))
+                     .agg(F.sum("paths").alias("paths")))
+    return found.select("start_id", F.col("at").alias("end_id"), "paths")
 
 
 def where_exists(m: DataFrame, on: str | Sequence[str] | Column, other: DataFrame) -> DataFrame:
@@ -74,10 +81,3 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     cols = [c for c in (value_columns or df.columns) if c not in keys]
     best = F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(*[F.col(c) for c in order]))
     return df.groupBy(*keys).agg(best.alias("_latest")).select(*keys, "_latest.*")
-
-
-def state_as_of(log: DataFrame, keys: Sequence[str], ts: str, as_of: Column,
-                tie_break: Sequence[str] = (), value_columns: Sequence[str] | None = None
-                ) -> DataFrame:
-    """Latest record per key at an instant: rows at or before ``as_of``, newest by ``ts``."""
-    return latest_per_key(log.where(F.col(ts) <= as_of), keys, [ts, *tie_break], value_columns)

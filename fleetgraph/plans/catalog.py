@@ -299,3 +299,25 @@ def summarize_catalog(fields: DataFrame, entities: DataFrame) -> DataFrame:
                     F.array_join(F.transform(F.filter(f, lambda x: x["is_key"]), lambda x: x["name"]), ",").alias("keys"),
                     F.size(F.filter(f, lambda x: x["fk_target"].isNotNull())).alias("fk_count"),
                     F.array_join(F.transform(f, lambda x: x["name"]), ", ").alias("properties")))
+
+
+def schema_changes(files: DataFrame, fields: DataFrame) -> DataFrame:
+    """What changed between successive versions of each schema document, one row per field.
+
+    ``files`` has ``file_name``, ``series`` and ``version``; ``fields`` are those of
+    :func:`extract_spec_fields` with the file name as ``doc_id``.  A file is compared with the one
+    before it in its series.  A field is ``added``, ``removed``, or ``altered`` when its type, key mark
+    or target differs; order doesn't matter.  Of a repeated field the first counts.
+    """
+    previous = F.lag("file_name").over(Window.partitionBy("series").orderBy("version", "file_name"))
+    pairs = files.select("file_name", previous.alias("previous")).where("previous is not null")
+    declared = (fields.groupBy("doc_id", "entity", F.col("name").alias("field"))
+                .agg(F.min_by(F.struct(F.lower(F.trim(F.substring_index("raw_type", "(", 1))).alias("type"), F.col("is_key").alias("key"),
+                                       F.col("fk_target").alias("target")), F.struct("entity_position", "position")).alias("d")))
+    key = ["file_name", "entity", "field"]
+    new = declared.join(pairs, declared.doc_id == pairs.file_name).select(*key, F.col("d").alias("new"))
+    old = declared.join(pairs, declared.doc_id == pairs.previous).select(*key, F.col("d").alias("old"))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("altered")
+    return (new.join(old, key, "full").where(~F.col("new").eqNullSafe(F.col("old")))
+            .select(*key, change.alias("change"), *(F.col(f"{side}.{part}").alias(f"{side}_{part}")
+                                                   for part in ("type", "key", "target") for side in ("old", "new"))))

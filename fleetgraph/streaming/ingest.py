@@ -7,12 +7,9 @@
    partitioned by batch and event date, so only the dates present in the batch are read);
 3. writes the accepted envelopes as five typed tables and the rejected ones, with a reason,
    to a quarantine table;
-4. writes mergeable partials: per-truck hourly window aggregates and per-hour HyperLogLog
-   sketches of truck ids;
-5. merges the batch into the current-state tables (latest fault per truck and code, latest
-   status per load): only the hash buckets of keys the batch touches get a new version,
-   built from that bucket's previous version;
-6. appends the batch's first arrivals to the ledger and records the commit, last.
+4. writes mergeable partials: per-truck hourly window aggregates, per-hour HyperLogLog
+   sketches of truck ids, the latest fault per truck and code and the latest status per load;
+5. appends the batch's first arrivals to the ledger and records the commit, last.
 
 Every attempt at batch ``n`` writes its outputs to new folders ``batch_id=n/attempt=a`` and,
 last, a one-row commit record.  Readers see only committed attempts.  Structured Streaming
@@ -47,17 +44,13 @@ from fleetgraph.streaming.envelopes import (
     typed_events,
 )
 
-STATE_TABLES = ("fault_state", "load_state")
-#: Hash buckets of each state table.  Tables written with another number need a new layout version.
-STATE_BUCKETS = 64
-
 # One lock per target folder: two threads of one process never run the same ingest at once.
 _RUN_LOCKS: dict[str, threading.Lock] = {}
 _LOCKS_GUARD = threading.Lock()
 
 # Part of each ingest folder's name: a change to the tables' layout starts a new folder
 # instead of resuming over tables written in the old layout.
-LAYOUT_VERSION = "5"
+LAYOUT_VERSION = "6"
 
 
 def envelope_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -76,7 +69,7 @@ class FleetIngest:
     """Streaming ingest from ``source`` into tables under ``target``.
 
     ``target`` holds ``checkpoint``, ``ledger``, ``redeliveries``, ``quarantine``, one folder
-    per typed table and one per state table.
+    per typed table and one per kind of partial.
     """
 
     def __init__(self, spark: SparkSession, source: str, target: str,
@@ -197,9 +190,13 @@ class FleetIngest:
             accepted = c.where(F.col("outcome") == "accepted").drop("canonical_type", "outcome", "reason")
             for et in EVENT_TYPES:
                 self._write(typed_events(accepted, et, deduplicate=False), TABLE_NAMES[et], batch_id, attempt)
-            self._merge_state(batch_id, attempt)
-            readings = self.spark.read.parquet(
-                self.path(TABLE_NAMES[TELEMETRY], f"batch_id={batch_id}", f"attempt={attempt}"))
+
+            def written(et: str) -> DataFrame:
+                return self.spark.read.parquet(self.path(TABLE_NAMES[et], f"batch_id={batch_id}", f"attempt={attempt}"))
+
+            self._write(state_jobs.fault_state(written(FAULT)), "fault_partials", batch_id, attempt)
+            self._write(state_jobs.load_state(written(LOAD_STATUS)), "load_partials", batch_id, attempt)
+            readings = written(TELEMETRY)
             self._write(telemetry_jobs.window_partials(readings), "telemetry_window_partials", batch_id, attempt)
             self._write(telemetry_jobs.hourly_truck_sketches(readings), "truck_hour_sketches", batch_id, attempt)
             self._write(new.select("event_id", "event_date", "source", "enqueued_at", "event_time",
@@ -207,47 +204,6 @@ class FleetIngest:
         finally:
             new.unpersist()
 
-    def _merge_state(self, batch_id: int, attempt: str) -> None:
-        """Merge this batch into the state tables, writing only the buckets it touches.
-
-        A state table is split into ``STATE_BUCKETS`` hash buckets of its key.  For each bucket
-        the batch touches, the bucket's latest committed version is merged with the batch and
-        written as this batch's version; other buckets keep their versions.
-        """
-        def this_batch(name: str) -> DataFrame:
-            return self.spark.read.parquet(self.path(name, f"batch_id={batch_id}", f"attempt={attempt}"))
-
-        for name, delta, keys, merge in (
-                ("fault_state", state_jobs.fault_state(this_batch(TABLE_NAMES[FAULT])), state_jobs.FAULT_KEY,
-                 state_jobs.merge_fault_state),
-                ("load_state", state_jobs.load_state(this_batch(TABLE_NAMES[LOAD_STATUS])), ["load_id"],
-                 state_jobs.merge_load_state)):
-            bucket = F.pmod(F.xxhash64(*keys), F.lit(STATE_BUCKETS))
-            touched = [r[0] for r in delta.select(bucket.alias("b")).distinct().collect()]
-            if not touched:
-                continue
-            previous = self._current_state(name, before=batch_id, buckets=touched)
-            merged = delta if previous is None else merge(previous, delta)
-            self._write(merged.withColumn("bucket", bucket), name, batch_id, attempt, partition_by="bucket")
-
-    def _current_state(self, name: str, before: int | None = None,
-                       buckets: list[int] | None = None) -> DataFrame | None:
-        """Each bucket's latest committed version (optionally of batches before ``before``)."""
-        df = self._visible(name, before=before)
-        if df is None:
-            return None
-        if buckets is not None:
-            df = df.where(F.col("bucket").isin(buckets))
-        # One row per bucket: at most ``STATE_BUCKETS`` rows reach the driver.
-        latest = df.groupBy("bucket").agg(F.max("batch_id").alias("v")).collect()
-        if not latest:
-            return None
-        pick = None
-        for r in latest:
-            cond = (F.col("bucket") == r["bucket"]) & (F.col("batch_id") == r["v"])
-            pick = cond if pick is None else pick | cond
-        return df.where(pick).drop("bucket", "batch_id", "attempt")
-
     # Reading the results.
 
     def _table(self, name: str, schema: str | None = None) -> DataFrame:
@@ -270,6 +226,10 @@ class FleetIngest:
         table = self._table(TABLE_NAMES[event_type])
         return self._earliest(table).select(table.columns)
 
+    def events(self, event_type: str) -> DataFrame:
+        """Accepted events of one type without their arrival, which spares the join with redeliveries."""
+        return self._table(TABLE_NAMES[event_type]).drop("enqueued_at")
+
     def quarantine(self) -> DataFrame:
         return self._table("quarantine")
 
@@ -283,7 +243,7 @@ class FleetIngest:
         """Distinct event ids per canonical type and outcome."""
         accepted = None
         for et in EVENT_TYPES:
-            part = self.typed(et).select(F.lit(et).alias("event_type"), F.lit("accepted").alias("outcome"))
+            part = self.events(et).select(F.lit(et).alias("event_type"), F.lit("accepted").alias("outcome"))
             accepted = part if accepted is None else accepted.unionByName(part)
         rejected = self.quarantine().select(F.col("canonical_type").alias("event_type"),
                                             F.lit("rejected").alias("outcome"))
@@ -298,18 +258,12 @@ class FleetIngest:
         return telemetry_jobs.trucks_per_hour_from_sketches(self._table("truck_hour_sketches"))
 
     def active_faults(self) -> DataFrame:
-        """The current-faults table: keys whose latest event sets the fault."""
-        state = self._current_state("fault_state")
-        if state is None:
-            state = state_jobs.fault_state(self.typed(FAULT).limit(0))
-        return state_jobs.active_from_state(state)
+        """Faults whose latest event sets them, merged from each batch's latest events."""
+        return state_jobs.active_from_state(state_jobs.merge_fault_state(self._table("fault_partials")))
 
     def load_status(self) -> DataFrame:
-        """The current-status table: one row per load."""
-        state = self._current_state("load_state")
-        if state is None:
-            state = state_jobs.load_state(self.typed(LOAD_STATUS).limit(0))
-        return state_jobs.load_status_from_state(state)
+        """Current status of each load, merged from each batch's latest events."""
+        return state_jobs.load_status_from_state(state_jobs.merge_load_state(self._table("load_partials")))
 
     def first_arrivals(self) -> DataFrame:
         """Every event id once, at its earliest arrival, with how many copies arrived."""

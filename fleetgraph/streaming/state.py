@@ -40,13 +40,8 @@ def load_status(load_events: DataFrame) -> DataFrame:
 # Mergeable state: the latest row per key, kept with its ordering columns, so the state after
 # two batches is the later of the two batch states, whatever order the events arrived in.
 
-def merge_latest(previous: DataFrame, delta: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """Merge two latest-per-key states into one."""
-    return latest_per_key(previous.unionByName(delta), keys, order)
-
-
-def merge_fault_state(previous: DataFrame, delta: DataFrame) -> DataFrame:
-    return merge_latest(previous, delta, FAULT_KEY, ["event_time", "event_id"])
+def merge_fault_state(partials: DataFrame) -> DataFrame:
+    return latest_per_key(partials, FAULT_KEY, ["event_time", "event_id"])
 
 
 def active_from_state(fault_latest: DataFrame) -> DataFrame:
@@ -66,12 +61,11 @@ def load_state(load_events: DataFrame) -> DataFrame:
                  F.count_distinct("event_id").alias("events")))
 
 
-def merge_load_state(previous: DataFrame, delta: DataFrame) -> DataFrame:
-    both = previous.unionByName(delta)
+def merge_load_state(partials: DataFrame) -> DataFrame:
     cur_order = F.struct(F.col("cur.event_time"), F.col("cur.event_id"))
     eta_order = F.when(F.col("eta.estimated_arrival").isNotNull(),
                        F.struct(F.col("eta.event_time"), F.col("eta.event_id")))
-    return (both.groupBy("load_id")
+    return (partials.groupBy("load_id")
             .agg(F.max_by("cur", cur_order).alias("cur"), F.max_by("eta", eta_order).alias("eta"),
                  F.sum("events").alias("events")))
 

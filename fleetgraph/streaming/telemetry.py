@@ -117,8 +117,8 @@ def geofence_crossings(telemetry: DataFrame, terminals: DataFrame, radius_miles:
     """Terminal enter and exit events derived from positions crossing each terminal's radius.
 
     Candidate terminals come from an equi-join on a lat/lon grid cell, never from pairing every
-    reading with every terminal.  Each reading gets the sorted set of terminals it is inside;
-    comparing that set with the truck's previous reading gives the crossings.
+    reading with every terminal.  Each cell holds the few terminals near it, so a reading meets them in
+    one row and gets the sorted set of those it is inside; comparing that set with the truck's previous reading gives the crossings.
     """
     n_lon = int(round(360 / _CELL_DEG))
     r = (telemetry.where(F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180))
@@ -126,13 +126,14 @@ def geofence_crossings(telemetry: DataFrame, terminals: DataFrame, radius_miles:
     cells = (r.withColumn("lat_cell", F.floor(F.col("latitude") / _CELL_DEG).cast("int"))
              .withColumn("lon_cell", F.pmod(F.floor(F.col("longitude") / _CELL_DEG).cast("int") + n_lon // 2,
                                             F.lit(n_lon)) - n_lon // 2))
-    near = (cells.join(_terminal_cells(terminals, radius_miles), ["lat_cell", "lon_cell"])
-            .where(haversine_miles(F.col("latitude"), F.col("longitude"), F.col("t_lat"), F.col("t_lon"))
-                   <= radius_miles)
-            .groupBy("event_id").agg(F.array_sort(F.collect_set("terminal_id")).alias("inside")))
-    empty = F.array().cast("array<string>")
-    readings = (r.join(near, "event_id", "left")
-                .select("truck_id", "event_id", "event_time", F.coalesce("inside", empty).alias("inside")))
+    around = (_terminal_cells(terminals, radius_miles).groupBy("lat_cell", "lon_cell")
+              .agg(F.collect_set(F.struct("terminal_id", "t_lat", "t_lon")).alias("around")))
+    inside = F.filter("around", lambda t: haversine_miles(F.col("latitude"), F.col("longitude"), t["t_lat"], t["t_lon"])
+                      <= radius_miles)
+    ids = F.array_sort(F.array_distinct(F.transform(inside, lambda t: t["terminal_id"])))
+    readings = (cells.join(around, ["lat_cell", "lon_cell"], "left")
+                .select("truck_id", "event_id", "event_time",
+                        F.coalesce(ids, F.array().cast("array<string>")).alias("inside")))
     paired = with_neighbour(readings, ["truck_id"], ["event_time", "event_id"], ["inside"])
     changes = paired.where(F.col("prev_exists") & (F.col("inside") != F.col("prev_inside")))
     enters = changes.select("truck_id", F.explode(F.array_except("inside", "prev_inside")).alias("terminal_id"),
