@@ -10,7 +10,8 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ("terminals", "routes", "trucks", "trailers", "drivers", "shippers", "loads", "trips",
-          "maintenance_events", "service_tickets", "fleet_events", "agent_runs")
+          "maintenance_events", "service_tickets", "fleet_events", "agent_runs", "fault_codes", "fuel_readings",
+          "text_files")
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import tempfile
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetgraph.ontology import RELATIONSHIPS_BY_NAME, Relationship
 from fleetgraph.operators import graph, traverse
@@ -85,15 +87,46 @@ def test_snapshot_stays_stale_until_refreshed(g, spark):
                       ("loads", "load_id"), ("maintenance_events", "maintenance_event_id"),
                       ("service_tickets", "service_ticket_id")):
         tables[name] = spark.createDataFrame([], f"{key} string")
-    path = tempfile.mkdtemp(prefix="snap-") + "/one"
-    first = {r.element: r.elements for r in graph.snapshot_graph(Fleet.from_frames(spark, **tables), path, rels).collect()}
+    root = tempfile.mkdtemp(prefix="snap-")
+    first = {r.element: r.elements for r in graph.snapshot_graph(Fleet.from_frames(spark, **tables), root, rels).collect()}
     assert first["trucks"] == 4 and first["truck_home_terminal"] == 2
     tables["trucks"] = tables["trucks"].unionByName(spark.createDataFrame([("T5", "U5", "C")], TRUCKS))
-    unchanged = {r.element: r.elements for r in graph.snapshot_sizes(spark, path, rels).collect()}
+    current = graph.current_snapshot(spark, root)
+    unchanged = {r.element: r.elements for r in graph.snapshot_sizes(spark, current, rels).collect()}
     assert unchanged == first
+
+    # A refresh that fails changes nothing.
+    broken = {**tables, "trips": tables["trips"].withColumn("trip_id", F.raise_error(F.lit("made up for the test")).cast("string"))}
+    with pytest.raises(Exception, match="made up for the test"):
+        graph.snapshot_graph(Fleet.from_frames(spark, **broken), root, rels)
+    assert graph.current_snapshot(spark, root) == current
     second = {r.element: r.elements for r in
-              graph.snapshot_graph(Fleet.from_frames(spark, **tables), path + "-two", rels).collect()}
+              graph.snapshot_graph(Fleet.from_frames(spark, **tables), root, rels).collect()}
     assert second["trucks"] == 5 and second["truck_home_terminal"] == 3
+    newest = graph.current_snapshot(spark, root)
+    assert newest != current and graph.read_snapshot_edges(spark, newest, "truck_home_terminal").count() == 3
+
+
+def test_paths_are_counted_and_the_same_backwards(spark, sf_tiny):
+    g = Fleet(spark, sf_tiny)
+    there = [("load_customer", False), ("trip_load", False), ("trip_truck", True), ("truck_home_terminal", True)]
+    back = [(name, not along) for name, along in reversed(there)]
+    found = {(r.start_id, r.end_id): r.paths for r in traverse.expand_path(g, "shippers", there).collect()}
+    assert found and found == {(r.end_id, r.start_id): r.paths for r in traverse.expand_path(g, "terminals", back).collect()}
+
+    def edges(name, along):
+        pairs = [(r.src, r.dst) for r in graph.graph_edges(g, name).collect()]
+        return pairs if along else [(b, a) for a, b in pairs]
+
+    walked = edges(*there[0])
+    for step in there[1:]:
+        after = {}
+        for a, b in edges(*step):
+            after.setdefault(a, []).append(b)
+        walked = [(start, b) for start, at in walked for b in after.get(at, ())]
+    assert found == Counter(walked)
+    with pytest.raises(ValueError):
+        traverse.expand_path(g, "trucks", there)
 
 
 def test_relationship_keys():
