@@ -139,3 +139,24 @@ def test_snake_and_plural(spark):
            .select("s", catalog.plural(F.col("s"))).collect()]
     assert got == [("driver_hos_log", "driver_hos_logs"), ("maintenance_event", "maintenance_events"),
                    ("terminal", "terminals"), ("category", "categories"), ("box", "boxes")]
+
+
+def test_changes_between_versions(spark):
+    def document(*rows):
+        return "# Made up for the test\n### Truck\n| Type | Field |\n|---|---|\n" + "\n".join(f"| {t} | {f} |" for f, t in rows)
+
+    first = document(("truck_id", "uuid (PK)"), ("make", "string"), ("home", "uuid (FK → Terminal)"), ("year", "INT"), ("make", "int"))
+    second = document(("home", "UUID ( fk -->Depot )"), ("truck_id", "uuid (pk)"), ("make", "string (PK)"), ("vin", "string"), ("", "int"))
+    rows = [("b.md", "s", 2, second), ("a.md", "s", 7, first), ("c.md", "s", 9, "no entities"), ("d.md", "t", 1, first)]
+    files = spark.createDataFrame(rows, "file_name string, series string, version bigint, content string")
+    fields = catalog.extract_spec_fields(catalog.parse_documents(files.selectExpr("file_name AS doc_id", "content AS text")))
+    found = {(r.file_name, r.field): tuple(r)[3:] for r in catalog.schema_changes(files, fields).collect()}
+    assert found == {
+        ("a.md", "vin"): ("removed", "string", None, False, None, None, None),
+        ("a.md", "year"): ("added", None, "int", None, False, None, None),
+        ("a.md", "make"): ("altered", "string", "string", True, False, None, None),
+        ("a.md", "home"): ("altered", "uuid", "uuid", False, False, "Depot", "Terminal"),
+        ("c.md", "truck_id"): ("removed", "uuid", None, True, None, None, None),
+        ("c.md", "make"): ("removed", "string", None, False, None, None, None),
+        ("c.md", "home"): ("removed", "uuid", None, False, None, "Terminal", None),
+        ("c.md", "year"): ("removed", "int", None, False, None, None, None)}
