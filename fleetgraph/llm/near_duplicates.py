@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import functools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -118,28 +118,31 @@ def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
 
 
 def _profiles(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """Set size, name and join keys of each document; equal sets of one task have their keys once."""
+    """Set size, name, small sketch and join keys of each document.
+
+    Equal sets of one task have their sketch and keys once.
+    """
     seen: set[int] = set()
     for batch in batches:
         for first, offsets, data in text_slices(batch["text"]):
             sets = _sets(offsets, data, size)
-            names, keys = [_fingerprint(x) if len(x) else None for x in sets], []
+            names, sketches, keys = [_fingerprint(x) if len(x) else None for x in sets], [], []
             for name, shingles in zip(names, sets):
                 n = len(shingles)
-                if name in seen:
+                if name in seen or not n:
+                    sketches.append(shingles[:0])
                     keys.append(shingles[:0])
                     continue
-                if name is not None:
-                    seen.add(name)
+                seen.add(name)
+                sketches.append(_sketch(shingles))
                 levels = bands(percent, n * 100 // percent + 1)
                 tops = [band.largest for band in levels]
                 near = {int(np.searchsorted(tops, n)), int(np.searchsorted(tops, n * 100 // percent))}
-                keys.append(np.concatenate([_segment_keys(shingles, k, levels[k]) for k in sorted(near)])
-                            if n else shingles)
+                keys.append(np.concatenate([_segment_keys(shingles, k, levels[k]) for k in sorted(near)]))
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"].slice(first, len(sets)), pa.array(list(map(len, sets)), pa.int64()),
-                pa.array(names, pa.int64()), _lists(keys),
-            ], ["doc_id", "n_shingles", "set_id", "keys"])
+                pa.array(names, pa.int64()), _lists(sketches), _lists(keys),
+            ], ["doc_id", "n_shingles", "set_id", "sketch", "keys"])
 
 
 def _sketch(shingles: np.ndarray) -> np.ndarray:
@@ -155,8 +158,7 @@ def _shingle_rows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.R
             sets = [x for x in _sets(offsets, data, size) if len(x)]
             if sets:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(list(map(_fingerprint, sets)), pa.int64()), _lists(list(map(_sketch, sets))),
-                     _lists(sets)], ["set_id", "sketch", "shingles"])
+                    [pa.array(list(map(_fingerprint, sets)), pa.int64()), _lists(sets)], ["set_id", "shingles"])
 
 
 def _store(df: DataFrame, name: str) -> DataFrame:
@@ -177,43 +179,51 @@ def _verified(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
             .select("a", "b"))
 
 
-def _star_pairs(buckets: DataFrame) -> DataFrame:
-    """Each set of a bucket with the same one of its members."""
+def _may_link(one: str, two: str, percent: int) -> str:
+    """Whether the sketches of two rows leave room for a link: they differ in no more bits than linked sets do."""
+    apart = " + ".join(f"bit_count({one}.bits_{i} ^ {two}.bits_{i})" for i in range(SKETCH_LONGS))
+    return f"({apart}) * {100 + percent} <= ({one}.n + {two}.n) * {100 - percent}"
+
+
+def _star_pairs(buckets: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Each set of a bucket with the same one of its members, unless their sketches rule it out."""
     rank = F.struct(F.xxhash64("set_id").alias("rank"), "set_id")
-    return (buckets.withColumn("hub", F.min(rank).over(Window.partitionBy("key"))).filter("hub.set_id <> set_id")
-            .select(F.col("set_id").alias("one"), F.col("hub.set_id").alias("two")))
+    pairs = (buckets.withColumn("hub", F.min(rank).over(Window.partitionBy("key"))).filter("hub.set_id <> set_id")
+             .select(F.col("set_id").alias("one"), F.col("hub.set_id").alias("two")).distinct())
+    return (pairs.join(sketches.alias("a"), F.expr("one = a.set_id")).join(sketches.alias("b"), F.expr("two = b.set_id"))
+            .filter(_may_link("a", "b", percent)).select("one", "two"))
 
 
-def _all_pairs(open_buckets: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+def _all_pairs(open_buckets: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """Every pair of a bucket that is not connected yet and whose sketches allow a link."""
-    bits = [F.col("sketch")[i].alias(f"bits_{i}") for i in range(SKETCH_LONGS)]
-    sketched = open_buckets.select("key", "component_id", "set_id").join(
-        shingles.select("set_id", F.size("shingles").alias("n"), *bits), "set_id")
-    one, two = sketched.alias("one"), sketched.alias("two")
-    apart = " + ".join(f"bit_count(one.bits_{i} ^ two.bits_{i})" for i in range(SKETCH_LONGS))
-    return (one.join(two, F.expr(f"one.key = two.key and one.component_id < two.component_id and "
-                                 f"({apart}) * {100 + percent} <= (one.n + two.n) * {100 - percent}"))
+    sketched = open_buckets.select("key", "component_id", "set_id").join(sketches, "set_id")
+    return (sketched.alias("one").join(sketched.alias("two"), F.expr(
+        f"one.key = two.key and one.component_id < two.component_id and {_may_link('one', 'two', percent)}"))
             .select(F.col("one.set_id").alias("one"), F.col("two.set_id").alias("two")))
 
 
-def _set_components(buckets: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+def _set_components(buckets: DataFrame, sketches: DataFrame, shingles_of: Callable[[DataFrame], DataFrame],
+                    percent: int) -> DataFrame:
     """Components of the sets that share a bucket.
 
     A first round verifies each set against one member of its buckets, which connects most of a
-    dense group; the second takes every pair that is still open.
+    dense group; the second takes every pair that is still open.  Whole sets are fetched with
+    ``shingles_of`` only for pairs that their sketches allow.
     """
     def links(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.select(F.least("one", "two").alias("a"), F.greatest("one", "two").alias("b")).distinct()
-        return _store(_verified(pairs, shingles, percent), "near-duplicate-links")
+        pairs = _store(pairs.select(F.least("one", "two").alias("a"), F.greatest("one", "two").alias("b")).distinct(),
+                       "near-duplicate-pairs")
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+        return _store(_verified(pairs, shingles_of(wanted), percent), "near-duplicate-links")
 
-    stars = links(_star_pairs(buckets))
+    stars = links(_star_pairs(buckets, sketches, percent))
     groups = connected_components(stars)
     members = Window.partitionBy("key")
     open_buckets = (buckets.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
                     .withColumn("component_id", F.coalesce("component_id", "set_id"))
                     .withColumn("low", F.min("component_id").over(members))
                     .withColumn("high", F.max("component_id").over(members)).filter("low < high"))
-    rest = links(_all_pairs(open_buckets, shingles, percent))
+    rest = links(_all_pairs(open_buckets, sketches, percent))
     return groups if rest.isEmpty() else connected_components(stars.unionByName(rest))
 
 
@@ -231,25 +241,29 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, jaccard_percent: in
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     profiles = _store(docs.mapInArrow(
         functools.partial(_profiles, size=shingle_words, percent=jaccard_percent),
-        "doc_id long, n_shingles long, set_id long, keys array<long>"), "near-duplicate-profiles")
+        "doc_id long, n_shingles long, set_id long, sketch array<long>, keys array<long>"), "near-duplicate-profiles")
 
     named = profiles.filter("set_id is not null and doc_id is not null")
     # Sets that several tasks have met become one after the shuffle that counts members anyway.
     keyed = named.select("set_id", F.explode("keys").alias("key")).repartition("key").distinct()
     buckets = _store(keyed.withColumn("members", F.count("*").over(Window.partitionBy("key")))
                      .filter("members > 1").select("key", "set_id"), "near-duplicate-buckets")
-    carriers = (named.join(buckets.select("set_id").distinct(), "set_id", "left_semi")
-                .groupBy("set_id").agg(F.min("doc_id").alias("doc_id")))
-    shingles = _store(docs.join(carriers.select("doc_id"), "doc_id", "left_semi")
-                      .mapInArrow(functools.partial(_shingle_rows, size=shingle_words),
-                                  "set_id long, sketch array<long>, shingles array<long>")
+    bits = [F.col("sketch")[i].alias(f"bits_{i}") for i in range(SKETCH_LONGS)]
+    sketches = _store(named.filter(F.size("sketch") > 0).join(buckets.select("set_id").distinct(), "set_id", "left_semi")
+                      .select("set_id", F.col("n_shingles").alias("n"), *bits).dropDuplicates(["set_id"]), "near-duplicate-sketches")
+
+    def shingles_of(wanted: DataFrame) -> DataFrame:
+        carriers = named.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+        return _store(docs.join(carriers.select("doc_id"), "doc_id", "left_semi")
+                      .mapInArrow(functools.partial(_shingle_rows, size=shingle_words), "set_id long, shingles array<long>")
                       .dropDuplicates(["set_id"]), "near-duplicate-shingles")
-    groups = _set_components(buckets, shingles, jaccard_percent).withColumnRenamed("node", "set_id")
+
+    groups = _set_components(buckets, sketches, shingles_of, jaccard_percent).withColumnRenamed("node", "set_id")
 
     own = F.coalesce("component_id", "set_id")
     first = (named.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
              .join(groups, "set_id", "left").select("set_id", "doc_id", own.alias("root")))
     smallest = first.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     named_sets = first.join(smallest, "root").select("set_id", F.col("component_id").alias("of_set"))
-    return (profiles.drop("keys").join(named_sets, "set_id", "left")
+    return (profiles.drop("keys", "sketch").join(named_sets, "set_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("of_set", "doc_id").alias("component_id")))
