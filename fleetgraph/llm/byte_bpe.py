@@ -211,6 +211,8 @@ def encode_texts(df: DataFrame, vocabulary: str, text: str = "text", ids: str =
                 part = batch.slice(first, len(offsets) - 1)
                 found, bounds = bpe.encode([t or "" for t in part.column(place).to_pylist()])
                 yield _with_column(part, ids, binary_cells(found, bounds))
+        # The worker lives on and may serve other jobs.
+        bpe.forget()
 
     return df.mapInArrow(run, df.withColumn(ids, F.lit(None).cast("binary")).schema)
 

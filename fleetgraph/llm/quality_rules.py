@@ -6,10 +6,6 @@ quality never rises with the share of symbols, repeated lines or repeated words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,15 +37,8 @@ def judge_quality(docs: DataFrame, model: Forest, least_probability: float = 0.3
     A document is kept unless it breaks the hard limits or its chance of good quality is under
     ``least_probability``.  NULL and empty texts have no words and break the limits.
     """
-    counted = with_statistics(docs.drop("quality", "base_failed", "kept"), keep_text=keep_text)
-    place = [counted.columns.index(name) for name in RATIOS]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            x = np.stack([batch.column(i).to_numpy() for i in place], 1)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(model.probabilities(x))],
-                                             names=[*batch.schema.names, "quality"])
-
-    return (counted.mapInArrow(run, counted.withColumn("quality", F.lit(0.0)).schema)
+    scored = with_statistics(docs.drop("base_failed", "kept"), keep_text=keep_text,
+                             derived={"quality": lambda found: model.probabilities(found[list(RATIOS)].to_numpy(float))})
+    return (scored
             .withColumn("base_failed", breaks_limits())
             .withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= least_probability)))

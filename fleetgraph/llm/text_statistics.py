@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -87,12 +87,15 @@ def text_statistics(offsets: np.ndarray, data: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame(dict(zip(COUNTS + RATIOS, columns)))
 
 
-def with_statistics(df: DataFrame, text: str = "text", keep_text: bool = True) -> DataFrame:
+def with_statistics(df: DataFrame, text: str = "text", keep_text: bool = True,
+                    derived: dict[str, Callable[[pd.DataFrame], np.ndarray]] | None = None) -> DataFrame:
     """Add COUNTS (long) and RATIOS (double) of a text column; NULL reads as the empty text.
 
-    Existing columns of these names are replaced.
+    ``derived`` names further columns (double) that are computed from a batch's statistics in the
+    same pass.  Existing columns of these names are replaced.
     """
-    names = COUNTS + RATIOS
+    derived = derived or {}
+    names = (*COUNTS, *RATIOS, *derived)
     df = df.drop(*names).withColumn(text, F.col(text).cast("string"))
     place, kept = df.columns.index(text), [i for i, c in enumerate(df.columns) if keep_text or c != text]
 
@@ -100,6 +103,7 @@ def with_statistics(df: DataFrame, text: str = "text", keep_text: bool = True) -
         for batch in batches:
             for first, offsets, data in text_slices(batch.column(place)):
                 found = text_statistics(offsets, data)
+                found = found.assign(**{name: compute(found) for name, compute in derived.items()})
                 own = batch.slice(first, len(found))
                 cells = [pa.array(found[c].to_numpy(np.int64 if c in COUNTS else np.float64)) for c in names]
                 yield pa.RecordBatch.from_arrays([own.column(i) for i in kept] + cells,
