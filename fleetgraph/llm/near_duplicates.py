@@ -22,7 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -32,6 +32,8 @@ from fleetgraph.session import fresh_path
 
 #: Longs in the small sketch of a whole set, with which most pairs are ruled out before their sets meet.
 SKETCH_LONGS = 16
+#: Sets with more shingles have a sketch that grows with them, too.
+WIDE_FROM = 512
 
 
 @dataclass(frozen=True)
@@ -126,32 +128,43 @@ def _profiles(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Ite
     for batch in batches:
         for first, offsets, data in text_slices(batch["text"]):
             sets = _sets(offsets, data, size)
-            names, sketches, keys = [_fingerprint(x) if len(x) else None for x in sets], [], []
+            names, sketches, wide, keys = [_fingerprint(x) if len(x) else None for x in sets], [], [], []
             for name, shingles in zip(names, sets):
                 n = len(shingles)
                 if name in seen or not n:
                     sketches.append(shingles[:0])
+                    wide.append(shingles[:0])
                     keys.append(shingles[:0])
                     continue
                 seen.add(name)
                 sketches.append(_sketch(shingles))
+                wide.append(_wide_sketch(shingles))
                 levels = bands(percent, n * 100 // percent + 1)
                 tops = [band.largest for band in levels]
                 near = {int(np.searchsorted(tops, n)), int(np.searchsorted(tops, n * 100 // percent))}
                 keys.append(np.concatenate([_segment_keys(shingles, k, levels[k]) for k in sorted(near)]))
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"].slice(first, len(sets)), pa.array(list(map(len, sets)), pa.int64()),
-                pa.array(names, pa.int64()), _lists(sketches), _lists(keys),
-            ], ["doc_id", "n_shingles", "set_id", "sketch", "keys"])
+                pa.array(names, pa.int64()), _lists(sketches), _lists(wide), _lists(keys),
+            ], ["doc_id", "n_shingles", "set_id", "sketch", "wide", "keys"])
 
 
-def _sketch(shingles: np.ndarray) -> np.ndarray:
-    """Parity of the shingles on each bit of a small sketch."""
-    bits = mix(shingles ^ np.uint64(1)) % np.uint64(64 * SKETCH_LONGS)
-    odd = np.bincount(bits.astype(np.int64), minlength=64 * SKETCH_LONGS).astype(np.uint8) & 1
+def _sketch(shingles: np.ndarray, longs: int = SKETCH_LONGS) -> np.ndarray:
+    """Parity of the shingles on each bit of a sketch of the whole set."""
+    bits = mix(shingles ^ np.uint64(1)) % np.uint64(64 * longs)
+    odd = np.bincount(bits.astype(np.int64), minlength=64 * longs).astype(np.uint8) & 1
     return np.packbits(odd, bitorder="little").view(np.uint64)
 
 
+def _wide_sketch(shingles: np.ndarray) -> np.ndarray:
+    """A sketch with about a bit for each shingle, for sets that fill the small one; else none.
+
+    Its length is a power of two, so one of twice the length folds to it by XOR.
+    """
+    n = len(shingles)
+    return shingles[:0] if n <= WIDE_FROM else _sketch(shingles, 1 << (n // 64).bit_length())
+
+
 def _shingle_rows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for _, offsets, data in text_slices(batch["text"]):
@@ -179,6 +192,29 @@ def _verified(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
             .select("a", "b"))
 
 
+def _near_by_wide_sketch(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) without those that their wide sketches rule out.
+
+    Long texts that share a passage fill the small sketch; without this, whole sets would be fetched
+    for every two of them.
+    """
+    def side(name: str) -> DataFrame:
+        return sketches.select(F.col("set_id").alias(name), F.col("n").alias(f"n_{name}"), F.col("wide").alias(f"of_{name}"))
+
+    def folded(own: str, other: str) -> Column:
+        half = F.expr(f"size(of_{own}) div 2")
+        twice = F.zip_with(F.slice(f"of_{own}", 1, half), F.slice(f"of_{own}", half + 1, half), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(f"of_{own}") > F.size(f"of_{other}"), twice).otherwise(F.col(f"of_{own}"))
+
+    apart = F.aggregate(F.zip_with(folded("a", "b"), folded("b", "a"), lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                        F.lit(0), lambda total, n: total + n)
+    near = apart * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)
+    comparable = F.expr("size(of_a) > 0 and size(of_b) > 0")
+    return (pairs.join(side("a"), "a").join(side("b"), "b")
+            .filter(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
+            .filter(F.when(comparable, near).otherwise(True)).select("a", "b"))
+
+
 def _may_link(one: str, two: str, percent: int) -> str:
     """Whether the sketches of two rows leave room for a link: they differ in no more bits than linked sets do."""
     apart = " + ".join(f"bit_count({one}.bits_{i} ^ {two}.bits_{i})" for i in range(SKETCH_LONGS))
@@ -190,13 +226,14 @@ def _star_pairs(buckets: DataFrame, sketches: DataFrame, percent: int) -> DataFr
     rank = F.struct(F.xxhash64("set_id").alias("rank"), "set_id")
     pairs = (buckets.withColumn("hub", F.min(rank).over(Window.partitionBy("key"))).filter("hub.set_id <> set_id")
              .select(F.col("set_id").alias("one"), F.col("hub.set_id").alias("two")).distinct())
-    return (pairs.join(sketches.alias("a"), F.expr("one = a.set_id")).join(sketches.alias("b"), F.expr("two = b.set_id"))
+    small = sketches.drop("wide")
+    return (pairs.join(small.alias("a"), F.expr("one = a.set_id")).join(small.alias("b"), F.expr("two = b.set_id"))
             .filter(_may_link("a", "b", percent)).select("one", "two"))
 
 
 def _all_pairs(open_buckets: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """Every pair of a bucket that is not connected yet and whose sketches allow a link."""
-    sketched = open_buckets.select("key", "component_id", "set_id").join(sketches, "set_id")
+    sketched = open_buckets.select("key", "component_id", "set_id").join(sketches.drop("wide"), "set_id")
     return (sketched.alias("one").join(sketched.alias("two"), F.expr(
         f"one.key = two.key and one.component_id < two.component_id and {_may_link('one', 'two', percent)}"))
             .select(F.col("one.set_id").alias("one"), F.col("two.set_id").alias("two")))
@@ -211,8 +248,8 @@ def _set_components(buckets: DataFrame, sketches: DataFrame, shingles_of: Callab
     ``shingles_of`` only for pairs that their sketches allow.
     """
     def links(pairs: DataFrame) -> DataFrame:
-        pairs = _store(pairs.select(F.least("one", "two").alias("a"), F.greatest("one", "two").alias("b")).distinct(),
-                       "near-duplicate-pairs")
+        pairs = pairs.select(F.least("one", "two").alias("a"), F.greatest("one", "two").alias("b")).distinct()
+        pairs = _store(_near_by_wide_sketch(pairs, sketches, percent), "near-duplicate-pairs")
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
         return _store(_verified(pairs, shingles_of(wanted), percent), "near-duplicate-links")
 
@@ -241,7 +278,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, jaccard_percent: in
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     profiles = _store(docs.mapInArrow(
         functools.partial(_profiles, size=shingle_words, percent=jaccard_percent),
-        "doc_id long, n_shingles long, set_id long, sketch array<long>, keys array<long>"), "near-duplicate-profiles")
+        "doc_id long, n_shingles long, set_id long, sketch array<long>, wide array<long>, keys array<long>"), "near-duplicate-profiles")
 
     named = profiles.filter("set_id is not null and doc_id is not null")
     # Sets that several tasks have met become one after the shuffle that counts members anyway.
@@ -250,7 +287,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, jaccard_percent: in
                      .filter("members > 1").select("key", "set_id"), "near-duplicate-buckets")
     bits = [F.col("sketch")[i].alias(f"bits_{i}") for i in range(SKETCH_LONGS)]
     sketches = _store(named.filter(F.size("sketch") > 0).join(buckets.select("set_id").distinct(), "set_id", "left_semi")
-                      .select("set_id", F.col("n_shingles").alias("n"), *bits).dropDuplicates(["set_id"]), "near-duplicate-sketches")
+                      .select("set_id", F.col("n_shingles").alias("n"), "wide", *bits).dropDuplicates(["set_id"]), "near-duplicate-sketches")
 
     def shingles_of(wanted: DataFrame) -> DataFrame:
         carriers = named.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
@@ -265,5 +302,5 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, jaccard_percent: in
              .join(groups, "set_id", "left").select("set_id", "doc_id", own.alias("root")))
     smallest = first.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     named_sets = first.join(smallest, "root").select("set_id", F.col("component_id").alias("of_set"))
-    return (profiles.drop("keys", "sketch").join(named_sets, "set_id", "left")
+    return (profiles.drop("keys", "sketch", "wide").join(named_sets, "set_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("of_set", "doc_id").alias("component_id")))
