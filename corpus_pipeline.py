@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetgraph.llm import byte_bpe, mixing, near_duplicates, quality_rules, toxicity
 from fleetgraph.llm.jobs import BYTE_VOCABULARY, vocabulary
-from fleetgraph.session import fresh_path
+from fleetgraph.session import apply_defaults, fresh_path
 
 MOST_TOXIC = 0.3
 
@@ -23,12 +23,14 @@ def _labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose chance of being toxic is 0.3 or more."""
+    apply_defaults(spark)
     model = toxicity.train(docs, _labels(spark, folder))
     return toxicity.score_toxicity(docs, model, "toxicity").filter(F.col("toxicity") < MOST_TOXIC).select(docs.columns)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that break the quality limits or that the quality model rejects."""
+    apply_defaults(spark)
     model = quality_rules.train(docs, _labels(spark, folder))
     return quality_rules.judge_quality(docs, model).filter("kept").select(docs.columns)
 
@@ -39,6 +41,7 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     Rows are told apart by a key of their own, so those without a doc_id or with a repeated one are
     cut to one per group too.  Texts without words are copies only if their doc_id is equal as well.
     """
+    apply_defaults(spark)
     key = "_row"
     while key in docs.columns:
         key += "_"
@@ -65,6 +68,7 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Add the token ids of each text."""
+    apply_defaults(spark)
     return byte_bpe.encode_texts(docs, vocabulary(BYTE_VOCABULARY))
 
 
