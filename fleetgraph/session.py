@@ -42,8 +42,6 @@ def apply_defaults(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
-    # Rows with long texts go to Python workers in small batches, whatever their number.
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
