@@ -7,6 +7,7 @@ so no Python object is made per word.
 
 from __future__ import annotations
 
+import ctypes
 import functools
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -57,12 +58,24 @@ def powers(n: int) -> np.ndarray:
     return _powers[:n]
 
 
+@functools.cache
+def _heap_trim():
+    """The C library's call that returns freed memory to the system; some libraries have none."""
+    return getattr(ctypes.CDLL(None), "malloc_trim", lambda _: 0)
+
+
+def give_back_memory() -> None:
+    """Return freed memory to the system: a worker lives on and shares its executor with others."""
+    pa.default_memory_pool().release_unused()
+    _heap_trim()(0)
+
+
 def text_slices(column: pa.Array | pa.ChunkedArray,
                 max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield (first row, offsets, bytes) for runs of rows holding about max_bytes of text.
 
     A text is never cut: one longer than max_bytes makes a slice of its own.  NULL reads as
-    the empty text.
+    the empty text.  What handling a slice took is given back before the next.
     """
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
@@ -78,6 +91,7 @@ def text_slices(column: pa.Array | pa.ChunkedArray,
         last = int(np.searchsorted(offsets, offsets[first] + max_bytes, "right")) - 1
         last = min(max(last, first + 1), n)
         yield first, offsets[first:last + 1] - offsets[first], data[offsets[first]:offsets[last]]
+        give_back_memory()
         first = last
 
 
