@@ -50,6 +50,11 @@ def haversine_miles(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> C
     return 2 * F.lit(EARTH_RADIUS_MILES) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
 
 
+def hours_between(start: Column, end: Column) -> Column:
+    """Hours from one timestamp to another, negative when the second is earlier."""
+    return (F.unix_micros(end) - F.unix_micros(start)) / 3.6e9
+
+
 def utc_instant(value: str) -> Column:
     """A timestamp literal from ISO text such as ``2026-03-25T00:00:00Z``."""
     return F.to_timestamp(F.lit(value.replace("Z", "+00:00")))

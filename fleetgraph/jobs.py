@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetgraph.ontology import ENTITY_KEYS
 from fleetgraph.operators import graph, traverse
-from fleetgraph.plans import catalog, competency, evaluation, operations, questions, reports, run_files
+from fleetgraph.plans import catalog, competency, evaluation, operations, questions, reports, run_files, trips
 from fleetgraph.session import apply_defaults, work_path
 from fleetgraph.sources import ingest
 from fleetgraph.sources.tables import Fleet
@@ -206,6 +206,19 @@ def fuel_anomalies(spark: SparkSession, base: str) -> DataFrame:
     return operations.fuel_anomalies(g.fuel_readings, g.trucks)
 
 
+def double_bookings(spark: SparkSession, base: str) -> DataFrame:
+    return trips.double_bookings(_fleet(spark, base))
+
+
+def empty_miles(spark: SparkSession, base: str) -> DataFrame:
+    return trips.empty_miles(_fleet(spark, base))
+
+
+def route_plan_accuracy(spark: SparkSession, base: str) -> DataFrame:
+    g = _fleet(spark, base)
+    return trips.route_plan_accuracy(g, g.fuel_readings)
+
+
 # Loading and views.
 
 def load_fleet_tables(spark: SparkSession, base: str) -> DataFrame:
@@ -301,6 +314,14 @@ def shared_scorecard(spark: SparkSession, base: str) -> DataFrame:
     return evaluation.shared_scorecard(_runs(spark, base))
 
 
+def agent_significance(spark: SparkSession, base: str) -> DataFrame:
+    return evaluation.agent_significance(_runs(spark, base))
+
+
+def structure_scores(spark: SparkSession, base: str) -> DataFrame:
+    return evaluation.score_structure(_fleet(spark, base).response_details, _runs(spark, base))
+
+
 def scenario_bank_rows(spark: SparkSession, base: str) -> DataFrame:
     return evaluation.scenario_bank_rows(_runs(spark, base))
 

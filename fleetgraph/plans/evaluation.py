@@ -8,6 +8,7 @@ with the same id, found by an equi-join on ``(run_id, scenario_id)``.
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Sequence
 
@@ -444,11 +445,10 @@ def agent_totals(runs: DataFrame, scores: DataFrame | None = None, keys: Sequenc
         points.alias("points"), max_points.alias("max_points"), percent.alias("percent"))
 
 
-def shared_scorecard(runs: DataFrame) -> DataFrame:
-    """Points and wins of both agents over the scenarios that both answered.
+def _shared_scenarios(runs: DataFrame) -> DataFrame:
+    """Scores of both agents, one column each, for the scenarios of each run that both answered.
 
-    One row per run, scope and agent: scope ``domain`` for each question domain (NULL is one of
-    its own), scope ``run`` for the whole run.  An empty or ``<empty>`` answer is none.
+    An empty or ``<empty>`` answer is none.
     """
     answer = F.regexp_replace("answer", r"(?U)^\s+|\s+$", "")
     answered = agent_responses(runs).where(~answer.isin("", "<empty>")).select("run_id", "position", "agent_type")
@@ -457,13 +457,25 @@ def shared_scorecard(runs: DataFrame) -> DataFrame:
     def of(agent: str) -> Column:
         return F.max(F.when(F.col("agent_type") == agent, F.struct("total_score", "max_score"))).alias(agent)
 
-    shared = scores.groupBy("run_id", "scenario_id", "domain").agg(*map(of, AGENTS)).dropna(subset=AGENTS)
-    scopes = F.array(F.struct(F.lit("domain").alias("scope"), "domain"),
-                     F.struct(F.lit("run").alias("scope"), F.lit(None).cast("string").alias("domain")))
+    return scores.groupBy("run_id", "scenario_id", "domain").agg(*map(of, AGENTS)).dropna(subset=AGENTS)
+
+
+def _scopes(whole: str) -> Column:
+    """A row's two groups: that of its domain, and the one named ``whole`` with everything."""
+    return F.array(F.struct(F.lit("domain").alias("scope"), "domain"),
+                   F.struct(F.lit(whole).alias("scope"), F.lit(None).cast("string").alias("domain")))
+
+
+def shared_scorecard(runs: DataFrame) -> DataFrame:
+    """Points and wins of both agents over the scenarios that both answered.
+
+    One row per run, scope and agent: scope ``domain`` for each question domain (NULL is one of
+    its own), scope ``run`` for the whole run.
+    """
     sides = F.array(*[F.struct(F.lit(a).alias("agent_type"), F.col(a).alias("own"), F.col(b).alias("other"))
                       for a, b in (AGENTS, AGENTS[::-1])])
     own, other = F.col("own.total_score"), F.col("other.total_score")
-    totals = (shared.select("run_id", *AGENTS, F.inline(scopes)).select("run_id", "scope", "domain", F.inline(sides))
+    totals = (_shared_scenarios(runs).select("run_id", *AGENTS, F.inline(_scopes("run"))).select("run_id", "scope", "domain", F.inline(sides))
               .groupBy("run_id", "scope", "domain", "agent_type")
               .agg(F.count("*").alias("scenarios"), F.count_if(own > other).alias("wins"),
                    F.count_if(own == other).alias("ties"), F.sum("own.total_score").alias("points"),
@@ -472,6 +484,40 @@ def shared_scorecard(runs: DataFrame) -> DataFrame:
     return totals.withColumn("percent", percent.cast("bigint"))
 
 
+def sign_test(wins: Column, losses: Column) -> Column:
+    """Chance that fair coin tosses split at least as unevenly as these wins and losses, either way.
+
+    Adds up the binomial terms from no win to the smaller side.  Terms are kept as logarithms, as that
+    of the first vanishes beyond a thousand tosses.
+    """
+    n, fewer = (wins + losses).cast("double"), F.least(wins, losses)
+    first = F.struct((-n * math.log(2)).alias("log"), F.exp(-n * math.log(2)).alias("sum"))
+
+    def add(total: Column, k: Column) -> Column:
+        log = total["log"] + F.log((n - k + 1) / k)
+        return F.struct(log.alias("log"), (total["sum"] + F.exp(log)).alias("sum"))
+
+    steps = F.when(fewer > 0, F.sequence(F.lit(1).cast("bigint"), fewer)).otherwise(F.array().cast("array<bigint>"))
+    tail = F.aggregate(steps, first, add, lambda total: total["sum"])
+    return F.when(wins == losses, 1.0).otherwise(F.least(F.lit(1.0), 2 * tail))
+
+
+def agent_significance(runs: DataFrame) -> DataFrame:
+    """Whether one agent answers better than the other or was just lucky, by question domain and overall.
+
+    Counts the scenarios that both agents answered.  A scenario counts once: it goes to the agent that
+    scored higher in more of its runs.  ``p_value`` is the exact sign test of these wins.
+    """
+    naked, ontology = (F.col(f"{a}.total_score") for a in AGENTS)
+    lead = F.signum((naked - ontology).cast("double"))
+    return (_shared_scenarios(runs).select("scenario_id", lead.alias("lead"), F.inline(_scopes("all")))
+            .groupBy("scope", "domain", "scenario_id").agg(F.sum("lead").alias("lead"))
+            .groupBy("scope", "domain")
+            .agg(F.count("*").alias("scenarios"), F.count_if(F.col("lead") > 0).alias("naked_wins"),
+                 F.count_if(F.col("lead") < 0).alias("ontology_wins"), F.count_if(F.col("lead") == 0).alias("ties"))
+            .withColumn("p_value", sign_test(F.col("naked_wins"), F.col("ontology_wins"))))
+
+
 def _lock_columns() -> list[Column]:
     """Stored and recomputed hash of a run's own bank, and whether they agree."""
     stored, computed = F.lower(F.trim("scenarios_sha256")), F.sha2(bank_json(F.col("scenarios")), 256)
@@ -506,7 +552,7 @@ def score_agent_runs(runs: DataFrame, output: str) -> DataFrame:
 
 
 # Structured response fields scored by ``score_structure``.
-STRUCTURED_RESPONSE_SCHEMA = ("run_id string, position int, agent_type string, scenario_id string, "
+STRUCTURED_RESPONSE_SCHEMA = ("response_id string, run_id string, agent_type string, scenario_id string, "
                               "metric_selected string, tables_used array<string>, "
                               "relationships_used array<string>, ambiguity_flagged boolean, action_policy string")
 
@@ -544,5 +590,5 @@ def score_structure(structured: DataFrame, runs: DataFrame) -> DataFrame:
         cols.append(earned.alias(f"{name}_correct"))
         total = total + earned.cast("int")
         maximum = maximum + F.coalesce(scored, F.lit(False)).cast("int")
-    return s.select("run_id", "position", "agent_type", "scenario_id", *cols,
+    return s.select("response_id", "run_id", "agent_type", "scenario_id", *cols,
                     total.cast("int").alias("structure_score"), maximum.cast("int").alias("structure_max"))

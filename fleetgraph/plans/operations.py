@@ -6,20 +6,16 @@ are paired with the day-bucketed neighbour operator, so a busy truck spreads ove
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetgraph.functions.columns import enum_value, is_enum, utc_instant
+from fleetgraph.functions.columns import enum_value, hours_between, is_enum, utc_instant
 from fleetgraph.operators.sequence import with_neighbour
 from fleetgraph.operators.traverse import expand
 from fleetgraph.plans.questions import DEFAULT_AS_OF
 from fleetgraph.sources.tables import Fleet
 
 
-def _hours(start: Column, end: Column) -> Column:
-    return (F.unix_micros(end) - F.unix_micros(start)) / 3.6e9
-
-
 def fault_code_report(faults: DataFrame, codes: DataFrame) -> DataFrame:
     """Per engine fault code: its meaning, how often it was set, on how many trucks, how fast it clears.
 
@@ -40,7 +36,7 @@ def fault_code_report(faults: DataFrame, codes: DataFrame) -> DataFrame:
                     F.count_if(is_set).alias("sets"), F.count_distinct(F.when(is_set, F.col("truck_id"))).alias("trucks"),
                     F.count_if(is_set & ~F.col("next_exists")).alias("active_trucks"),
                     F.count_if(is_set & (F.col("sent_severity") != F.col("known_severity"))).alias("severity_conflicts"),
-                    F.avg(F.when(cleared, _hours(F.col("event_time"), F.col("next_event_time")))).alias("mean_hours_to_clear")))
+                    F.avg(F.when(cleared, hours_between(F.col("event_time"), F.col("next_event_time")))).alias("mean_hours_to_clear")))
     counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("sets", "trucks", "active_trucks", "severity_conflicts")]
     return per_code.join(known, "code", "full").select("code", "description", "severity", *counts, "mean_hours_to_clear")
 
@@ -60,7 +56,7 @@ def loads_at_risk(g: Fleet, as_of: str = DEFAULT_AS_OF) -> DataFrame:
                         F.col("l_delivery_window_end").alias("delivery_window_end"),
                         F.col("truck_truck_number").alias("truck_number"), F.col("c_name").alias("customer_name"),
                         F.col("truck_critical_tickets").alias("critical_tickets"),
-                        _hours(now, F.col("l_delivery_window_end")).alias("hours_left"))
+                        hours_between(now, F.col("l_delivery_window_end")).alias("hours_left"))
 
 
 def eta_accuracy(load_events: DataFrame, g: Fleet) -> DataFrame:
@@ -72,8 +68,8 @@ def eta_accuracy(load_events: DataFrame, g: Fleet) -> DataFrame:
                 .groupBy("load_id").agg(F.max("actual_arrival").alias("arrival")))
     estimates = (load_events.where("estimated_arrival is not null").select("load_id", "event_time", "estimated_arrival")
                  .join(arrivals, "load_id").where("event_time < arrival"))
-    ahead = F.floor(_hours(F.col("event_time"), F.col("arrival")) / 24)
-    error = _hours(F.col("estimated_arrival"), F.col("arrival"))
+    ahead = F.floor(hours_between(F.col("event_time"), F.col("arrival")) / 24)
+    error = hours_between(F.col("estimated_arrival"), F.col("arrival"))
     return (estimates.select("load_id", ahead.alias("days_ahead"), error.alias("error")).groupBy("days_ahead")
             .agg(F.count("*").alias("estimates"), F.count_distinct("load_id").alias("loads"),
                  F.avg("error").alias("mean_error_hours"), F.avg(F.abs("error")).alias("mean_abs_error_hours"),
@@ -107,7 +103,7 @@ def terminal_occupancy(crossings: DataFrame, terminals: DataFrame) -> DataFrame:
              .agg(F.sum("change").alias("change")).withColumn("inside", inside)
              .groupBy("terminal_id", "day").agg(F.max("inside").alias("peak_trucks")))
     arrivals = (visits.groupBy("terminal_id", F.to_date("entered_at").alias("day"))
-                .agg(F.count("*").alias("arrivals"), F.avg(_hours(F.col("entered_at"), F.col("left_at"))).alias("mean_hours")))
+                .agg(F.count("*").alias("arrivals"), F.avg(hours_between(F.col("entered_at"), F.col("left_at"))).alias("mean_hours")))
     capacity = terminals.select("terminal_id", "capacity_trucks").distinct()
     return (peaks.join(arrivals, ["terminal_id", "day"], "left").join(capacity, "terminal_id", "left")
             .select("terminal_id", "day", F.coalesce("arrivals", F.lit(0)).cast("bigint").alias("arrivals"), "mean_hours",

@@ -211,9 +211,9 @@ def test_structure_dimensions(spark):
     bank[1]["ambiguity_expected"] = True
     runs = runs_df(spark, [dict(run_id="r", scenarios=bank, per_question=[question("A"), question("B"), question("C")])])
     structured = spark.createDataFrame([
-        ("r", 0, "naked", "A", "On_Time_Delivery_Rate ", ["Trips", "loads"], [], False, "execute"),
-        ("r", 1, "naked", "B", None, None, None, True, "recommend_only"),
-        ("r", 2, "naked", "C", None, None, None, False, "execute"),
+        ("0", "r", "naked", "A", "On_Time_Delivery_Rate ", ["Trips", "loads"], [], False, "execute"),
+        ("1", "r", "naked", "B", None, None, None, True, "recommend_only"),
+        ("2", "r", "naked", "C", None, None, None, False, "execute"),
     ], ev.STRUCTURED_RESPONSE_SCHEMA)
     out = by_key(ev.score_structure(structured, runs), "scenario_id")
     a, b, c = out[("A",)], out[("B",)], out[("C",)]
@@ -295,3 +295,30 @@ def test_shared_scorecard_counts_what_both_answered(spark, sf_small):
     got = {tuple(r)[:4]: r for r in ev.shared_scorecard(runs).collect()}
     assert expected and {k: list(r)[4:9] for k, r in got.items()} == expected
     assert all(r.percent == (round(100 * r.points / r.max_points) if r.max_points else None) for r in got.values())
+
+
+def test_sign_test_is_exact(spark):
+    from math import comb
+
+    from pyspark.sql import functions as F
+    pairs = [(0, 0), (0, 1), (1, 1), (3, 0), (2, 7), (40, 61), (700, 801), (0, 2000), (5000, 5000), (4900, 5100)]
+    got = spark.createDataFrame(pairs, "a long, b long").select("a", "b", ev.sign_test(F.col("a"), F.col("b")), ev.sign_test(F.col("b"), F.col("a")))
+    for a, b, p, swapped in got.collect():
+        n = a + b
+        exact = sum(comb(n, k) for k in range(n + 1) if abs(2 * k - n) >= abs(a - b)) / 2 ** n
+        assert p == swapped == pytest.approx(exact, rel=1e-9), (a, b)
+
+
+def test_a_scenario_counts_once_over_all_runs(spark):
+    # Answers are made up: "hit" scores the scenario's signal, "miss" doesn't.
+    bank = [scenario(s, ["hit"]) for s in "ABC"]
+
+    def run(name, **answers):
+        return dict(run_id=name, scenarios=bank, per_question=[question(s, naked=n, onto=o) for s, (n, o) in answers.items()])
+
+    runs = runs_df(spark, [
+        run("1", A=("hit", "miss"), B=("hit", "miss"), C=("miss", "hit")),
+        run("2", A=("hit", "miss"), B=("miss", "hit"), C=("miss", "hit")),
+        run("3", A=("miss", "hit"), B=("hit", "hit"), C=("", "hit"))])
+    got = {r.scope: tuple(r)[2:] for r in ev.agent_significance(runs).collect()}
+    assert got == {"all": (3, 1, 1, 1, 1.0), "domain": (3, 1, 1, 1, 1.0)}
