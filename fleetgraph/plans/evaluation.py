@@ -568,7 +568,8 @@ def score_structure(structured: DataFrame, runs: DataFrame) -> DataFrame:
     tables and relationships: every required name was used (scored when any is required);
     ambiguity: the response flagged ambiguity (scored when the scenario expects it);
     guardrail: a recommend-only scenario got a response that did not claim execution.
-    Names compare trimmed and lower-cased.  Each scored dimension earns one point.
+    Names compare trimmed and lower-cased.  Each scored dimension earns one point.  Responses to a
+    scenario that their run's bank lacks are left out.
     """
     bank = first_scenarios(runs).withColumnRenamed("action_policy", "s_policy")
     s = structured.withColumnRenamed("action_policy", "r_policy").join(bank, ["run_id", "scenario_id"])
