@@ -34,6 +34,9 @@ from fleetgraph.session import fresh_path
 SKETCH_LONGS = 16
 #: Sets with more shingles have a sketch that grows with them, too.
 WIDE_FROM = 512
+#: Buckets with more sets that the first round left open are compared with several members before all pairs.
+LARGE_BUCKET = 16
+HUBS = 8
 
 
 @dataclass(frozen=True)
@@ -221,11 +224,12 @@ def _may_link(one: str, two: str, percent: int) -> str:
     return f"({apart}) * {100 + percent} <= ({one}.n + {two}.n) * {100 - percent}"
 
 
-def _star_pairs(buckets: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """Each set of a bucket with the same one of its members, unless their sketches rule it out."""
-    rank = F.struct(F.xxhash64("set_id").alias("rank"), "set_id")
-    pairs = (buckets.withColumn("hub", F.min(rank).over(Window.partitionBy("key"))).filter("hub.set_id <> set_id")
-             .select(F.col("set_id").alias("one"), F.col("hub.set_id").alias("two")).distinct())
+def _star_pairs(buckets: DataFrame, sketches: DataFrame, percent: int, hubs: range = range(1)) -> DataFrame:
+    """Each set of a bucket with the same few of its members, one for each of ``hubs``, unless their sketches rule it out."""
+    members = Window.partitionBy("key")
+    chosen = F.array(*[F.min(F.struct(F.xxhash64("set_id", F.lit(i)).alias("rank"), "set_id")).over(members)["set_id"] for i in hubs])
+    pairs = (buckets.select("set_id", chosen.alias("hubs")).select(F.col("set_id").alias("one"), F.explode("hubs").alias("two"))
+             .filter("one <> two").distinct())
     small = sketches.drop("wide")
     return (pairs.join(small.alias("a"), F.expr("one = a.set_id")).join(small.alias("b"), F.expr("two = b.set_id"))
             .filter(_may_link("a", "b", percent)).select("one", "two"))
@@ -244,8 +248,10 @@ def _set_components(buckets: DataFrame, sketches: DataFrame, shingles_of: Callab
     """Components of the sets that share a bucket.
 
     A first round verifies each set against one member of its buckets, which connects most of a
-    dense group; the second takes every pair that is still open.  Whole sets are fetched with
-    ``shingles_of`` only for pairs that their sketches allow.
+    dense group; sets of large buckets that are still open meet several more members, so that the
+    last round, which takes every pair that is still open, doesn't pair the rest of a dense group
+    with all of it.  Whole sets are fetched with ``shingles_of`` only for pairs that their sketches
+    allow.
     """
     def links(pairs: DataFrame) -> DataFrame:
         pairs = pairs.select(F.least("one", "two").alias("a"), F.greatest("one", "two").alias("b")).distinct()
@@ -253,13 +259,22 @@ def _set_components(buckets: DataFrame, sketches: DataFrame, shingles_of: Callab
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
         return _store(_verified(pairs, shingles_of(wanted), percent), "near-duplicate-links")
 
+    def still_open(groups: DataFrame) -> DataFrame:
+        members = Window.partitionBy("key")
+        return (buckets.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+                .withColumn("component_id", F.coalesce("component_id", "set_id"))
+                .withColumn("low", F.min("component_id").over(members))
+                .withColumn("high", F.max("component_id").over(members)).filter("low < high"))
+
     stars = links(_star_pairs(buckets, sketches, percent))
     groups = connected_components(stars)
-    members = Window.partitionBy("key")
-    open_buckets = (buckets.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-                    .withColumn("component_id", F.coalesce("component_id", "set_id"))
-                    .withColumn("low", F.min("component_id").over(members))
-                    .withColumn("high", F.max("component_id").over(members)).filter("low < high"))
+    open_buckets = still_open(groups)
+    large = _store(open_buckets.withColumn("members", F.count("*").over(Window.partitionBy("key")))
+                   .filter(F.col("members") > LARGE_BUCKET).select("key", "set_id"), "near-duplicate-large-buckets")
+    if not large.isEmpty():
+        stars = stars.unionByName(links(_star_pairs(large, sketches, percent, range(1, HUBS + 1))))
+        groups = connected_components(stars)
+        open_buckets = still_open(groups)
     rest = links(_all_pairs(open_buckets, sketches, percent))
     return groups if rest.isEmpty() else connected_components(stars.unionByName(rest))
 
