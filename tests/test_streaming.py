@@ -8,8 +8,20 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from fleetgraph.streaming import ingest as ingest_module
 from fleetgraph.streaming import monitor, state, telemetry
-from fleetgraph.streaming.envelopes import EVENT_TYPES, FAULT, LOAD_STATUS, TELEMETRY, typed_events
+from fleetgraph.streaming.envelopes import (
+    ENVELOPE_SCHEMA,
+    EVENT_TYPES,
+    FAULT,
+    LOAD_STATUS,
+    TABLE_NAMES,
+    TELEMETRY,
+    body_values,
+    classify,
+    decode_envelopes,
+    typed_events,
+)
 from fleetgraph.streaming.ingest import FleetIngest
 from tests.compare import diff, rows_of_spark
 
@@ -105,3 +117,32 @@ def test_late_redelivery_in_a_later_batch_is_dropped(spark):
     ingest._process_batch(b0.withColumn("enqueued_at", F.col("enqueued_at") - F.expr("INTERVAL 1 SECOND")), 2)
     same(b0.select(F.col("event_time").alias("enqueued_at")), ingest.typed(LOAD_STATUS).select("enqueued_at"))
     assert ingest.active_faults().count() == 0
+
+
+def test_one_decode_gives_every_typed_table_and_the_reasons(spark):
+    # Bodies made up for the test, several of them malformed on purpose.
+    bodies = ['{"truck_id":"K1","spn":12,"fmi":3}', '{"truck_id":"K1","spn":12.0,"fmi":3.5}', '{"truck_id":"K1","spn":"12"}',
+              ' {"truck_id":"K1","spn":123456789012345678901} ', '{"truck_id":7,"driver_id":"D","load_id":"L","heading_degrees":1e2}',
+              '{"truck_id":null,"load_id":null}', '{"truck_id":"K1"', '{"truck_id":"K1"} x', '[{"truck_id":"K1"}]', "null", "", None,
+              '{"driver_id":"D","load_id":"L","estimated_arrival":"2026-01-03T22:45:00Z","latitude":"north","truck_id":"K"}']
+    kinds = [*EVENT_TYPES, " telemetryevent ", "Ping"]
+    rows = [(f"{k}-{i}", k, "2026-01-01 00:00:00", "s", "p", "2026-01-01 00:00:01", b) for k in kinds for i, b in enumerate(bodies)]
+    raw = spark.createDataFrame(rows, ENVELOPE_SCHEMA.replace("timestamp", "string")).selectExpr(
+        "event_id", "event_type", "cast(event_time as timestamp) event_time", "source", "partition_key",
+        "cast(enqueued_at as timestamp) enqueued_at", "body")
+    decoded = decode_envelopes(raw)
+    for et in EVENT_TYPES:
+        same(typed_events(raw, et), decoded.where(F.col("kind") == TABLE_NAMES[et]).select(
+            "event_id", "event_time", "enqueued_at", "source", *body_values(et)))
+    same(classify(raw).where("outcome = 'rejected'").drop("outcome"), decoded.where("kind = 'quarantine'"))
+
+
+def test_many_repeated_ids_are_folded_without_a_broadcast(spark, landing, monkeypatch):
+    raw, folder, parts = landing
+    monkeypatch.setattr(ingest_module, "MOST_BROADCAST", 0)
+    ingest = FleetIngest(spark, f"{folder}/unused", tempfile.mkdtemp(prefix="ingest-"))
+    ingest._process_batch(raw, 0)
+    ingest._process_batch(raw, 1)
+    same(typed_events(raw, TELEMETRY), ingest.typed(TELEMETRY))
+    copies = 2 * raw.count() - raw.select("event_id").distinct().count()
+    assert ingest.redeliveries().agg(F.sum("copies")).first()[0] == copies
