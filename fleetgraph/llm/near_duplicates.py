@@ -34,9 +34,9 @@ from fleetgraph.session import fresh_path
 SKETCH_LONGS = 16
 #: Sets with more shingles have a sketch that grows with them, too.
 WIDE_FROM = 512
-#: Buckets with more sets that the first round left open are compared with several members before all pairs.
+#: Sets of buckets with more members that the first round left open meet about PARTNERS others before all pairs are taken.
 LARGE_BUCKET = 16
-HUBS = 8
+PARTNERS = 24
 
 
 @dataclass(frozen=True)
@@ -45,6 +45,7 @@ class Band:
 
     A document whose segments with at most ``thin`` shingles number at most ``spare`` leaves
     those out: more than ``spare`` segments are equal in a linked pair, so another one remains.
+    What is left of ``spare`` then goes to the keys that most documents have.
     """
 
     largest: int
@@ -95,7 +96,7 @@ def _sets(offsets: np.ndarray, data: np.ndarray, size: int) -> list[np.ndarray]:
 
 
 def _segment_keys(shingles: np.ndarray, level: int, band: Band) -> np.ndarray:
-    """Join keys of one set in one band."""
+    """Join keys of one set in one band, odd for thin segments."""
     if not band.segments:
         return np.zeros(0, np.uint64)
     segment = ((shingles >> np.uint64(32)) * np.uint64(band.segments)) >> np.uint64(32)
@@ -104,11 +105,13 @@ def _segment_keys(shingles: np.ndarray, level: int, band: Band) -> np.ndarray:
     filled = segment[opens]
     strong = np.diff(np.append(opens, len(shingles))) > band.thin
     if band.segments - int(strong.sum()) <= band.spare:
-        filled, content = filled[strong], content[strong]
+        filled, content, strong = filled[strong], content[strong], strong[strong]
     else:
         empty = np.setdiff1d(np.arange(band.segments, dtype=np.uint64), filled)
         filled, content = np.append(filled, empty), np.append(content, np.zeros(len(empty), np.uint64))
-    return mix(content + mix(filled * np.uint64(4096) + np.uint64(level)))
+        strong = np.append(strong, np.zeros(len(empty), bool))
+    keys = mix(content + mix(filled * np.uint64(4096) + np.uint64(level)))
+    return keys & ~np.uint64(1) | (~strong).astype(np.uint64)
 
 
 def _fingerprint(shingles: np.ndarray) -> int:
@@ -131,13 +134,14 @@ def _profiles(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Ite
     for batch in batches:
         for first, offsets, data in text_slices(batch["text"]):
             sets = _sets(offsets, data, size)
-            names, sketches, wide, keys = [_fingerprint(x) if len(x) else None for x in sets], [], [], []
+            names, sketches, wide, keys, spares = [_fingerprint(x) if len(x) else None for x in sets], [], [], [], []
             for name, shingles in zip(names, sets):
                 n = len(shingles)
                 if name in seen or not n:
                     sketches.append(shingles[:0])
                     wide.append(shingles[:0])
                     keys.append(shingles[:0])
+                    spares.append(shingles[:0])
                     continue
                 seen.add(name)
                 sketches.append(_sketch(shingles))
@@ -145,11 +149,16 @@ def _profiles(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Ite
                 levels = bands(percent, n * 100 // percent + 1)
                 tops = [band.largest for band in levels]
                 near = {int(np.searchsorted(tops, n)), int(np.searchsorted(tops, n * 100 // percent))}
-                keys.append(np.concatenate([_segment_keys(shingles, k, levels[k]) for k in sorted(near)]))
+                found = {k: _segment_keys(shingles, k, levels[k]) for k in sorted(near)}
+                keys.append(np.concatenate(list(found.values())))
+                # How many more keys of the band may be left out, and in the last bit which of the two bands it is.
+                spares.append(np.concatenate([
+                    np.full(len(own), 2 * max(0, levels[k].spare - levels[k].segments + len(own)) + k % 2, np.uint64)
+                    for k, own in found.items()]))
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"].slice(first, len(sets)), pa.array(list(map(len, sets)), pa.int64()),
-                pa.array(names, pa.int64()), _lists(sketches), _lists(wide), _lists(keys),
-            ], ["doc_id", "n_shingles", "set_id", "sketch", "wide", "keys"])
+                pa.array(names, pa.int64()), _lists(sketches), _lists(wide), _lists(keys), _lists(spares),
+            ], ["doc_id", "n_shingles", "set_id", "sketch", "wide", "keys", "spares"])
 
 
 def _sketch(shingles: np.ndarray, longs: int = SKETCH_LONGS) -> np.ndarray:
@@ -224,12 +233,30 @@ def _may_link(one: str, two: str, percent: int) -> str:
     return f"({apart}) * {100 + percent} <= ({one}.n + {two}.n) * {100 - percent}"
 
 
-def _star_pairs(buckets: DataFrame, sketches: DataFrame, percent: int, hubs: range = range(1)) -> DataFrame:
-    """Each set of a bucket with the same few of its members, one for each of ``hubs``, unless their sketches rule it out."""
-    members = Window.partitionBy("key")
-    chosen = F.array(*[F.min(F.struct(F.xxhash64("set_id", F.lit(i)).alias("rank"), "set_id")).over(members)["set_id"] for i in hubs])
-    pairs = (buckets.select("set_id", chosen.alias("hubs")).select(F.col("set_id").alias("one"), F.explode("hubs").alias("two"))
-             .filter("one <> two").distinct())
+def _star_pairs(buckets: DataFrame) -> DataFrame:
+    """Each set with one member of each of its buckets, the same for all sets of a bucket."""
+    first = F.min(F.struct(F.xxhash64("set_id").alias("rank"), "set_id")).over(Window.partitionBy("key"))
+    return buckets.select(F.col("set_id").alias("one"), first["set_id"].alias("two")).filter("one <> two").distinct()
+
+
+def _neighbour_pairs(buckets: DataFrame) -> DataFrame:
+    """Each set with the next members, in random order, of its smallest buckets, about PARTNERS in all.
+
+    Members of a set's smallest buckets are the likest to it, and so many random partners connect a
+    dense group even where many of its pairs aren't linked.
+    """
+    following = F.collect_list("set_id").over(
+        Window.partitionBy("key").orderBy(F.xxhash64("set_id", "key"), "set_id").rowsBetween(1, PARTNERS))
+    own = Window.partitionBy("set_id")
+    each = F.ceil(PARTNERS / F.count("*").over(own)).cast("int")
+    return (buckets.withColumn("following", following).withColumn("each", each)
+            .withColumn("place", F.row_number().over(own.orderBy("members", "key"))).filter(F.col("place") <= PARTNERS)
+            .select("set_id", F.explode(F.slice("following", F.lit(1), F.col("each"))).alias("two"))
+            .select(F.least("set_id", "two").alias("one"), F.greatest("set_id", "two").alias("two")).distinct())
+
+
+def _likely(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Pairs (one, two) whose small sketches allow a link."""
     small = sketches.drop("wide")
     return (pairs.join(small.alias("a"), F.expr("one = a.set_id")).join(small.alias("b"), F.expr("two = b.set_id"))
             .filter(_may_link("a", "b", percent)).select("one", "two"))
@@ -266,19 +293,35 @@ def _set_components(buckets: DataFrame, sketches: DataFrame, shingles_of: Callab
                 .withColumn("low", F.min("component_id").over(members))
                 .withColumn("high", F.max("component_id").over(members)).filter("low < high"))
 
-    stars = links(_star_pairs(buckets, sketches, percent))
+    stars = links(_likely(_star_pairs(buckets), sketches, percent))
     groups = connected_components(stars)
     open_buckets = still_open(groups)
     large = _store(open_buckets.withColumn("members", F.count("*").over(Window.partitionBy("key")))
-                   .filter(F.col("members") > LARGE_BUCKET).select("key", "set_id"), "near-duplicate-large-buckets")
+                   .filter(F.col("members") > LARGE_BUCKET).select("key", "set_id", "members"), "near-duplicate-large-buckets")
     if not large.isEmpty():
-        stars = stars.unionByName(links(_star_pairs(large, sketches, percent, range(1, HUBS + 1))))
+        stars = stars.unionByName(links(_likely(_neighbour_pairs(large), sketches, percent)))
         groups = connected_components(stars)
         open_buckets = still_open(groups)
     rest = links(_all_pairs(open_buckets, sketches, percent))
     return groups if rest.isEmpty() else connected_components(stars.unionByName(rest))
 
 
+def _in_company(keyed: DataFrame) -> DataFrame:
+    """Rows whose key several sets have, with their number as ``members``."""
+    return keyed.withColumn("members", F.count("*").over(Window.partitionBy("key"))).filter("members > 1")
+
+
+def _without_commonest(keyed: DataFrame) -> DataFrame:
+    """Keys without those that each set may leave out in each band: thin segments first, then the commonest.
+
+    Linked sets share more keys than either leaves out.  All sets leave out keys in the same order,
+    so the last shared key in that order stays in both.  A passage that many unlike texts hold
+    thus brings few of them together.
+    """
+    order = Window.partitionBy("set_id", F.col("spare") % 2).orderBy(F.expr("key & 1").desc(), F.desc("members"), "key")
+    return keyed.withColumn("place", F.row_number().over(order)).filter("place > spare div 2").drop("place", "members")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, jaccard_percent: int = 80) -> DataFrame:
     """Group documents whose word shingles overlap by at least ``jaccard_percent``.
 
@@ -293,13 +336,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, jaccard_percent: in
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     profiles = _store(docs.mapInArrow(
         functools.partial(_profiles, size=shingle_words, percent=jaccard_percent),
-        "doc_id long, n_shingles long, set_id long, sketch array<long>, wide array<long>, keys array<long>"), "near-duplicate-profiles")
+        "doc_id long, n_shingles long, set_id long, sketch array<long>, wide array<long>, keys array<long>, spares array<long>"), "near-duplicate-profiles")
 
     named = profiles.filter("set_id is not null and doc_id is not null")
     # Sets that several tasks have met become one after the shuffle that counts members anyway.
-    keyed = named.select("set_id", F.explode("keys").alias("key")).repartition("key").distinct()
-    buckets = _store(keyed.withColumn("members", F.count("*").over(Window.partitionBy("key")))
-                     .filter("members > 1").select("key", "set_id"), "near-duplicate-buckets")
+    keyed = (named.select("set_id", F.explode(F.arrays_zip("keys", "spares")).alias("of"))
+             .select("set_id", F.col("of.keys").alias("key"), F.col("of.spares").alias("spare")).repartition("key").distinct())
+    # Near copies share many keys: buckets with the same members become one, named by its members.
+    members = F.bit_xor(F.xxhash64("set_id")).over(Window.partitionBy("key"))
+    buckets = _store(_in_company(_without_commonest(_in_company(keyed))).select(members.alias("key"), "set_id").distinct(),
+                     "near-duplicate-buckets")
     bits = [F.col("sketch")[i].alias(f"bits_{i}") for i in range(SKETCH_LONGS)]
     sketches = _store(named.filter(F.size("sketch") > 0).join(buckets.select("set_id").distinct(), "set_id", "left_semi")
                       .select("set_id", F.col("n_shingles").alias("n"), "wide", *bits).dropDuplicates(["set_id"]), "near-duplicate-sketches")
@@ -317,5 +363,5 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, jaccard_percent: in
              .join(groups, "set_id", "left").select("set_id", "doc_id", own.alias("root")))
     smallest = first.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     named_sets = first.join(smallest, "root").select("set_id", F.col("component_id").alias("of_set"))
-    return (profiles.drop("keys", "sketch", "wide").join(named_sets, "set_id", "left")
+    return (profiles.drop("keys", "spares", "sketch", "wide").join(named_sets, "set_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("of_set", "doc_id").alias("component_id")))

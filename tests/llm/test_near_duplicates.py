@@ -29,3 +29,21 @@ def test_large_bucket_is_connected_without_all_its_pairs(spark, monkeypatch):
     members = set(range(200)) - {odd, odd_too}
     assert {r.node: r.component_id for r in groups.collect()} == dict.fromkeys(members, min(members))
     assert counts == [2 * len(members) + (odd != odd_too)] or counts == [len(members)]
+
+
+def test_a_common_passage_brings_no_unlike_texts_together(spark, monkeypatch):
+    # Made-up texts: 20 shared words in each, and 30 of its own; two of them are near copies.
+    passage = " ".join(f"common{i}" for i in range(20))
+    texts = [passage + " " + " ".join(f"own{doc}x{i}" for i in range(30)) for doc in range(300)]
+    docs = spark.createDataFrame([*enumerate(texts), (300, texts[7] + " more")], "doc_id long, text string")
+    compared = []
+    set_components = near_duplicates._set_components
+
+    def counted(buckets, *args):
+        compared.append(buckets.select("set_id").distinct().count())
+        return set_components(buckets, *args)
+
+    monkeypatch.setattr(near_duplicates, "_set_components", counted)
+    groups = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs).collect()}
+    assert groups == {i: i for i in range(300)} | {300: 7}
+    assert compared[0] < 30
